@@ -9,6 +9,8 @@ record first (highest version wins), then derive what they need.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import current as cur
@@ -170,3 +172,58 @@ def distinct_persons_per_center(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_lifestyle_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return explore.person_lifestyle_transitions(_clean(spark, folder))
+
+
+# -- uploads and ingest -------------------------------------------------------------
+
+def _store(spark: SparkSession, job: str, folder: str) -> str:
+    """Fixed folder for a resumable job over the tables in ``folder``."""
+    import hashlib
+
+    from cohortlens.session import stable_dir
+
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return stable_dir(spark, f"{job}-{tag}")
+
+
+def checkup_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every landed line; the typed rows become catalog table
+    ``checkup_rows`` and rejected lines table ``checkup_quarantine``."""
+    from cohortlens.plans.ingest import ingest_lines
+    from cohortlens.session import work_dir
+
+    return ingest_lines(spark, tables.checkup_lines(spark, folder), work_dir(spark, "csv-ingest"))
+
+
+def checkup_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed line that parsing rejects, with the reason."""
+    from cohortlens.sources.csv_lines import quarantine
+
+    return quarantine(tables.checkup_lines(spark, folder))
+
+
+def upload_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.operators.uploads import upload_reconciliation as recon
+
+    return recon(tables.upload_files(spark, folder), tables.checkups(spark, folder),
+                 tables.checkup_lines(spark, folder))
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.operators.uploads import duplicate_deliveries as dups
+
+    return dups(tables.upload_files(spark, folder))
+
+
+def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every pending first delivery once, in arrival order; reruns
+    resume from the ledger and return the same rows."""
+    from cohortlens.plans.ingest import incremental_file_ingest as ingest
+
+    return ingest(
+        spark,
+        tables.upload_files(spark, folder),
+        tables.checkup_lines(spark, folder),
+        tables.checkups(spark, folder),
+        _store(spark, "incremental-ingest", folder),
+    )

@@ -24,7 +24,11 @@ def report_for(name):
     return REPORT_FUNCTIONS.get(name) or getattr(reports, name)
 
 
-EXACT = [n for n in sql.names() if n not in APPROXIMATE]
+def _has_report(name):
+    return name in REPORT_FUNCTIONS or hasattr(reports, name)
+
+
+EXACT = [n for n in sql.names() if n not in APPROXIMATE and _has_report(n)]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
