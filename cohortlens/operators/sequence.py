@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import ensure_checkpoint_dir
+
 
 def next_in_order(
     df: DataFrame,
@@ -51,6 +53,7 @@ def next_in_order(
         .withColumn("_seq", F.monotonically_increasing_id())
     )
     if checkpoint:
+        ensure_checkpoint_dir(spark)
         seqd = seqd.checkpoint(eager=True)
 
     w = Window.partitionBy("_pid").orderBy("_seq")

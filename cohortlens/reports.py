@@ -227,3 +227,154 @@ def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
         tables.checkups(spark, folder),
         _store(spark, "incremental-ingest", folder),
     )
+
+
+# -- model inputs -----------------------------------------------------------------------
+
+def risk_targets(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.models import prepare
+
+    return prepare.risk_targets(_clean(spark, folder))
+
+
+def binary_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.models import prepare
+
+    return prepare.binary_encodings(_clean(spark, folder))
+
+
+def category_index(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.models import prepare
+
+    return prepare.category_index(_clean(spark, folder))
+
+
+def smoking_one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.models import prepare
+
+    return prepare.smoking_one_hot(_clean(spark, folder))
+
+
+def forest_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.models import prepare
+
+    return prepare.forest_feature_vectors(_clean(spark, folder))
+
+
+def logistic_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.models import prepare
+
+    return prepare.logistic_feature_vectors(_clean(spark, folder))
+
+
+def mixture_standardized_features(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.models import prepare
+
+    return prepare.mixture_standardized_features(_clean(spark, folder))
+
+
+def keyed_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.models import prepare
+
+    return prepare.keyed_train_test_split(_clean(spark, folder))
+
+
+def complete_case_report(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.models import prepare
+
+    return prepare.complete_case_report(_clean(spark, folder))
+
+
+# -- models -------------------------------------------------------------------------------
+
+def _models(spark: SparkSession, folder: str) -> str:
+    return _store(spark, "models", folder)
+
+
+def _exports(spark: SparkSession, job: str) -> str:
+    from cohortlens.session import work_dir
+
+    return work_dir(spark, job)
+
+
+def cvd_risk_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of the heart-risk forest; its reports are
+    exported to a fresh folder under the checkpoint folder."""
+    from cohortlens.plans import jobs
+
+    return jobs.cvd_risk_forest(spark, _clean(spark, folder), _models(spark, folder),
+                                _exports(spark, "cvd-risk-forest"))
+
+
+def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.plans import jobs
+
+    model = jobs.stored_forest(spark, _clean(spark, folder), _models(spark, folder))
+    return jobs.forest_feature_importance_df(spark, model)
+
+
+def diabetes_risk_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.plans import jobs
+
+    return jobs.diabetes_risk_logistic(spark, _clean(spark, folder), _models(spark, folder),
+                                       _exports(spark, "diabetes-risk-logistic"))
+
+
+def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.plans import jobs
+
+    model = jobs.stored_logistic(spark, _clean(spark, folder), _models(spark, folder))
+    return jobs.logistic_coefficients_df(spark, model)
+
+
+def health_segmentation_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.plans import jobs
+
+    out = jobs.health_segmentation_mixture(spark, _clean(spark, folder), _models(spark, folder),
+                                           _exports(spark, "health-segmentation"))
+    return out.select("record_id", "cluster", "cluster_label")
+
+
+def mixture_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens.plans import jobs
+
+    model = jobs.stored_mixture(spark, _clean(spark, folder), _models(spark, folder))
+    return jobs.mixture_centroids_df(spark, model)
+
+
+def mixture_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens import evaluation as ev
+    from cohortlens.plans import jobs
+
+    out = jobs.health_segmentation_mixture(spark, _clean(spark, folder), _models(spark, folder))
+    return ev.cluster_summary(out)
+
+
+def mixture_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlens import evaluation as ev
+    from cohortlens.plans import jobs
+
+    out = jobs.health_segmentation_mixture(spark, _clean(spark, folder), _models(spark, folder))
+    return ev.silhouette(out)
+
+
+def cvd_risk_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the rows added by the incremental ingest with the stored forest."""
+    from pyspark.ml import PipelineModel
+
+    from cohortlens.plans import jobs
+
+    jobs.stored_forest(spark, _clean(spark, folder), _models(spark, folder))
+    model = PipelineModel.load(os.path.join(_models(spark, folder), "cvd_forest"))
+    return jobs.score_new_rows_forest(model, incremental_file_ingest(spark, folder))
+
+
+def cluster_assignment_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Assign the rows added by the incremental ingest to the stored mixture's clusters."""
+    from pyspark.ml import PipelineModel
+
+    from cohortlens.plans import jobs
+
+    jobs.stored_mixture(spark, _clean(spark, folder), _models(spark, folder))
+    model = PipelineModel.load(os.path.join(_models(spark, folder), "health_mixture"))
+    return jobs.assign_new_rows(model, incremental_file_ingest(spark, folder))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,14 +32,35 @@ def build_session(master: str | None = None, app: str = "cohortlens", conf: dict
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, if the session names one.
+
+    When it is unset and Spark runs in local mode (one machine, so a local
+    folder is visible to every task), a fresh scratch folder is set once;
+    on a cluster an unset folder stays unset and jobs that need it fail
+    with a clear message.
+    """
+    sc = spark.sparkContext
+    value = sc.getCheckpointDir()
     if value:
         return value
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if value:
+        sc.setCheckpointDir(value)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-ckpt-"))
+        return sc.getCheckpointDir()
+    return None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, or an error naming the setting to provide."""
+    value = checkpoint_dir(spark)
+    if not value:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a shared folder for this job"
+        )
+    return value
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -49,20 +71,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     sees them; a machine-local temporary folder would not survive on a
     cluster.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder for this job"
-        )
+    base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "cohortlens", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def stable_dir(spark: SparkSession, name: str) -> str:
     """A fixed folder ``<checkpoint dir>/cohortlens/<name>`` that later runs reuse
     (stored models, ingest ledgers)."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder for this job"
-        )
+    base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "cohortlens", name)
