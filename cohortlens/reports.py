@@ -378,3 +378,48 @@ def cluster_assignment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     jobs.stored_mixture(spark, _clean(spark, folder), _models(spark, folder))
     model = PipelineModel.load(os.path.join(_models(spark, folder), "health_mixture"))
     return jobs.assign_new_rows(model, incremental_file_ingest(spark, folder))
+
+
+# -- whole jobs -----------------------------------------------------------------------
+
+def clean_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the loads of the check-up table, in load order, into a stored
+    clean table that is updated in place; returns the stored table."""
+    from cohortlens.plans.upsert import apply_loads
+
+    return apply_loads(spark, tables.checkups(spark, folder), _store(spark, "clean-upsert", folder))
+
+
+def baseline_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole baseline analysis as one long table
+    (report, group_value, metric, value)."""
+    from cohortlens.plans.baseline import baseline_report as run
+
+    ck = tables.checkups(spark, folder)
+    return run(cur.current_records(ck), cur.clean_table(ck))
+
+
+def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the baseline reports (one file each) and the row-level invalid
+    value listing and risk targets (many files) as headed CSV folders under
+    a fresh export folder; returns what was written."""
+    from cohortlens.models import prepare
+    from cohortlens.plans.baseline import export_reports
+    from cohortlens.session import work_dir
+
+    small = {
+        "missing_value_counts": missing_value_counts(spark, folder),
+        "category_domains": category_domains(spark, folder),
+        "measurement_ranges": measurement_ranges(spark, folder),
+        "invalid_value_counts": invalid_value_counts(spark, folder),
+        "population_means": population_means(spark, folder),
+        "risk_prevalence": risk_prevalence(spark, folder),
+        "lifestyle_group_counts": lifestyle_group_counts(spark, folder),
+        "lifestyle_group_prevalence": lifestyle_group_prevalence(spark, folder),
+        "lifestyle_group_bmi": lifestyle_group_bmi(spark, folder),
+    }
+    large = {
+        "invalid_record_listing": invalid_record_listing(spark, folder),
+        "risk_targets": prepare.risk_targets(_clean(spark, folder)),
+    }
+    return export_reports(spark, {**small, **large}, work_dir(spark, "report-export"), set(small))

@@ -31,25 +31,32 @@ def build_session(master: str | None = None, app: str = "cohortlens", conf: dict
     return builder.getOrCreate()
 
 
+_LOCAL_SCRATCH: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one.
+    """The cluster's shared checkpoint folder, as the session names it in
+    ``spark.checkpoint.dir``; ``DataFrame.checkpoint`` is pointed there too.
 
     When it is unset and Spark runs in local mode (one machine, so a local
-    folder is visible to every task), a fresh scratch folder is set once;
-    on a cluster an unset folder stays unset and jobs that need it fail
-    with a clear message.
+    folder is visible to every task), a fresh scratch folder is used for
+    this application; on a cluster an unset folder stays unset and jobs
+    that need it fail with a clear message.
     """
     sc = spark.sparkContext
-    value = sc.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if value:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(value)
         return value
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        sc.setCheckpointDir(value)
+    if sc.getCheckpointDir():
         return sc.getCheckpointDir()
     if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-ckpt-"))
-        return sc.getCheckpointDir()
+        app = sc.applicationId
+        if app not in _LOCAL_SCRATCH:
+            _LOCAL_SCRATCH[app] = tempfile.mkdtemp(prefix="cohortlens-ckpt-")
+            sc.setCheckpointDir(_LOCAL_SCRATCH[app])
+        return _LOCAL_SCRATCH[app]
     return None
 
 
