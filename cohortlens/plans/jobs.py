@@ -149,10 +149,24 @@ def logistic_coefficients_df(spark: SparkSession, model: PipelineModel) -> DataF
 
 # -- health segmentation mixture ------------------------------------------------------
 
-def train_mixture(clean: DataFrame) -> PipelineModel:
+def train_mixture(clean: DataFrame, attempts: int = 3) -> PipelineModel:
+    """Fit the segmentation mixture.  A fit whose log-likelihood is below
+    that of a single Gaussian on the same rows is refitted with the next
+    seed (up to ``attempts`` seeds); the best fit is kept."""
     rows = prepare.mixture_rows(clean)
     encoder = prepare.mixture_encoder(rows)
-    return fit.fit_mixture(rows, encoder)
+    staged = encoder.transform(rows).select("z").persist(StorageLevel.MEMORY_AND_DISK)
+    baseline = fit.gaussian_log_likelihood(staged, "z")
+    best, best_ll = None, float("-inf")
+    for attempt in range(attempts):
+        model = fit.fit_mixture(rows, encoder, seed=P.SEED + attempt)
+        ll = fit.mixture_log_likelihood(model)
+        if ll > best_ll:
+            best, best_ll = model, ll
+        if ll >= baseline:
+            break
+    staged.unpersist()
+    return best
 
 
 def stored_mixture(spark: SparkSession, clean: DataFrame, model_dir: str) -> PipelineModel:
