@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
-from cohortlens.functions.labels import accuracy_status, class_text, pct, silhouette_status
+from cohortlens.functions.labels import accuracy_status, class_text, silhouette_status
 from cohortlens.operators.summaries import share_of_total
 
 
@@ -188,7 +188,6 @@ __all__ = [
     "label_clusters",
     "label_rmse",
     "misclassified",
-    "pct",
     "positive_probability",
     "prediction_table",
     "preview",

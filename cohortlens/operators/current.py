@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import features as fx
-from cohortlens.schema import CLEAN_TABLE_COLUMNS, FEATURE_TABLE_COLUMNS, RAW_NAMES
+from cohortlens.schema import CLEAN_TABLE_COLUMNS, FEATURE_TABLE_COLUMNS
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list) -> DataFrame:
@@ -75,15 +75,3 @@ def clean_from_raw(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     out = with_outlier_flags(with_features(rows))
     return out.select(*CLEAN_TABLE_COLUMNS, *extra)
 
-
-__all__ = [
-    "RAW_NAMES",
-    "clean_from_raw",
-    "clean_table",
-    "current_records",
-    "distinct_versions",
-    "feature_table",
-    "latest_per_key",
-    "with_features",
-    "with_outlier_flags",
-]

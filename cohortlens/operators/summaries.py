@@ -191,3 +191,8 @@ def bmi_category_by_sex(clean: DataFrame) -> DataFrame:
 def smoking_by_drinking_codes(current: DataFrame) -> DataFrame:
     g = current.groupBy("smk_stat_type_cd", "drk_yn").agg(F.count(F.lit(1)).alias("records"))
     return share_of_total(g, "records", "pct")
+
+
+def bmi_category_risk_prevalence(clean: DataFrame) -> DataFrame:
+    """Records and the three risk prevalences (0 when none) per BMI band."""
+    return group_prevalence(clean, "bmi_category", count_name="records", zero_when_none=True)

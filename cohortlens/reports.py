@@ -92,6 +92,12 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrival_profile(tables.checkups(spark, folder))
 
 
+def center_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per center, the shares of current records with missing, implausible
+    or non-standard values."""
+    return quality.center_quality_scorecard(_current(spark, folder))
+
+
 def smoking_by_drinking_codes(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.smoking_by_drinking_codes(_current(spark, folder))
 
@@ -144,6 +150,11 @@ def yearly_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.yearly_risk_trend(_clean(spark, folder))
 
 
+def bmi_category_risk_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and the three risk prevalences per BMI band."""
+    return summaries.bmi_category_risk_prevalence(_clean(spark, folder))
+
+
 def bmi_category_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.bmi_category_by_sex(_clean(spark, folder))
 

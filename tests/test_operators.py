@@ -6,7 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlens import evaluation as ev
 from cohortlens.functions import features as fx
