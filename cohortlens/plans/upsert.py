@@ -1,13 +1,13 @@
 """Keep a stored clean table current by merging new loads into it.
 
 The stored table is Parquet partitioned by a hash bucket of ``record_id``.
-Merging a load touches only the buckets of its records: those buckets are
-read, combined with the incoming rows (one row per record, the highest
-version wins; on an equal version the stored row stays), checkpointed to
-cut the read-write cycle, and written back with dynamic partition
-overwrite.  Other buckets are never rewritten, so the table is updated in
-place rather than rebuilt.  Re-applying a load changes nothing, because no
-incoming version is higher than the stored one.
+A load is reduced to one row per record (highest version), then compared
+with the stored versions: new records are appended, corrections with a
+higher version rewrite only the buckets that hold the corrected records
+(read, replace, checkpoint to cut the read-write cycle, dynamic partition
+overwrite), and everything else is left alone.  The table is updated in
+place rather than rebuilt, and re-applying a load changes nothing because
+no incoming version is higher than the stored one.
 """
 
 from __future__ import annotations
@@ -36,23 +36,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def merge_load(spark: SparkSession, table_path: str, incoming: DataFrame, buckets: int = 64) -> None:
     """Merge raw check-up rows (record_id, version and the 24 raw columns)
-    into the stored clean table at ``table_path``."""
+    into the stored clean table at ``table_path``.
+
+    Incoming records are compared with the stored (record_id, version)
+    pairs - a narrow, column-pruned scan.  New records are appended to their
+    buckets; records with a higher version replace the stored row, which
+    rewrites only the buckets holding them; the rest change nothing.  A
+    rerun after a stop finds appended rows already stored and skips them.
+    """
     latest = latest_per_key(incoming, "record_id", [F.col("version").desc()])
     derived = clean_from_raw(latest, keep=["version"]).select(*STORED_COLUMNS)
-    derived = derived.withColumn("bucket", bucket_of("record_id", buckets)).withColumn("_src", F.lit(1))
-    if _exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
-        touched = derived.select("bucket").distinct()
-        old = stored.join(touched, "bucket", "left_semi").withColumn("_src", F.lit(0))
-        both = old.select(*STORED_COLUMNS, "bucket", "_src").unionByName(
-            derived.select(*STORED_COLUMNS, "bucket", "_src"))
-    else:
-        both = derived
-    merged = latest_per_key(both, "record_id", [F.col("version").desc(), F.col("_src").asc()])
+    derived = derived.withColumn("bucket", bucket_of("record_id", buckets))
+    if not _exists(spark, table_path):
+        derived.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
+        return
+    stored_keys = spark.read.parquet(table_path).select(
+        "record_id", F.col("version").alias("_stored_version"))
     ensure_checkpoint_dir(spark)
-    merged = merged.drop("_src").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+    compared = derived.join(stored_keys, "record_id", "left").checkpoint(eager=True)
+    new_rows = compared.filter(F.col("_stored_version").isNull()).drop("_stored_version")
+    updates = compared.filter(F.col("version") > F.col("_stored_version")).drop("_stored_version")
+    if not updates.isEmpty():
+        touched = updates.select("bucket").distinct()
+        stored = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
+        kept = stored.join(updates.select("record_id"), "record_id", "left_anti")
+        rewritten = kept.select(*STORED_COLUMNS, "bucket").unionByName(
+            updates.select(*STORED_COLUMNS, "bucket")).checkpoint(eager=True)
+        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table_path))
+    new_rows.select(*STORED_COLUMNS, "bucket").write.mode("append").partitionBy("bucket").parquet(table_path)
 
 
 def apply_loads(spark: SparkSession, checkups: DataFrame, store: str, increments: int = 4,
