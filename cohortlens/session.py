@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # partition coalescing, skew-join splitting and broadcast conversion based on
-# measured sizes), and Arrow for the few pandas steps.
+# measured sizes), Arrow for pandas steps, and RocksDB streaming state.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state in RocksDB: bounded executor memory however many
+    # records the state holds.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

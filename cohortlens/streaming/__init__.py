@@ -1,163 +1,134 @@
 """Structured Streaming versions of the live reports.
 
 Check-ups arrive as a stream in load order, corrections included.  A
-report that must count each record once, in its latest version, keeps a
-small per-record state (its highest version so far and the values the
-report groups by) with ``applyInPandasWithState``.  When a higher version
-arrives the operator emits a retraction of the old contribution (sign -1)
-and the new one (sign +1); repeats and lower versions emit nothing.
-
-Each micro-batch's signed contributions are aggregated and written to a
-folder named after the batch id with overwrite, so a batch that is re-run
-after a failure replaces its own output instead of adding to it; the
-checkpoint holds the per-record state and the source offsets.  The
-current report is the sum of all batch folders, an aggregate over rows
-that are already grouped.
+report that must count each record once, in its latest version, keeps the
+latest version of every record as streaming-aggregation state:
+``groupBy(record_id).agg(max(struct(version, values...)))``.  The
+aggregation runs in the JVM with partial aggregation before the state
+exchange, the state lives in the state store of the stream's checkpoint
+(use the RocksDB provider at scale, as :mod:`cohortlens.session` does), and
+a repeat or a lower version never changes it.  The report is a batch
+aggregate over the last committed state, read with Spark's state data
+source, so it reflects every row up to the last completed micro-batch; a
+restart continues from the checkpoint, neither losing nor double-counting
+rows.
+
+Landed-upload quality needs no per-record state: each upload arrives whole
+in one micro-batch, so each batch's per-file counts are written to a folder
+named after the batch id (overwritten if the batch is re-run).
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.functions import features as fx
 from cohortlens.functions.labels import pct
 from cohortlens.sources.csv_lines import classify_lines, file_quality
 
 
-def _latest_version_fn(value_cols: list[str]):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        frame = pd.concat(list(batches), ignore_index=True)
-        best = frame.loc[frame["version"].idxmax()]
-        new_version = int(best["version"])
-        out = []
-        if state.exists:
-            old = state.get
-            old_version = int(old[0])
-            if new_version <= old_version:
-                return
-            out.append({**{c: old[i + 1] for i, c in enumerate(value_cols)}, "sign": -1})
-        out.append({**{c: best[c] for c in value_cols}, "sign": 1})
-        state.update((new_version, *[None if pd.isna(best[c]) else best[c] for c in value_cols]))
-        yield pd.DataFrame(out, columns=[*value_cols, "sign"])
+def latest_per_record(stream: DataFrame, values: dict, key: str = "record_id",
+                      version: str = "version") -> DataFrame:
+    """Streaming aggregate holding, per key, the values of its highest
+    version (ties are identical copies)."""
+    latest = F.max(F.struct(F.col(version).alias("version"),
+                            *[expr.alias(name) for name, expr in values.items()]))
+    return stream.groupBy(key).agg(latest.alias("latest"))
 
-    return step
 
+def run_state(aggregate: DataFrame, checkpoint: str, available_now: bool = True):
+    """Run a state-keeping streaming aggregate; the state is the product."""
+    writer = (aggregate.writeStream.outputMode("update").format("noop")
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    q = writer.start()
+    if available_now:
+        q.awaitTermination()
+    return q
 
-def latest_version_deltas(stream: DataFrame, value_cols: list[str], value_types: list[str],
-                          key: str = "record_id") -> DataFrame:
-    """Signed contributions of each record's latest version to ``value_cols``.
 
-    State per key: (highest version, values).  Output rows: the values and
-    ``sign`` (+1 for the new version, -1 for the replaced one).
-    """
-    out_schema = ", ".join(f"{c} {t}" for c, t in zip(value_cols, value_types)) + ", sign int"
-    state_schema = "version int, " + ", ".join(f"{c} {t}" for c, t in zip(value_cols, value_types))
-    return stream.select(key, "version", *value_cols).groupBy(key).applyInPandasWithState(
-        _latest_version_fn(value_cols), out_schema, state_schema, "append",
-        GroupStateTimeout.NoTimeout)
+def read_latest(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
+    """The committed per-record state of a :func:`latest_per_record`
+    stream: the key and the latest values, one row per record."""
+    if not _exists(spark, os.path.join(checkpoint, "state")):
+        return spark.createDataFrame([], schema)
+    state = spark.read.format("statestore").load(checkpoint)
+    buffer = state.schema["value"].dataType.fieldNames()[0]
+    return state.select(F.col("key.*"), F.col(f"value.{buffer}.*"))
 
 
-def _write_batch(agg: DataFrame, sink: str, batch_id: int) -> None:
-    agg.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def _run(query_stream: DataFrame, checkpoint: str, handler, available_now: bool = True):
-    writer = query_stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+def _write_batch(agg: DataFrame, sink: str, batch_id: int) -> None:
+    agg.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(sink)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not _exists(spark, sink):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink)
 
 
 # -- lifestyle-group prevalence ----------------------------------------------------
 
-_PREV_SCHEMA = "lifestyle_group string, records long, bp long, blds long, liver long"
+_PREV_STATE = ("record_id long, version int, lifestyle_group string, bp int, blds int, "
+               "liver int")
 
 
-def run_lifestyle_prevalence(stream: DataFrame, checkpoint: str, sink: str,
-                             available_now: bool = True):
-    """Start (and with ``available_now`` finish) the stream that keeps the
-    lifestyle-group prevalence current; returns the streaming query."""
-    rows = stream.withColumns({
+def run_lifestyle_prevalence(stream: DataFrame, checkpoint: str, available_now: bool = True):
+    """Start (and with ``available_now`` finish) the stream that keeps each
+    record's latest lifestyle group and risk flags."""
+    state = latest_per_record(stream, {
         "lifestyle_group": fx.lifestyle_group(),
         "bp": fx.bp_high_flag(),
-        "blds_f": fx.blds_high_flag(),
+        "blds": fx.blds_high_flag(),
         "liver": fx.liver_risk_flag(),
-    }).withColumnRenamed("blds_f", "blds_flag")
-    deltas = latest_version_deltas(rows, ["lifestyle_group", "bp", "blds_flag", "liver"],
-                                   ["string", "int", "int", "int"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy("lifestyle_group").agg(
-            F.sum("sign").cast("long").alias("records"),
-            F.sum(F.col("sign") * F.col("bp")).cast("long").alias("bp"),
-            F.sum(F.col("sign") * F.col("blds_flag")).cast("long").alias("blds"),
-            F.sum(F.col("sign") * F.col("liver")).cast("long").alias("liver"),
-        )
-        _write_batch(agg, sink, batch_id)
-
-    return _run(deltas, checkpoint, handle, available_now)
-
-
-def lifestyle_prevalence_report(spark: SparkSession, sink: str) -> DataFrame:
-    """The current report from the batch folders: per lifestyle group the
-    share with each risk flag (null when no record of the group has it)."""
-    parts = _read_sink(spark, sink, _PREV_SCHEMA)
-    g = parts.groupBy("lifestyle_group").agg(
-        F.sum("records").alias("n"), F.sum("bp").alias("bp"), F.sum("blds").alias("blds"),
-        F.sum("liver").alias("liver"))
-    g = g.filter(F.col("n") > 0)
-
-    def nz(c: str):
-        return F.when(F.col(c) > 0, F.col(c))
-
+    })
+    return run_state(state, checkpoint, available_now)
+
+
+def lifestyle_prevalence_report(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current lifestyle-group prevalence from the committed state: per
+    group the share with each risk flag (null when no record has it)."""
+    latest = read_latest(spark, checkpoint, _PREV_STATE)
+    g = latest.groupBy("lifestyle_group").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("bp") == 1, 1)).alias("bp"),
+        F.sum(F.when(F.col("blds") == 1, 1)).alias("blds"),
+        F.sum(F.when(F.col("liver") == 1, 1)).alias("liver"))
     return g.select(
         "lifestyle_group",
-        pct(nz("bp"), F.col("n")).alias("bp_high_pct"),
-        pct(nz("blds"), F.col("n")).alias("blds_high_pct"),
-        pct(nz("liver"), F.col("n")).alias("liver_risk_pct"),
+        pct(F.col("bp"), F.col("n")).alias("bp_high_pct"),
+        pct(F.col("blds"), F.col("n")).alias("blds_high_pct"),
+        pct(F.col("liver"), F.col("n")).alias("liver_risk_pct"),
     )
 
 
 # -- check-ups per center and exam day ----------------------------------------------
 
-_DAY_SCHEMA = "center_id int, exam_day date, records long"
+_DAY_STATE = "record_id long, version int, center_id int, exam_day date"
 
 
-def run_exam_day_counts(stream: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
-    """Stream that counts each record once, on the exam day (UTC) of its
-    highest version; late rows update days already reported."""
-    rows = stream.filter(F.col("exam_ts").isNotNull()).withColumn(
-        "exam_day", F.to_date("exam_ts"))
-    deltas = latest_version_deltas(rows, ["center_id", "exam_day"], ["int", "date"])
+def run_exam_day_counts(stream: DataFrame, checkpoint: str, available_now: bool = True):
+    """Stream that keeps each record's latest center and exam day (UTC);
+    rows without an exam time are left out.  Late rows simply update the
+    state of their record, whatever their delay (no watermark drops them)."""
+    timed = stream.filter(F.col("exam_ts").isNotNull())
+    state = latest_per_record(timed, {"center_id": F.col("center_id"),
+                                      "exam_day": F.to_date("exam_ts")})
+    return run_state(state, checkpoint, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy("center_id", "exam_day").agg(F.sum("sign").cast("long").alias("records"))
-        _write_batch(agg, sink, batch_id)
-
-    return _run(deltas, checkpoint, handle, available_now)
 
-
-def exam_day_report(spark: SparkSession, sink: str) -> DataFrame:
-    parts = _read_sink(spark, sink, _DAY_SCHEMA)
-    g = parts.groupBy("center_id", "exam_day").agg(F.sum("records").cast("long").alias("records"))
-    return g.filter(F.col("records") > 0)
+def exam_day_report(spark: SparkSession, checkpoint: str) -> DataFrame:
+    latest = read_latest(spark, checkpoint, _DAY_STATE)
+    return latest.groupBy("center_id", "exam_day").agg(F.count(F.lit(1)).alias("records"))
 
 
 # -- landed upload quality ------------------------------------------------------------
@@ -173,7 +144,13 @@ def run_upload_quality(stream: DataFrame, checkpoint: str, sink: str, available_
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(file_quality(classify_lines(batch)), sink, batch_id)
 
-    return _run(stream.select("file_id", "line_no", "line"), checkpoint, handle, available_now)
+    writer = (stream.select("file_id", "line_no", "line").writeStream.foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    q = writer.start()
+    if available_now:
+        q.awaitTermination()
+    return q
 
 
 def upload_quality_report(spark: SparkSession, sink: str) -> DataFrame:
