@@ -406,8 +406,7 @@ def baseline_report(spark: SparkSession, folder: str) -> DataFrame:
     (report, group_value, metric, value)."""
     from cohortlens.plans.baseline import baseline_report as run
 
-    ck = tables.checkups(spark, folder)
-    return run(cur.current_records(ck), cur.clean_table(ck))
+    return run(cur.clean_table(tables.checkups(spark, folder)))
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
