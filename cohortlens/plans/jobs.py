@@ -71,9 +71,11 @@ def cvd_risk_forest(spark: SparkSession, clean: DataFrame, model_dir: str,
         "probability_high_risk", ev.positive_probability("p"))
     keep = ["record_id", "label", "prediction", "probability_high_risk", "label_text",
             "prediction_text", *[c for c in P.FOREST_SLOTS]]
-    narrow = scored.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = scored.select(*keep)
     if out_dir:
+        narrow.persist(StorageLevel.MEMORY_AND_DISK)
         export_forest_reports(spark, narrow, model, out_dir)
+        narrow.unpersist()
     return narrow.select("record_id", "label", "prediction", "probability_high_risk",
                          "label_text", "prediction_text")
 
@@ -128,8 +130,9 @@ def diabetes_risk_logistic(spark: SparkSession, clean: DataFrame, model_dir: str
     feats = [*P.LOGISTIC_MEASUREMENTS, "smk_stat_type_cd", "drk_yn_num", "sex_num"]
     keep = ["record_id", "label", "prediction", "probability_high_risk", "label_text",
             "prediction_text", *feats]
-    narrow = scored.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = scored.select(*keep)
     if out_dir:
+        narrow.persist(StorageLevel.MEMORY_AND_DISK)
         cols = ["record_id", "label_text", "prediction_text", "probability_high_risk", *feats]
         csv_export(ev.prediction_table(narrow, cols), os.path.join(out_dir, "predictions_full"))
         csv_export(ev.risk_summary(narrow), os.path.join(out_dir, "risk_summary"), single_file=True)
@@ -138,6 +141,7 @@ def diabetes_risk_logistic(spark: SparkSession, clean: DataFrame, model_dir: str
         csv_export_if_any(ev.misclassified(narrow, cols), os.path.join(out_dir, "misclassified_cases"))
         csv_export(logistic_coefficients_df(spark, model), os.path.join(out_dir, "feature_importance"),
                    single_file=True)
+        narrow.unpersist()
     return narrow.select("record_id", "label", "prediction", "probability_high_risk",
                          "label_text", "prediction_text")
 
@@ -188,8 +192,9 @@ def health_segmentation_mixture(spark: SparkSession, clean: DataFrame, model_dir
     raw = [c for c in P.MIXTURE_SLOTS[:13]] + ["smk_stat_type_cd", "drk_yn", "sex"]
     narrow = assigned.select(
         "record_id", "cluster", "cluster_label", "max_probability",
-        vector_to_array_col("z"), *raw).persist(StorageLevel.MEMORY_AND_DISK)
+        vector_to_array_col("z"), *raw)
     if out_dir:
+        narrow.persist(StorageLevel.MEMORY_AND_DISK)
         csv_export(narrow.select("record_id", *raw, "cluster", "cluster_label"),
                    os.path.join(out_dir, "gmm_predictions_full"))
         csv_export(ev.cluster_summary(narrow), os.path.join(out_dir, "gmm_cluster_summary"),
@@ -197,6 +202,7 @@ def health_segmentation_mixture(spark: SparkSession, clean: DataFrame, model_dir
         csv_export(mixture_centroids_df(spark, model), os.path.join(out_dir, "gmm_centroids"),
                    single_file=True)
         csv_export(ev.silhouette(narrow), os.path.join(out_dir, "gmm_silhouette"), single_file=True)
+        narrow.unpersist()
     return narrow
 
 

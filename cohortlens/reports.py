@@ -187,13 +187,24 @@ def person_lifestyle_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- uploads and ingest -------------------------------------------------------------
 
+def _fingerprint(spark: SparkSession, folder: str) -> str:
+    """Path, size, file count and modification time of the check-up table:
+    stored models and ledgers are reused only for unchanged input."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables.table_path(folder, "checkups"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(path)
+    stamp = fs.getFileStatus(path).getModificationTime()
+    return f"{os.path.abspath(folder)}|{summary.getLength()}|{summary.getFileCount()}|{stamp}"
+
+
 def _store(spark: SparkSession, job: str, folder: str) -> str:
     """Fixed folder for a resumable job over the tables in ``folder``."""
     import hashlib
 
     from cohortlens.session import stable_dir
 
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(_fingerprint(spark, folder).encode()).hexdigest()[:12]
     return stable_dir(spark, f"{job}-{tag}")
 
 
