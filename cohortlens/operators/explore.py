@@ -15,9 +15,22 @@ from cohortlens.operators.sequence import next_in_order
 from cohortlens.operators.summaries import share_of_total
 
 
-def value_distribution(current: DataFrame, cols=("age", "smk_stat_type_cd", "drk_yn")) -> DataFrame:
-    """Count and share of every value (null included) of each column."""
-    items = [F.struct(F.lit(c).alias("column_name"), value_text(c).alias("value")) for c in cols]
+def value_distribution(current: DataFrame, cols=("age", "smk_stat_type_cd", "drk_yn"),
+                       bin_width: dict | None = None) -> DataFrame:
+    """Count and share of every value (null included) of each column.
+
+    ``bin_width`` maps a numeric column to a bin width; its values are then
+    reported as the lower edge of their bin (``floor(x / w) * w``).
+    """
+    widths = bin_width or {}
+
+    def shown(c):
+        if c in widths:
+            w = widths[c]
+            return value_text(F.floor(F.col(c) / F.lit(w)) * F.lit(w))
+        return value_text(c)
+
+    items = [F.struct(F.lit(c).alias("column_name"), shown(c).alias("value")) for c in cols]
     g = current.select(F.inline(F.array(*items))).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("records"))
     return share_of_total(g, "records", "pct", within=["column_name"])

@@ -196,3 +196,10 @@ def smoking_by_drinking_codes(current: DataFrame) -> DataFrame:
 def bmi_category_risk_prevalence(clean: DataFrame) -> DataFrame:
     """Records and the three risk prevalences (0 when none) per BMI band."""
     return group_prevalence(clean, "bmi_category", count_name="records", zero_when_none=True)
+
+
+def sort_report(df: DataFrame, by: str, descending: bool = False, name: str | None = None) -> DataFrame:
+    """Order a (small) report by ``by``, ascending or descending, with
+    ``name`` as the tie-break so the order is repeatable."""
+    key = F.col(by).desc() if descending else F.col(by).asc()
+    return df.orderBy(key, *([F.col(name).asc()] if name else []))

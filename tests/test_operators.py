@@ -120,3 +120,14 @@ def test_line_classification_rules(spark):
     assert r.sex == "Female" and r.age == 120 and r.height is None and r.weight is None
     assert r.waistline is None and r.sight_left is None and r.drk_yn == "Y"
     assert got[(2, 2)].sex == "Male" and got[(2, 2)].age == 40
+
+
+def test_binned_distribution_and_sorting(spark):
+    from cohortlens.operators.explore import value_distribution
+    from cohortlens.operators.summaries import sort_report
+
+    df = spark.createDataFrame([(21,), (24,), (37,), (None,)], "age int")
+    got = {(r.value, r.records) for r in value_distribution(df, ["age"], {"age": 10}).collect()}
+    assert got == {("20", 2), ("30", 1), (None, 1)}
+    rep = spark.createDataFrame([("b", 1.0), ("a", 1.0), ("c", 2.0)], "feature string, score double")
+    assert [r.feature for r in sort_report(rep, "score", True, "feature").collect()] == ["c", "a", "b"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans.ingest import incremental_file_ingest, ingest_lines
 from cohortlens.sources import catalog, tables
-from cohortlens.sources.csv_lines import classify_lines, read_text_files
+from cohortlens.sources.csv_lines import classify_lines, csv_scan, read_text_files
 from cohortlens.sources.export import csv_export, csv_export_if_any
 
 GOOD = "Male,40,170,70.0,80.5,1.0,1.0,1,1,120,80,100,200,50,120,150,14.5,1,0.9,20,20,30,1,N"
@@ -85,3 +85,14 @@ def test_incremental_ingest_resumes_without_loss_or_repeat(spark, sf001, tmp_pat
     assert sorted(tuple(r) for r in resumed.collect()) == expected
     assert sorted(tuple(r) for r in again.collect()) == expected
     assert len(expected) == len(set((r[0], r[1]) for r in expected))
+
+
+def test_csv_scan_types_landed_files(spark, tmp_path):
+    landing = tmp_path / "scan"
+    landing.mkdir()
+    # made-up uploads for the test: one with a row-id column, one without a header
+    (landing / "a.csv").write_text("id," + HEADER + "\n7," + GOOD + "\n")
+    (landing / "b.csv").write_text(GOOD + "\n" + GOOD.replace("Male", "Female") + "\n")
+    rows = csv_scan(spark, str(landing)).collect()
+    assert sorted(r.sex for r in rows) == ["Female", "Male", "Male"]
+    assert all(r.age == 40 and r.weight == 70.0 for r in rows)
