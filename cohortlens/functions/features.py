@@ -156,3 +156,15 @@ def feature_columns() -> dict[str, Column]:
         "liver_risk_flag": liver_risk_flag(),
         "lifestyle_group": lifestyle_group(),
     }
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone
+    (days since the epoch from the instant's microseconds)."""
+    micros = F.unix_micros(_c(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_year(ts: Column | str) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session time zone."""
+    return F.year(utc_date(ts))

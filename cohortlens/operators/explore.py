@@ -114,7 +114,7 @@ def distinct_persons_per_center(checkups: DataFrame, lg_k: int = 14) -> DataFram
     aggregation; the all-years figure unions the yearly sketches, so the
     check-ups are scanned once and no distinct set is shuffled.
     """
-    yearly = checkups.groupBy("center_id", F.year("exam_ts").alias("exam_year")).agg(
+    yearly = checkups.groupBy("center_id", fx.utc_year("exam_ts").alias("exam_year")).agg(
         F.hll_sketch_agg("person_id", lg_k).alias("_sk"))
     per_year = yearly.select(
         "center_id", F.lit(False).alias("all_years"), "exam_year",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions import features as fx
 from cohortlens.functions.labels import pct
 
 # Risk flags and the prefixes of the columns that report them.
@@ -178,7 +179,7 @@ def region_risk_prevalence(clean: DataFrame, centers: DataFrame) -> DataFrame:
 
 def yearly_risk_trend(clean: DataFrame) -> DataFrame:
     """Prevalence per exam year (UTC) and lifestyle group."""
-    with_year = clean.withColumn("exam_year", F.year("exam_ts"))
+    with_year = clean.withColumn("exam_year", fx.utc_year("exam_ts"))
     return group_prevalence(with_year, ["exam_year", "lifestyle_group"], count_name="records",
                             zero_when_none=True)
 

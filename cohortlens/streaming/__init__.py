@@ -122,7 +122,7 @@ def run_exam_day_counts(stream: DataFrame, checkpoint: str, available_now: bool
     state of their record, whatever their delay (no watermark drops them)."""
     timed = stream.filter(F.col("exam_ts").isNotNull())
     state = latest_per_record(timed, {"center_id": F.col("center_id"),
-                                      "exam_day": F.to_date("exam_ts")})
+                                      "exam_day": fx.utc_date("exam_ts")})
     return run_state(state, checkpoint, available_now)
 
 

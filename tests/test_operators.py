@@ -131,3 +131,21 @@ def test_binned_distribution_and_sorting(spark):
     assert got == {("20", 2), ("30", 1), (None, 1)}
     rep = spark.createDataFrame([("b", 1.0), ("a", 1.0), ("c", 2.0)], "feature string, score double")
     assert [r.feature for r in sort_report(rep, "score", True, "feature").collect()] == ["c", "a", "b"]
+
+
+def test_utc_dates_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cohortlens.functions.features import utc_date, utc_year
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(1,)], "x int").select(
+            F.timestamp_micros(F.lit(1704067200000000 - 1)).alias("ts"))  # 2023-12-31T23:59:59.999999Z
+        r = df.select(utc_date("ts").alias("d"), utc_year("ts").alias("y")).first()
+        assert r.d == dt.date(2023, 12, 31) and r.y == 2023
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
