@@ -1,0 +1,2 @@
+"""Column expressions: derived features, risk flags, encodings, labels and
+grade bands."""

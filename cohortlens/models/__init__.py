@@ -1,0 +1 @@
+"""Feature preparation and model fitting with ``pyspark.ml``."""

@@ -1,0 +1,2 @@
+"""End-to-end jobs built from the operators: ingest, clean-table upsert,
+the baseline analysis, model training, scoring and report export."""

@@ -1,0 +1,2 @@
+"""Reading and writing: Parquet tables, landed CSV lines, catalog tables and
+headed CSV exports."""
