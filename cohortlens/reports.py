@@ -423,24 +423,29 @@ def baseline_report(spark: SparkSession, folder: str) -> DataFrame:
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the baseline reports (one file each) and the row-level invalid
     value listing and risk targets (many files) as headed CSV folders under
-    a fresh export folder; returns what was written."""
+    a fresh export folder; returns what was written.
+
+    The clean table is built once and checkpointed; every report reads it.
+    """
     from cohortlens.models import prepare
     from cohortlens.plans.baseline import export_reports
-    from cohortlens.session import work_dir
+    from cohortlens.session import ensure_checkpoint_dir, work_dir
 
+    ensure_checkpoint_dir(spark)
+    clean = _clean(spark, folder).checkpoint(eager=True)
     small = {
-        "missing_value_counts": missing_value_counts(spark, folder),
-        "category_domains": category_domains(spark, folder),
-        "measurement_ranges": measurement_ranges(spark, folder),
-        "invalid_value_counts": invalid_value_counts(spark, folder),
-        "population_means": population_means(spark, folder),
-        "risk_prevalence": risk_prevalence(spark, folder),
-        "lifestyle_group_counts": lifestyle_group_counts(spark, folder),
-        "lifestyle_group_prevalence": lifestyle_group_prevalence(spark, folder),
-        "lifestyle_group_bmi": lifestyle_group_bmi(spark, folder),
+        "missing_value_counts": quality.missing_counts(clean),
+        "category_domains": quality.category_domains(clean),
+        "measurement_ranges": quality.value_ranges(clean),
+        "invalid_value_counts": quality.invalid_counts(clean),
+        "population_means": summaries.population_means(clean),
+        "risk_prevalence": summaries.risk_prevalence(clean),
+        "lifestyle_group_counts": summaries.group_counts(clean),
+        "lifestyle_group_prevalence": summaries.group_prevalence(clean),
+        "lifestyle_group_bmi": summaries.group_means(clean),
     }
     large = {
-        "invalid_record_listing": invalid_record_listing(spark, folder),
-        "risk_targets": prepare.risk_targets(_clean(spark, folder)),
+        "invalid_record_listing": quality.invalid_record_listing(clean),
+        "risk_targets": prepare.risk_targets(clean),
     }
     return export_reports(spark, {**small, **large}, work_dir(spark, "report-export"), set(small))
