@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
@@ -39,37 +39,55 @@ def value_distribution(current: DataFrame, cols=("age", "smk_stat_type_cd", "drk
 def pairwise_correlations(clean: DataFrame, cols=None) -> DataFrame:
     """Pearson correlation of every column pair, overall and per heart-risk group.
 
-    One scan and one aggregate: per pair the co-moment and the two sample
-    standard deviations over rows where both values are present (Spark's
-    streaming co-moment updates, numerically stable), grouped by the risk
-    group with a grand-total grouping set.  ``r`` is null when fewer than
-    two rows qualify or a column is constant.
+    Each row is unpivoted into the pairs whose two values are present, and
+    one aggregate per (risk group, pair) keeps the count, means and
+    population (co)variances - Spark's streaming moment updates, numerically
+    stable, with partial aggregation.  The overall figures merge the two
+    groups' moments exactly (within-group plus between-group terms) over
+    the tiny aggregated table.  ``r`` is null when fewer than two rows
+    qualify or a column is constant.
     """
     cols = P.CORRELATION_COLUMNS if cols is None else list(cols)
-    risk = fx.heart_disease_risk()
-    base = clean.select(risk.alias("_risk"), *[F.col(c).cast("double").alias(c) for c in cols])
     pairs = list(combinations(cols, 2))
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        both = F.col(x).isNotNull() & F.col(y).isNotNull()
-        xs = F.when(both, F.col(x))
-        ys = F.when(both, F.col(y))
-        aggs += [
-            F.count(xs).alias(f"n{i}"),
-            F.covar_samp(xs, ys).alias(f"c{i}"),
-            F.stddev_samp(xs).alias(f"sx{i}"),
-            F.stddev_samp(ys).alias(f"sy{i}"),
-        ]
-    g = base.rollup("_risk").agg(F.grouping("_risk").alias("_all"), *aggs)
-    items = []
-    for i, (x, y) in enumerate(pairs):
-        r = F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}"))
-        r = F.when((F.col(f"n{i}") >= 2) & (F.col(f"sx{i}") > 0) & (F.col(f"sy{i}") > 0), r)
-        items.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                              F.col(f"n{i}").alias("n"), r.alias("r")))
-    name = (F.when(F.col("_all") == 1, "all")
-            .when(F.col("_risk") == 1, "high").otherwise("low"))
-    return g.select(name.alias("group_name"), F.inline(F.array(*items)))
+    items = [F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
+                      F.col(x).cast("double").alias("vx"), F.col(y).cast("double").alias("vy"))
+             for x, y in pairs]
+    long = clean.select(fx.heart_disease_risk().alias("_risk"), F.inline(F.array(*items)))
+    long = long.filter(F.col("vx").isNotNull() & F.col("vy").isNotNull())
+    g = long.groupBy("_risk", "x", "y").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("vx").alias("mx"), F.avg("vy").alias("my"),
+        F.var_pop("vx").alias("vx"), F.var_pop("vy").alias("vy"),
+        F.covar_pop("vx", "vy").alias("cxy"),
+    )
+
+    def r_of(n, m2x, m2y, cxy, constant):
+        ok = (n >= 2) & ~constant & (m2x > 0) & (m2y > 0)
+        return F.when(ok, cxy / F.sqrt(m2x * m2y))
+
+    per_group = g.select(
+        F.when(F.col("_risk") == 1, "high").otherwise("low").alias("group_name"), "x", "y", "n",
+        r_of(F.col("n"), F.col("vx"), F.col("vy"), F.col("cxy"),
+             (F.col("vx") == 0) | (F.col("vy") == 0)).alias("r"))
+    w = Window.partitionBy("x", "y")
+    merged = g.withColumns({
+        "_n": F.sum("n").over(w),
+        "_mx": F.sum(F.col("n") * F.col("mx")).over(w) / F.sum("n").over(w),
+        "_my": F.sum(F.col("n") * F.col("my")).over(w) / F.sum("n").over(w),
+    })
+    overall = merged.groupBy("x", "y").agg(
+        F.first("_n").alias("n"),
+        F.sum(F.col("n") * F.col("vx") + F.col("n") * (F.col("mx") - F.col("_mx")) ** 2).alias("m2x"),
+        F.sum(F.col("n") * F.col("vy") + F.col("n") * (F.col("my") - F.col("_my")) ** 2).alias("m2y"),
+        F.sum(F.col("n") * F.col("cxy")
+              + F.col("n") * (F.col("mx") - F.col("_mx")) * (F.col("my") - F.col("_my"))).alias("c"),
+        ((F.max("vx") == 0) & (F.max("mx") == F.min("mx"))).alias("_cx"),
+        ((F.max("vy") == 0) & (F.max("my") == F.min("my"))).alias("_cy"),
+    )
+    overall = overall.select(
+        F.lit("all").alias("group_name"), "x", "y", F.col("n").cast("long").alias("n"),
+        r_of(F.col("n"), F.col("m2x"), F.col("m2y"), F.col("c"), F.col("_cx") | F.col("_cy")).alias("r"))
+    return per_group.unionByName(overall)
 
 
 def high_risk_profile(clean: DataFrame) -> DataFrame:

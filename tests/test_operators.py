@@ -149,3 +149,36 @@ def test_utc_dates_ignore_session_time_zone(spark):
         assert r.d == dt.date(2023, 12, 31) and r.y == 2023
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_correlations_merge_groups_and_null_on_constant(spark):
+    from cohortlens.operators.explore import pairwise_correlations
+
+    rows = []
+    for i in range(40):
+        high = 1 if i % 3 == 0 else 0
+        rows.append((high, 0, 0, float(i), float(2 * i + (i % 5)), 7.0, None if i == 5 else float(i % 7)))
+    df = spark.createDataFrame(rows, "bp_high_flag int, blds_high_flag int, liver_risk_flag int, "
+                                     "a double, b double, c double, d double")
+    got = {(r.group_name, r.x, r.y): (r.n, r.r)
+           for r in pairwise_correlations(df, ["a", "b", "c", "d"]).collect()}
+
+    def pearson(xs, ys):
+        n = len(xs)
+        mx, my = sum(xs) / n, sum(ys) / n
+        sxy = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+        sxx = sum((x - mx) ** 2 for x in xs)
+        syy = sum((y - my) ** 2 for y in ys)
+        return None if n < 2 or sxx == 0 or syy == 0 else sxy / (sxx * syy) ** 0.5
+
+    groups = {"all": rows, "high": [r for r in rows if r[0] == 1], "low": [r for r in rows if r[0] == 0]}
+    idx = {"a": 3, "b": 4, "c": 5, "d": 6}
+    for g, rs in groups.items():
+        for x, y in [("a", "b"), ("a", "c"), ("a", "d"), ("b", "d"), ("c", "d")]:
+            both = [(r[idx[x]], r[idx[y]]) for r in rs if r[idx[x]] is not None and r[idx[y]] is not None]
+            n, r = got[(g, x, y)]
+            assert n == len(both)
+            want = pearson([p[0] for p in both], [p[1] for p in both])
+            assert (r is None) == (want is None), (g, x, y)
+            if want is not None:
+                assert math.isclose(r, want, rel_tol=1e-9, abs_tol=1e-12), (g, x, y)
