@@ -37,13 +37,23 @@ def current_checkups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current records with BMI, bands, risk flags and lifestyle group."""
-    return cur.feature_table(tables.checkups(spark, folder))
+    """Current records with BMI, bands, risk flags and lifestyle group,
+    stored as catalog table ``feature_table`` (replacing an earlier one)."""
+    from cohortlens.sources.catalog import materialize_table
+
+    df = cur.feature_table(tables.checkups(spark, folder))
+    path = os.path.join(_store(spark, "tables", folder), "feature_table")
+    return materialize_table(df, "feature_table", path)
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature table plus the seven outlier flags."""
-    return cur.clean_table(tables.checkups(spark, folder))
+    """Feature table plus the seven outlier flags, stored as catalog table
+    ``clean_table`` (replacing an earlier one); every model reads it."""
+    from cohortlens.sources.catalog import materialize_table
+
+    df = cur.clean_table(tables.checkups(spark, folder))
+    path = os.path.join(_store(spark, "tables", folder), "clean_table")
+    return materialize_table(df, "clean_table", path)
 
 
 # -- data quality ---------------------------------------------------------------
