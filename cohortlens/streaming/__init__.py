@@ -39,15 +39,25 @@ def latest_per_record(stream: DataFrame, values: dict, key: str = "record_id",
     return stream.groupBy(key).agg(latest.alias("latest"))
 
 
-def run_state(aggregate: DataFrame, checkpoint: str, available_now: bool = True):
+def _finish(q, available_now: bool, timeout_s: float | None):
+    """With ``available_now``, wait until the stream has processed what is
+    available; past ``timeout_s`` seconds the stream is stopped and an
+    error raised instead of waiting forever."""
+    if available_now:
+        done = q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
+        if timeout_s and not done:
+            q.stop()
+            raise TimeoutError(f"stream {q.id} did not finish within {timeout_s} s")
+    return q
+
+
+def run_state(aggregate: DataFrame, checkpoint: str, available_now: bool = True,
+              timeout_s: float | None = None):
     """Run a state-keeping streaming aggregate; the state is the product."""
     writer = (aggregate.writeStream.outputMode("update").format("noop")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return _finish(writer.start(), available_now, timeout_s)
 
 
 def read_latest(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
@@ -82,7 +92,8 @@ _PREV_STATE = ("record_id long, version int, lifestyle_group string, bp int, bld
                "liver int")
 
 
-def run_lifestyle_prevalence(stream: DataFrame, checkpoint: str, available_now: bool = True):
+def run_lifestyle_prevalence(stream: DataFrame, checkpoint: str, available_now: bool = True,
+                             timeout_s: float | None = None):
     """Start (and with ``available_now`` finish) the stream that keeps each
     record's latest lifestyle group and risk flags."""
     state = latest_per_record(stream, {
@@ -91,7 +102,7 @@ def run_lifestyle_prevalence(stream: DataFrame, checkpoint: str, available_now:
         "blds": fx.blds_high_flag(),
         "liver": fx.liver_risk_flag(),
     })
-    return run_state(state, checkpoint, available_now)
+    return run_state(state, checkpoint, available_now, timeout_s)
 
 
 def lifestyle_prevalence_report(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -116,14 +127,15 @@ def lifestyle_prevalence_report(spark: SparkSession, checkpoint: str) -> DataFra
 _DAY_STATE = "record_id long, version int, center_id int, exam_day date"
 
 
-def run_exam_day_counts(stream: DataFrame, checkpoint: str, available_now: bool = True):
+def run_exam_day_counts(stream: DataFrame, checkpoint: str, available_now: bool = True,
+                        timeout_s: float | None = None):
     """Stream that keeps each record's latest center and exam day (UTC);
     rows without an exam time are left out.  Late rows simply update the
     state of their record, whatever their delay (no watermark drops them)."""
     timed = stream.filter(F.col("exam_ts").isNotNull())
     state = latest_per_record(timed, {"center_id": F.col("center_id"),
                                       "exam_day": fx.utc_date("exam_ts")})
-    return run_state(state, checkpoint, available_now)
+    return run_state(state, checkpoint, available_now, timeout_s)
 
 
 def exam_day_report(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -137,7 +149,8 @@ _QUALITY_SCHEMA = ("file_id long, header_lines long, accepted_lines long, reject
                    "rejected_pct double")
 
 
-def run_upload_quality(stream: DataFrame, checkpoint: str, sink: str, available_now: bool = True):
+def run_upload_quality(stream: DataFrame, checkpoint: str, sink: str, available_now: bool = True,
+                       timeout_s: float | None = None):
     """Stream of landed lines, whole uploads per micro-batch: classify each
     line and count header, accepted and rejected lines per file."""
 
@@ -147,10 +160,7 @@ def run_upload_quality(stream: DataFrame, checkpoint: str, sink: str, available_
     writer = (stream.select("file_id", "line_no", "line").writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return _finish(writer.start(), available_now, timeout_s)
 
 
 def upload_quality_report(spark: SparkSession, sink: str) -> DataFrame:
