@@ -82,6 +82,7 @@ def apply_loads(spark: SparkSession, checkups: DataFrame, store: str, increments
     edges = [None, *sorted(set(cuts or [])), None]
     applied = set()
     if _exists(spark, ledger_path):
+        spark.catalog.refreshByPath(ledger_path)
         applied = {r[0] for r in spark.read.parquet(ledger_path).select("range_end").collect()}
     for lo, hi in zip(edges[:-1], edges[1:]):
         tag = -1 if hi is None else int(hi)
@@ -94,4 +95,5 @@ def apply_loads(spark: SparkSession, checkups: DataFrame, store: str, increments
             part = part.filter(micros <= hi)
         merge_load(spark, table_path, part, buckets)
         spark.createDataFrame([(tag,)], "range_end long").write.mode("append").parquet(ledger_path)
+    spark.catalog.refreshByPath(table_path)
     return spark.read.parquet(table_path).select(*STORED_COLUMNS)
