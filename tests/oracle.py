@@ -55,6 +55,8 @@ def _key(row):
 def same_value(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(same_value(x, y, rel, abs_tol) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)

@@ -24,6 +24,7 @@ def report_for(name):
     return REPORT_FUNCTIONS.get(name) or getattr(reports, name)
 
 
+
 def _has_report(name):
     return name in REPORT_FUNCTIONS or hasattr(reports, name)
 
