@@ -20,6 +20,7 @@ from cohortlens import evaluation as ev
 from cohortlens import presets as P
 from cohortlens.functions import features as fx
 from cohortlens.models import fit, prepare
+from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources.export import csv_export, csv_export_if_any
 
 
@@ -44,10 +45,20 @@ def forest_training_rows(clean: DataFrame) -> DataFrame:
     return prepare.keyed_split(_labelled(rows, "heart_disease_risk"))
 
 
+def _staged(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Checkpoint the narrow training rows once: the indexer fit and every
+    pass of the learner then read them instead of re-running the record
+    reduction over the full table."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.select(*dict.fromkeys(cols)).checkpoint(eager=True)
+
+
 def train_forest(clean: DataFrame) -> PipelineModel:
     """Fit the heart-risk forest on the 'train' records; category indexes
     come from all complete records."""
-    rows = forest_training_rows(clean)
+    rows = _staged(forest_training_rows(clean), [
+        "record_id", "label", "split", "sex_text", "smk_stat_type_cd_text",
+        *[c for c in P.FOREST_SLOTS if c not in ("sex_num", "smk_stat_type_cd_index")]])
     encoder = prepare.forest_encoder(rows)
     return fit.fit_forest(rows.filter(F.col("split") == "train"), encoder)
 
@@ -104,7 +115,9 @@ def logistic_training_rows(clean: DataFrame) -> DataFrame:
 
 
 def train_logistic(clean: DataFrame) -> PipelineModel:
-    rows = logistic_training_rows(clean)
+    rows = _staged(logistic_training_rows(clean), [
+        "record_id", "label", "split", "smk_stat_type_cd_text", *P.LOGISTIC_MEASUREMENTS,
+        "drk_yn_num", "sex_num"])
     encoder = prepare.logistic_encoder(rows)
     return fit.fit_logistic(rows.filter(F.col("split") == "train"), encoder)
 
@@ -157,7 +170,8 @@ def train_mixture(clean: DataFrame, attempts: int = 3) -> PipelineModel:
     """Fit the segmentation mixture.  A fit whose log-likelihood is below
     that of a single Gaussian on the same rows is refitted with the next
     seed (up to ``attempts`` seeds); the best fit is kept."""
-    rows = prepare.mixture_rows(clean)
+    rows = _staged(prepare.mixture_rows(clean), [
+        "record_id", *prepare.MIXTURE_NUMERIC, "smk_stat_type_cd_text", "drk_yn_text", "sex_text"])
     encoder = prepare.mixture_encoder(rows)
     staged = encoder.transform(rows).select("z").persist(StorageLevel.MEMORY_AND_DISK)
     baseline = fit.gaussian_log_likelihood(staged, "z")
