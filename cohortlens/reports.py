@@ -59,46 +59,57 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 # -- data quality ---------------------------------------------------------------
 
 def missing_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, and per key column the records where it is null (or empty text)."""
     return quality.missing_counts(_current(spark, folder))
 
 
 def category_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Every smoking code and drinking flag value, null included, with its record count."""
     return quality.category_domains(_current(spark, folder))
 
 
 def measurement_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest and largest value of nine key measurements, nulls ignored."""
     return quality.value_ranges(_current(spark, folder))
 
 
 def invalid_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose age, height, weight, pressures or glucose lie outside plausible ranges."""
     return quality.invalid_counts(_current(spark, folder))
 
 
 def invalid_record_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record and measurement outside its plausible range, with the center."""
     return quality.invalid_record_listing(_current(spark, folder))
 
 
 def outlier_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records flagged by each of the seven outlier rules, with their share."""
     return quality.outlier_flag_counts(_clean(spark, folder))
 
 
 def outlier_invalid_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """How outlier rules and plausible ranges agree for weight, pressures and glucose."""
     return quality.outlier_invalid_crosstab(_current(spark, folder))
 
 
 def code_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per center, the non-standard sex and drinking codes it sends and how often."""
     return quality.code_variant_report(_current(spark, folder))
 
 
 def repeated_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload, rows loaded more than once: repeated distinct rows and extra copies."""
     return quality.repeated_row_report(tables.checkups(spark, folder))
 
 
 def correction_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values changed between consecutive versions of each corrected record."""
     return quality.correction_change_report(tables.checkups(spark, folder))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per center, first deliveries loaded more than 60 days after the exam, and the longest delay."""
     return quality.late_arrival_profile(tables.checkups(spark, folder))
 
 
@@ -109,20 +120,24 @@ def center_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smoking_by_drinking_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and share per stored smoking code and drinking flag pair."""
     return summaries.smoking_by_drinking_codes(_current(spark, folder))
 
 
 # -- population and group summaries ---------------------------------------------
 
 def population_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean blood pressures, glucose and BMI over current records, and the record count."""
     return summaries.population_means(_clean(spark, folder))
 
 
 def risk_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Records with high blood pressure, high glucose and liver risk, and their shares."""
     return summaries.risk_prevalence(_clean(spark, folder))
 
 
 def lifestyle_group_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current records in each smoking-and-drinking lifestyle group."""
     return summaries.group_counts(_clean(spark, folder))
 
 
@@ -133,30 +148,37 @@ def lifestyle_group_prevalence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lifestyle_group_bmi(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean BMI of each lifestyle group."""
     return summaries.group_means(_clean(spark, folder))
 
 
 def demographic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, risk prevalence and mean BMI by age group and by sex."""
     return summaries.demographic_summary(_clean(spark, folder))
 
 
 def risk_flag_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and share in each combination of the three risk flags."""
     return summaries.risk_flag_combinations(_clean(spark, folder))
 
 
 def age_lifestyle_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk prevalence in each (age group, lifestyle group) cell."""
     return summaries.age_lifestyle_prevalence(_clean(spark, folder))
 
 
 def center_risk_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk prevalence per screening center, with its region and name."""
     return summaries.center_risk_prevalence(_clean(spark, folder), tables.centers(spark, folder))
 
 
 def region_risk_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk prevalence and smoker and drinker shares per region."""
     return summaries.region_risk_prevalence(_clean(spark, folder), tables.centers(spark, folder))
 
 
 def yearly_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk prevalence per exam year (UTC) and lifestyle group."""
     return summaries.yearly_risk_trend(_clean(spark, folder))
 
 
@@ -166,32 +188,39 @@ def bmi_category_risk_prevalence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bmi_category_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """BMI band mix within each stored sex value."""
     return summaries.bmi_category_by_sex(_clean(spark, folder))
 
 
 # -- exploration ------------------------------------------------------------------
 
 def value_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each age, smoking code and drinking value."""
     return explore.value_distribution(_current(spark, folder))
 
 
 def pairwise_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations of key measurements, overall and per heart-risk group."""
     return explore.pairwise_correlations(_clean(spark, folder))
 
 
 def high_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Age mix, smoker share and drinker share of the high heart-risk cohort."""
     return explore.high_risk_profile(_clean(spark, folder))
 
 
 def measurement_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and 95th percentile of key measurements per lifestyle group."""
     return explore.measurement_percentiles(_clean(spark, folder))
 
 
 def distinct_persons_per_center(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct persons per center, per exam year and over all years."""
     return explore.distinct_persons_per_center(tables.checkups(spark, folder))
 
 
 def person_lifestyle_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between lifestyle groups from a person's check-up to their next."""
     return explore.person_lifestyle_transitions(_clean(spark, folder))
 
 
@@ -235,6 +264,7 @@ def checkup_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared against delivered rows per upload, with a status."""
     from cohortlens.operators.uploads import upload_reconciliation as recon
 
     return recon(tables.upload_files(spark, folder), tables.checkups(spark, folder),
@@ -242,6 +272,7 @@ def upload_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads whose content was delivered more than once, with the first delivery."""
     from cohortlens.operators.uploads import duplicate_deliveries as dups
 
     return dups(tables.upload_files(spark, folder))
@@ -264,54 +295,63 @@ def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # -- model inputs -----------------------------------------------------------------------
 
 def risk_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Heart-risk and diabetes-risk targets of every current record."""
     from cohortlens.models import prepare
 
     return prepare.risk_targets(_clean(spark, folder))
 
 
 def binary_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed 0/1 codes of sex and drinking for the classifiers."""
     from cohortlens.models import prepare
 
     return prepare.binary_encodings(_clean(spark, folder))
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency-ranked vocabularies of sex, drinking flag and smoking code."""
     from cohortlens.models import prepare
 
     return prepare.category_index(_clean(spark, folder))
 
 
 def smoking_one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's smoking index and one-hot vector (last level dropped)."""
     from cohortlens.models import prepare
 
     return prepare.smoking_one_hot(_clean(spark, folder))
 
 
 def forest_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 13-slot feature vector of the heart-risk forest for every complete record."""
     from cohortlens.models import prepare
 
     return prepare.forest_feature_vectors(_clean(spark, folder))
 
 
 def logistic_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The diabetes model feature vector, smoking one-hot encoded, per complete record."""
     from cohortlens.models import prepare
 
     return prepare.logistic_feature_vectors(_clean(spark, folder))
 
 
 def mixture_standardized_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 standardised features the segmentation mixture clusters on."""
     from cohortlens.models import prepare
 
     return prepare.mixture_standardized_features(_clean(spark, folder))
 
 
 def keyed_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeatable train/test split of current records by a hash of the record key."""
     from cohortlens.models import prepare
 
     return prepare.keyed_train_test_split(_clean(spark, folder))
 
 
 def complete_case_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model, records with every input it needs and records dropped."""
     from cohortlens.models import prepare
 
     return prepare.complete_case_report(_clean(spark, folder))
@@ -339,6 +379,7 @@ def cvd_risk_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored heart-risk forest's impurity importance per feature."""
     from cohortlens.plans import jobs
 
     model = jobs.stored_forest(spark, _clean(spark, folder), _models(spark, folder))
@@ -346,6 +387,7 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diabetes_risk_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of the diabetes logistic regression; reports are exported."""
     from cohortlens.plans import jobs
 
     return jobs.diabetes_risk_logistic(spark, _clean(spark, folder), _models(spark, folder),
@@ -353,6 +395,7 @@ def diabetes_risk_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored diabetes model's signed coefficient per named slot."""
     from cohortlens.plans import jobs
 
     model = jobs.stored_logistic(spark, _clean(spark, folder), _models(spark, folder))
@@ -360,6 +403,7 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def health_segmentation_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Each complete record's cluster in the stored mixture; reports are exported."""
     from cohortlens.plans import jobs
 
     out = jobs.health_segmentation_mixture(spark, _clean(spark, folder), _models(spark, folder),
@@ -368,6 +412,7 @@ def health_segmentation_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mixture component's mean in standardised units."""
     from cohortlens.plans import jobs
 
     model = jobs.stored_mixture(spark, _clean(spark, folder), _models(spark, folder))
@@ -375,6 +420,7 @@ def mixture_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and share per mixture cluster."""
     from cohortlens import evaluation as ev
     from cohortlens.plans import jobs
 
@@ -383,6 +429,7 @@ def mixture_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """Silhouette of the mixture's clusters on the standardised features, graded."""
     from cohortlens import evaluation as ev
     from cohortlens.plans import jobs
 
