@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import fair_mix, hilbert_shards, language_id, quality_rules, token_codes, web_archive
+from cohortlens.llm import (
+    decontaminate, fair_mix, hilbert_shards, language_id, near_dedup, passage_dedup, quality_rules, token_codes, toxicity,
+    web_archive)
 from cohortlens.session import work_dir
 from cohortlens.sources.tables import read_table
 
@@ -76,3 +78,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1
     dictionaries = language_id.fit_dictionaries(docs.filter(~held_out).select("text", "lang"))
     return language_id.identify(docs, dictionaries).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Tagger:
+    """The toxicity model, trained on four fifths of the labelled documents."""
+    known = labels.filter(~held_out_fifth()).select("doc_id", "toxic")
+    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def held_out_fifth() -> Column:
+    """Marks the documents that no toxicity model learns from."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all ``documents`` for toxicity and point out the toxic places."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.tag(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out_fifth().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find all ``documents`` that hold a copy of a ``benchmark`` item."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all ``documents`` that share four fifths of their word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from all ``documents`` the passages that an earlier one has, and
+    report how much went and a digest of what is left."""
+    return passage_dedup.remove_repeats(read_table(spark, folder, "documents")).drop("kept")

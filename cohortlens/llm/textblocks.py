@@ -95,16 +95,19 @@ POWERS = Powers()
 
 @dataclass
 class Words:
-    """The words of a slab: byte ranges, hashes, and for each text the range
-    ``firsts[i]:firsts[i + 1]`` of its words."""
+    """The words of a slab: byte ranges, hashes, for each text the range
+    ``firsts[i]:firsts[i + 1]`` of its words, and one row of hashes per asked
+    prefix length (that of the whole word where it is not longer)."""
 
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
     firsts: np.ndarray
+    heads: np.ndarray
 
 
-def words(slab: Slab, separators: np.ndarray = SPACES, codes: np.ndarray | None = None) -> Words:
+def words(slab: Slab, separators: np.ndarray = SPACES, codes: np.ndarray | None = None,
+          prefixes: tuple[int, ...] = ()) -> Words:
     """Find the words of every text in ``slab`` and hash each one.
 
     The hash is a polynomial over the byte codes, taken from running sums, so
@@ -126,4 +129,31 @@ def words(slab: Slab, separators: np.ndarray = SPACES, codes: np.ndarray | None
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(codes[slab.data] * up[:n], out=total[1:])
     h = mix((total[end] - total[start]) * down[start] + STEP)
-    return Words(start, end, h, np.searchsorted(start, slab.bounds))
+    heads = np.empty((len(prefixes), len(start)), dtype=np.uint64)
+    for row, length in zip(heads, prefixes):
+        cut = np.minimum(start + length, end)
+        row[:] = np.where(cut < end, mix((total[cut] - total[start]) * down[start] - STEP), h)
+    return Words(start, end, h, np.searchsorted(start, slab.bounds), heads)
+
+
+# Letters, digits and all non-ASCII characters make up plain words.
+BREAKS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+
+
+def plain_words(slab: Slab, prefixes: tuple[int, ...] = ()) -> Words:
+    """Words without punctuation, hashed regardless of case (ASCII and accented
+    Latin letters)."""
+    data = slab.data.copy()
+    # Accented capitals follow the byte C3 and lie 32 below their small letters.
+    capital = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)
+    data[1:][capital] += 0x20
+    return words(Slab(slab.first, data, slab.bounds), BREAKS, byte_codes(True), prefixes)
+
+
+def passages(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of ``length`` consecutive word hashes."""
+    n = max(len(hashes) - length + 1, 0)
+    out = np.zeros(n, dtype=np.uint64)
+    for k in range(length):
+        out += hashes[k:k + n] * np.uint64((int(STEP) * (2 * k + 1) | 1) % (1 << 64))
+    return mix(out)
