@@ -159,17 +159,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
+    tasks = 3 * parts  # sorting needs several times the memory of the text
     kind = docs.schema["doc_id"].dataType.simpleString()
     corpus = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"))
 
     def keys(h: np.ndarray) -> np.ndarray:
         """Anchor hash as the number of its task, then 32 bits."""
-        return ((h >> np.uint64(32)) % np.uint64(parts) << np.uint64(32)) | (h & np.uint64((1 << 32) - 1))
+        return ((h >> np.uint64(32)) % np.uint64(tasks) << np.uint64(32)) | (h & np.uint64((1 << 32) - 1))
 
     def by_task(part: int, key: np.ndarray, *more: np.ndarray) -> Iterator[tuple]:
         """Split arrays, sorted by ``key``, by task."""
         task = (key >> np.uint64(32)).astype(np.int64)
-        cuts = np.searchsorted(task, np.arange(parts + 1))
+        cuts = np.searchsorted(task, np.arange(tasks + 1))
         for t in np.flatnonzero(np.diff(cuts)):
             yield (int(t), part, *[a[cuts[t]:cuts[t + 1]] for a in (key, *more)])
 
