@@ -82,8 +82,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Tagger:
     """The toxicity model, trained on four fifths of the labelled documents."""
-    known = labels.filter(~held_out_fifth()).select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs, labels.filter(~held_out_fifth()))
 
 
 def held_out_fifth() -> Column:

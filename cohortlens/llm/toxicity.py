@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.textblocks import Slab, Words, passages, plain_words, slabs
@@ -137,18 +138,21 @@ def _word_labels(numbers: np.ndarray, firsts: np.ndarray, toxic: np.ndarray) ->
     return marked & toxic[doc]
 
 
-def fit(labelled: DataFrame, docs_per_label: tuple[int, int] = SAMPLE_DOCS, rounds: int = 30) -> Tagger:
-    """Train on ``labelled`` (``text``, ``toxic`` 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE_DOCS, rounds: int = 30) -> Tagger:
+    """Train on the texts of ``docs`` (``doc_id``, ``text``) that ``labels``
+    (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    The sample is bounded: per label, the ``docs_per_label`` texts with the
-    smallest hash among those up to :data:`SAMPLE_CHARS` characters.  Rows with
-    a null text or label are left out.  Without toxic examples the model scores
-    everything low.
+    The sample is bounded: the ``sample`` (clean, toxic) labels whose ids have
+    the smallest hashes, less those whose text is null or longer than
+    :data:`SAMPLE_CHARS`.  Null labels are left out.  Without toxic examples the
+    model scores everything low.
     """
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
-    rows = labelled.filter("text is not null and toxic in (0, 1)").filter(F.length("text") <= SAMPLE_CHARS) \
-        .select("text", "toxic", F.row_number().over(first).alias("place")) \
-        .filter(F.col("place") <= F.when(F.col("toxic") == 1, docs_per_label[1]).otherwise(docs_per_label[0])).select("text", "toxic").toArrow()
+    chosen = reduce(DataFrame.union, [
+        labels.filter(F.col("toxic") == value).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        for value, most in enumerate(sample)])
+    # Bounded by ``sample``, so the texts stay where they are.
+    rows = docs.join(F.broadcast(chosen), "doc_id").filter(F.length("text") <= SAMPLE_CHARS) \
+        .select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     toxic = rows.column("toxic").to_numpy().astype(bool)
     numbers, firsts = np.zeros((len(PREFIXES) + 1, 0), dtype=np.int64), np.zeros(1, dtype=np.int64)
     for slab in slabs(rows.column("text")):
