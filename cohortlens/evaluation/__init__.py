@@ -130,8 +130,8 @@ def silhouette(df: DataFrame, features: str = "z", cluster: str = "cluster") ->
     norms (k rows, model-sized) and one projection scores every row; no pair
     of rows is ever formed.  For x in cluster C of size n: a is the mean over
     the other n - 1 members, b the smallest mean over another non-empty
-    cluster, s = (b - a) / max(a, b), and s = 0 when n = 1.  Null with fewer
-    than two non-empty clusters.
+    cluster, s = (b - a) / max(a, b), and s = 0 when n = 1.  With fewer than
+    two non-empty clusters it is null and graded 'weak'.
     """
     x = F.col(features)
     norm2 = F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v)
@@ -149,7 +149,7 @@ def silhouette(df: DataFrame, features: str = "z", cluster: str = "cluster") ->
     )
     spark = df.sparkSession
     if len(stats) < 2:
-        return spark.createDataFrame([(None, None)], "silhouette double, status string")
+        return spark.createDataFrame([(None, "weak")], "silhouette double, status string")
 
     def mean_dist(row) -> Column:
         dot = None

@@ -53,9 +53,11 @@ def pairwise_correlations(clean: DataFrame, cols=None) -> DataFrame:
                       F.col(x).cast("double").alias("vx"), F.col(y).cast("double").alias("vy"))
              for x, y in pairs]
     long = clean.select(fx.heart_disease_risk().alias("_risk"), F.inline(F.array(*items)))
-    long = long.filter(F.col("vx").isNotNull() & F.col("vy").isNotNull())
+    # Pairs without common values stay, with n = 0.
+    both = F.col("vx").isNotNull() & F.col("vy").isNotNull()
+    long = long.withColumns({"vx": F.when(both, F.col("vx")), "vy": F.when(both, F.col("vy"))})
     g = long.groupBy("_risk", "x", "y").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("vx").alias("n"),
         F.avg("vx").alias("mx"), F.avg("vy").alias("my"),
         F.var_pop("vx").alias("vx"), F.var_pop("vy").alias("vy"),
         F.covar_pop("vx", "vy").alias("cxy"),
@@ -63,7 +65,7 @@ def pairwise_correlations(clean: DataFrame, cols=None) -> DataFrame:
 
     def r_of(n, m2x, m2y, cxy, constant):
         ok = (n >= 2) & ~constant & (m2x > 0) & (m2y > 0)
-        return F.when(ok, cxy / F.sqrt(m2x * m2y))
+        return F.when(ok, F.try_divide(cxy, F.sqrt(m2x * m2y)))
 
     per_group = g.select(
         F.when(F.col("_risk") == 1, "high").otherwise("low").alias("group_name"), "x", "y", "n",
@@ -72,8 +74,8 @@ def pairwise_correlations(clean: DataFrame, cols=None) -> DataFrame:
     w = Window.partitionBy("x", "y")
     merged = g.withColumns({
         "_n": F.sum("n").over(w),
-        "_mx": F.sum(F.col("n") * F.col("mx")).over(w) / F.sum("n").over(w),
-        "_my": F.sum(F.col("n") * F.col("my")).over(w) / F.sum("n").over(w),
+        "_mx": F.try_divide(F.sum(F.col("n") * F.col("mx")).over(w), F.sum("n").over(w)),
+        "_my": F.try_divide(F.sum(F.col("n") * F.col("my")).over(w), F.sum("n").over(w)),
     })
     overall = merged.groupBy("x", "y").agg(
         F.first("_n").alias("n"),

@@ -203,7 +203,7 @@ def health_segmentation_mixture(spark: SparkSession, clean: DataFrame, model_dir
     assigned = fit.assign_clusters(model, rows)
     labels = ev.cluster_names(len(model.stages[-1].weights), names)
     assigned = ev.label_clusters(assigned, labels)
-    raw = [c for c in P.MIXTURE_SLOTS[:13]] + ["smk_stat_type_cd", "drk_yn", "sex"]
+    raw = list(P.MIXTURE_SLOTS)
     narrow = assigned.select(
         "record_id", "cluster", "cluster_label", "max_probability",
         vector_to_array_col("z"), *raw)
@@ -233,6 +233,20 @@ def mixture_centroids_df(spark: SparkSession, model: PipelineModel) -> DataFrame
 
 # -- batch scoring with stored models -------------------------------------------------
 
+def published_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model stored at ``path``; never trains one."""
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"no model is published at {path}; publish_models stores them")
+    return PipelineModel.load(path)
+
+
+def publish_models(spark: SparkSession, clean: DataFrame, model_dir: str, published: str) -> None:
+    """Store the forest and the mixture for ``clean`` under ``published``, where
+    batch scoring finds them until the next call."""
+    _save(stored_forest(spark, clean, model_dir), os.path.join(published, "cvd_forest"))
+    _save(stored_mixture(spark, clean, model_dir), os.path.join(published, "health_mixture"))
+
+
 def score_new_rows_forest(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Score ingested rows with a stored forest.  Rows need every slot's
     source value; the stored indexes drop rows with unknown sex or smoking

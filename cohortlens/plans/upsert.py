@@ -1,13 +1,13 @@
 """Keep a stored clean table current by merging new loads into it.
 
-The stored table is Parquet partitioned by a hash bucket of ``record_id``.
-A load is reduced to one row per record (highest version), then compared
-with the stored versions: new records are appended, corrections with a
-higher version rewrite only the buckets that hold the corrected records
-(read, replace, checkpoint to cut the read-write cycle, dynamic partition
-overwrite), and everything else is left alone.  The table is updated in
-place rather than rebuilt, and re-applying a load changes nothing because
-no incoming version is higher than the stored one.
+The table is append-only Parquet: a load adds its new records and its
+corrections, and readers take the highest version of each record.  A merge
+therefore writes as much as the load holds, however large the table is, and
+applying a load again adds nothing.  :func:`compact` drops superseded
+versions now and then.
+
+A ledger names the folder of the table's present generation and the load time
+up to which loads are applied.
 """
 
 from __future__ import annotations
@@ -19,81 +19,70 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.current import clean_from_raw, latest_per_key
 from cohortlens.schema import CLEAN_TABLE_COLUMNS
-from cohortlens.session import ensure_checkpoint_dir
 
 STORED_COLUMNS = ["record_id", "version", *CLEAN_TABLE_COLUMNS[1:]]
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, with its newest files, or None."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+        return None
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
+
+
+def merge_load(spark: SparkSession, table_path: str, incoming: DataFrame) -> None:
+    """Append to the table those raw check-up rows (record_id, version and the
+    24 raw columns) that are new or have a higher version than the stored one."""
+    latest = latest_per_key(incoming, "record_id", [F.col("version").desc()])
+    derived = clean_from_raw(latest, keep=["version"]).select(*STORED_COLUMNS)
+    stored = _read(spark, table_path)
+    if stored is not None:
+        known = stored.groupBy("record_id").agg(F.max("version").alias("_stored"))
+        derived = derived.join(known, "record_id", "left").filter(
+            F.col("_stored").isNull() | (F.col("version") > F.col("_stored"))).drop("_stored")
+    derived.write.mode("append").parquet(table_path)
+
+
+def current_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per record of the stored table: its highest version."""
+    return latest_per_key(_read(spark, table_path), "record_id", [F.col("version").desc()]).select(*STORED_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+def _state(spark: SparkSession, store: str) -> tuple[int, object]:
+    """Present generation of the table, and the latest applied load time."""
+    ledger = _read(spark, os.path.join(store, "ledger"))
+    row = ledger.agg(F.max("generation"), F.max("applied_to")).first() if ledger is not None else None
+    return (row[0] or 0, row[1]) if row else (0, None)
 
 
-def merge_load(spark: SparkSession, table_path: str, incoming: DataFrame, buckets: int = 64) -> None:
-    """Merge raw check-up rows (record_id, version and the 24 raw columns)
-    into the stored clean table at ``table_path``.
+def _record(spark: SparkSession, store: str, generation: int, applied_to) -> None:
+    spark.createDataFrame([(generation, applied_to)], "generation int, applied_to timestamp") \
+        .write.mode("append").parquet(os.path.join(store, "ledger"))
 
-    Incoming records are compared with the stored (record_id, version)
-    pairs - a narrow, column-pruned scan.  New records are appended to their
-    buckets; records with a higher version replace the stored row, which
-    rewrites only the buckets holding them; the rest change nothing.  A
-    rerun after a stop finds appended rows already stored and skips them.
+
+def apply_loads(spark: SparkSession, checkups: DataFrame, store: str) -> DataFrame:
+    """Merge the loads of ``checkups`` that are not applied yet into the table
+    in ``store`` and return its current rows.
+
+    Loads are told apart by ``loaded_at``.  The latest applied one is merged
+    again, in case more of its rows have come in since.
     """
-    latest = latest_per_key(incoming, "record_id", [F.col("version").desc()])
-    derived = clean_from_raw(latest, keep=["version"]).select(*STORED_COLUMNS)
-    derived = derived.withColumn("bucket", bucket_of("record_id", buckets))
-    if not _exists(spark, table_path):
-        derived.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
-        return
-    stored_keys = spark.read.parquet(table_path).select(
-        "record_id", F.col("version").alias("_stored_version"))
-    ensure_checkpoint_dir(spark)
-    compared = derived.join(stored_keys, "record_id", "left").checkpoint(eager=True)
-    new_rows = compared.filter(F.col("_stored_version").isNull()).drop("_stored_version")
-    updates = compared.filter(F.col("version") > F.col("_stored_version")).drop("_stored_version")
-    if not updates.isEmpty():
-        touched = updates.select("bucket").distinct()
-        stored = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
-        kept = stored.join(updates.select("record_id"), "record_id", "left_anti")
-        rewritten = kept.select(*STORED_COLUMNS, "bucket").unionByName(
-            updates.select(*STORED_COLUMNS, "bucket")).checkpoint(eager=True)
-        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table_path))
-    new_rows.select(*STORED_COLUMNS, "bucket").write.mode("append").partitionBy("bucket").parquet(table_path)
-
-
-def apply_loads(spark: SparkSession, checkups: DataFrame, store: str, increments: int = 4,
-                buckets: int = 64) -> DataFrame:
-    """Apply the loads of ``checkups`` (rows grouped by loaded_at) in
-    loaded_at order, ``increments`` consecutive ranges at a time, recording
-    each applied range in a ledger so a rerun skips it.  Merging is
-    order-free for whole ranges because the highest version wins.  Returns
-    the stored table."""
-    table_path = os.path.join(store, "clean")
-    ledger_path = os.path.join(store, "ledger")
-    micros = F.unix_micros("loaded_at")
-    cuts = checkups.select(F.percentile_approx(micros, [i / increments for i in range(1, increments)],
-                                               10000)).first()[0] if increments > 1 else []
-    edges = [None, *sorted(set(cuts or [])), None]
-    applied = set()
-    if _exists(spark, ledger_path):
-        spark.catalog.refreshByPath(ledger_path)
-        applied = {r[0] for r in spark.read.parquet(ledger_path).select("range_end").collect()}
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        tag = -1 if hi is None else int(hi)
-        if tag in applied:
-            continue
-        part = checkups
-        if lo is not None:
-            part = part.filter(micros > lo)
-        if hi is not None:
-            part = part.filter(micros <= hi)
-        merge_load(spark, table_path, part, buckets)
-        spark.createDataFrame([(tag,)], "range_end long").write.mode("append").parquet(ledger_path)
-    spark.catalog.refreshByPath(table_path)
-    return spark.read.parquet(table_path).select(*STORED_COLUMNS)
+    generation, applied_to = _state(spark, store)
+    table_path = os.path.join(store, f"clean-{generation}")
+    new = checkups if applied_to is None else checkups.filter(F.col("loaded_at") >= F.lit(applied_to))
+    merge_load(spark, table_path, new)
+    reached = new.agg(F.max("loaded_at")).first()[0]
+    if reached != applied_to:
+        _record(spark, store, generation, reached)
+    return current_rows(spark, table_path)
+
+
+def compact(spark: SparkSession, store: str) -> None:
+    """Write the current rows as the table's next generation.  Readers of the
+    old one are not disturbed; its folder can be deleted once they are done."""
+    generation, applied_to = _state(spark, store)
+    current_rows(spark, os.path.join(store, f"clean-{generation}")).write.mode("overwrite").parquet(
+        os.path.join(store, f"clean-{generation + 1}"))
+    _record(spark, store, generation + 1, applied_to)

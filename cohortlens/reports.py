@@ -247,6 +247,15 @@ def _store(spark: SparkSession, job: str, folder: str) -> str:
     return stable_dir(spark, f"{job}-{tag}")
 
 
+def _named_store(spark: SparkSession, job: str, folder: str) -> str:
+    """Fixed folder for a job that goes on as the tables in ``folder`` grow."""
+    import hashlib
+
+    from cohortlens.session import stable_dir
+
+    return stable_dir(spark, f"{job}-{hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]}")
+
+
 def checkup_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every landed line; the typed rows become catalog table
     ``checkup_rows`` and rejected lines table ``checkup_quarantine``."""
@@ -288,7 +297,7 @@ def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
         tables.upload_files(spark, folder),
         tables.checkup_lines(spark, folder),
         tables.checkups(spark, folder),
-        _store(spark, "incremental-ingest", folder),
+        _named_store(spark, "incremental-ingest", folder),
     )
 
 
@@ -437,25 +446,31 @@ def mixture_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     return ev.silhouette(out)
 
 
-def cvd_risk_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the rows added by the incremental ingest with the stored forest."""
-    from pyspark.ml import PipelineModel
+def publish_models(spark: SparkSession, folder: str) -> None:
+    """Train on the present check-ups, if not done yet, and publish the models
+    that the two batch-scoring reports use from then on."""
+    from cohortlens.plans import jobs
 
+    jobs.publish_models(spark, _clean(spark, folder), _models(spark, folder), _published(spark, folder))
+
+
+def _published(spark: SparkSession, folder: str) -> str:
+    return _named_store(spark, "published-models", folder)
+
+
+def cvd_risk_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the rows added by the incremental ingest with the published forest."""
     from cohortlens.plans import jobs
 
-    jobs.stored_forest(spark, _clean(spark, folder), _models(spark, folder))
-    model = PipelineModel.load(os.path.join(_models(spark, folder), "cvd_forest"))
+    model = jobs.published_model(spark, os.path.join(_published(spark, folder), "cvd_forest"))
     return jobs.score_new_rows_forest(model, incremental_file_ingest(spark, folder))
 
 
 def cluster_assignment_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign the rows added by the incremental ingest to the stored mixture's clusters."""
-    from pyspark.ml import PipelineModel
-
+    """Assign the rows added by the incremental ingest to the published mixture's clusters."""
     from cohortlens.plans import jobs
 
-    jobs.stored_mixture(spark, _clean(spark, folder), _models(spark, folder))
-    model = PipelineModel.load(os.path.join(_models(spark, folder), "health_mixture"))
+    model = jobs.published_model(spark, os.path.join(_published(spark, folder), "health_mixture"))
     return jobs.assign_new_rows(model, incremental_file_ingest(spark, folder))
 
 
@@ -466,7 +481,7 @@ def clean_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     clean table that is updated in place; returns the stored table."""
     from cohortlens.plans.upsert import apply_loads
 
-    return apply_loads(spark, tables.checkups(spark, folder), _store(spark, "clean-upsert", folder))
+    return apply_loads(spark, tables.checkups(spark, folder), _named_store(spark, "clean-upsert", folder))
 
 
 def baseline_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,13 +493,15 @@ def baseline_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the baseline reports (one file each) and the row-level invalid
-    value listing and risk targets (many files) as headed CSV folders under
-    a fresh export folder; returns what was written.
+    """Write the baseline reports (one file each) and the row-level tables
+    (many files: the records as the three models score them, the invalid value
+    listing and the risk targets) as headed CSV folders under a fresh export
+    folder; returns what was written.
 
     The clean table is built once and checkpointed; every report reads it.
     """
     from cohortlens.models import prepare
+    from cohortlens.plans import jobs
     from cohortlens.plans.baseline import export_reports
     from cohortlens.session import ensure_checkpoint_dir, work_dir
 
@@ -501,7 +518,12 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
         "lifestyle_group_prevalence": summaries.group_prevalence(clean),
         "lifestyle_group_bmi": summaries.group_means(clean),
     }
+    models = _models(spark, folder)
     large = {
+        "cvd_risk_predictions": jobs.cvd_risk_forest(spark, clean, models),
+        "diabetes_risk_predictions": jobs.diabetes_risk_logistic(spark, clean, models),
+        "health_segments": jobs.health_segmentation_mixture(spark, clean, models).select(
+            "record_id", "cluster", "cluster_label", "max_probability"),
         "invalid_record_listing": quality.invalid_record_listing(clean),
         "risk_targets": prepare.risk_targets(clean),
     }

@@ -73,3 +73,32 @@ def test_complete_case_report_counts(spark, sf001):
     rep = {r.model: r for r in reports.complete_case_report(spark, sf001).collect()}
     assert rep["forest"].complete_rows == reports.forest_feature_vectors(spark, sf001).count()
     assert rep["mixture"].complete_rows == reports.mixture_standardized_features(spark, sf001).count()
+
+
+def test_scoring_keeps_the_published_model(spark, sf001, tmp_path):
+    from cohortlens import reports
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("checkups", "checkup_lines", "upload_files"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
+    with pytest.raises(FileNotFoundError, match="publish"):
+        reports.cvd_risk_batch_scoring(spark, str(folder))
+    reports.publish_models(spark, str(folder))
+    before = reports.cvd_risk_batch_scoring(spark, str(folder)).collect()
+    # A new load changes the check-ups, not the model.
+    more = spark.read.parquet(f"{sf001}/checkups.parquet").limit(500).selectExpr("* except (record_id)", "-record_id as record_id")
+    more.write.mode("append").parquet(str(folder / "checkups.parquet"))
+    after = reports.cvd_risk_batch_scoring(spark, str(folder)).collect()
+    assert before and sorted(before) == sorted(after)
+
+
+def test_forest_takes_many_codes(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators.current import clean_table
+    from cohortlens.plans import jobs
+
+    rows = spark.read.parquet(f"{sf001}/checkups.parquet").withColumn(
+        "sex", F.concat(F.lit("code "), (F.col("record_id") % 40).cast("string")))
+    assert jobs.train_forest(clean_table(rows)).stages[-1].getMaxBins() >= 40

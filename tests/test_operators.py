@@ -182,3 +182,32 @@ def test_correlations_merge_groups_and_null_on_constant(spark):
             assert (r is None) == (want is None), (g, x, y)
             if want is not None:
                 assert math.isclose(r, want, rel_tol=1e-9, abs_tol=1e-12), (g, x, y)
+
+
+def test_correlations_keep_pairs_without_common_values(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators.explore import pairwise_correlations
+
+    flags = {c: F.lit(0) for c in ("bp_high_flag", "blds_high_flag", "liver_risk_flag")}
+    df = spark.range(6).select(F.col("id").alias("sbp"), (F.col("id") * 2).alias("dbp"),
+                               F.lit(None).cast("int").alias("blds")).withColumns(flags)
+    rows = {(r.group_name, r.x, r.y): (r.n, r.r) for r in pairwise_correlations(df, ["sbp", "dbp", "blds"]).collect()}
+    assert rows["all", "sbp", "blds"] == rows["low", "dbp", "blds"] == (0, None)
+    assert rows["all", "sbp", "dbp"][0] == 6 and abs(rows["all", "sbp", "dbp"][1] - 1) < 1e-12
+
+
+def test_silhouette_of_one_cluster_is_weak(spark):
+    from cohortlens.evaluation import silhouette
+
+    df = spark.createDataFrame([([1.0, 2.0], 0), ([2.0, 2.0], 0)], "z array<double>, cluster int")
+    assert [tuple(r) for r in silhouette(df).collect()] == [(None, "weak")]
+
+
+def test_csv_export_keeps_the_longest_array(spark, tmp_path):
+    from cohortlens.sources.export import csv_export
+
+    df = spark.createDataFrame([(1, [1]), (2, [1, 2, 3]), (3, None)], "id int, v array<int>")
+    csv_export(df, str(tmp_path / "out"))
+    back = spark.read.option("header", True).csv(str(tmp_path / "out"))
+    assert back.columns == ["id", "v_0", "v_1", "v_2"] and back.filter("v_2 = 3").count() == 1

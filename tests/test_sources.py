@@ -74,17 +74,16 @@ def test_incremental_ingest_resumes_without_loss_or_repeat(spark, sf001, tmp_pat
     uploads = tables.upload_files(spark, sf001)
     lines = tables.checkup_lines(spark, sf001)
     checkups = tables.checkups(spark, sf001)
-    one_go = incremental_file_ingest(spark, uploads, lines, checkups, str(tmp_path / "a"),
-                                     files_per_batch=3)
-    expected = sorted(tuple(r) for r in one_go.collect())
-    store = str(tmp_path / "b")
-    incremental_file_ingest(spark, uploads, lines, checkups, store, files_per_batch=3, max_batches=1)
-    incremental_file_ingest(spark, uploads, lines, checkups, store, files_per_batch=3, max_batches=1)
-    resumed = incremental_file_ingest(spark, uploads, lines, checkups, store, files_per_batch=3)
-    again = incremental_file_ingest(spark, uploads, lines, checkups, store, files_per_batch=3)
-    assert sorted(tuple(r) for r in resumed.collect()) == expected
-    assert sorted(tuple(r) for r in again.collect()) == expected
-    assert len(expected) == len(set((r[0], r[1]) for r in expected))
+    expected = sorted(map(str, incremental_file_ingest(spark, uploads, lines, checkups, str(tmp_path / "a")).collect()))
+    store, loaded = str(tmp_path / "b"), [0]
+    for _ in range(3):
+        part = incremental_file_ingest(spark, uploads, lines, checkups, store, max_uploads=3)
+        loaded.append(part.select("file_id").distinct().count())
+    assert loaded == [0, 3, 6, 9]
+    for _ in range(2):  # the second time finds nothing to load
+        rest = incremental_file_ingest(spark, uploads, lines, checkups, store)
+        assert sorted(map(str, rest.collect())) == expected
+    assert len(expected) == len(set(expected))
 
 
 def test_csv_scan_types_landed_files(spark, tmp_path):

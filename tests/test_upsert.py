@@ -1,64 +1,53 @@
-"""The stored clean table is merged in place: new records append, a
-correction rewrites only its bucket, and re-applying a load changes nothing."""
+"""The stored clean table takes new loads and corrections, and re-applying a
+load changes nothing."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from cohortlens.operators.current import clean_table
-from cohortlens.plans.upsert import STORED_COLUMNS, bucket_of, merge_load
+from cohortlens.plans.upsert import STORED_COLUMNS, apply_loads, compact, current_rows, merge_load
 from cohortlens.sources import tables
 
 
-def _bucket_files(path):
-    out = {}
-    for d in sorted(os.listdir(path)):
-        if d.startswith("bucket="):
-            files = sorted(f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet"))
-            out[d] = files
-    return out
+def _same(got, want):
+    return got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tiny, tmp_path):
-    checkups = tables.checkups(spark, tiny)
-    first = checkups.filter(F.col("version") == 1)
-    table = str(tmp_path / "clean")
-    merge_load(spark, table, first, buckets=16)
-    before = _bucket_files(table)
+def _clean(checkups):
+    return clean_table(checkups, keep=["version"]).select(*STORED_COLUMNS)
 
+
+def test_merge_appends_only_what_changed(spark, tiny, tmp_path):
+    first = tables.checkups(spark, tiny).filter(F.col("version") == 1)
+    table = str(tmp_path / "clean")
+    merge_load(spark, table, first)
+    before = spark.read.parquet(table).count()
     # one correction of an existing record, and one record the table does not have
     target = first.orderBy("record_id").limit(1).withColumn("version", F.lit(99)).withColumn("sbp", F.lit(200))
     fresh = first.orderBy("record_id").limit(1).withColumn("record_id", F.lit(-7).cast("long"))
-    merge_load(spark, table, target.unionByName(fresh), buckets=16)
-    after = _bucket_files(table)
-
-    rid = target.first().record_id
-    touched = {
-        f"bucket={r.b}" for r in spark.createDataFrame([(rid,), (-7,)], "record_id long")
-        .select(bucket_of("record_id", 16).alias("b")).collect()
-    }
-    untouched = [b for b in before if b not in touched]
-    assert untouched and all(before[b] == after[b] for b in untouched)
-
-    stored = spark.read.parquet(table)
-    row = stored.filter(F.col("record_id") == rid).collect()
+    for _ in range(2):  # the second time changes nothing
+        merge_load(spark, table, target.unionByName(fresh))
+        assert spark.read.parquet(table).count() == before + 2
+    row = current_rows(spark, table).filter(F.col("record_id") == target.first().record_id).collect()
     assert len(row) == 1 and row[0].version == 99 and row[0].sbp == 200 and row[0].bp_high_flag == 1
-    assert stored.filter(F.col("record_id") == -7).count() == 1
 
-    # re-applying the same load is a no-op
-    merge_load(spark, table, target.unionByName(fresh), buckets=16)
-    assert _bucket_files(table) == after
-    assert stored.count() == first.select("record_id").distinct().count() + 1
 
+def test_later_loads_reach_the_stored_table(spark, tiny, tmp_path):
+    checkups = tables.checkups(spark, tiny)
+    cuts = checkups.select(F.percentile_approx("loaded_at", [0.4, 0.8])).first()[0]
+    store = str(tmp_path / "store")
+    for cut in cuts:
+        part = checkups.filter(F.col("loaded_at") <= F.lit(cut))
+        assert _same(apply_loads(spark, part, store), _clean(part))
+    compact(spark, store)
+    assert _same(apply_loads(spark, checkups, store), _clean(checkups))
+    assert _same(apply_loads(spark, checkups, store), _clean(checkups))
 
-def test_merging_all_loads_equals_clean_table(spark, tiny, tmp_path):
+
+def test_loads_out_of_version_order(spark, tiny, tmp_path):
     checkups = tables.checkups(spark, tiny)
-    table = str(tmp_path / "clean2")
-    # loads arrive out of version order: later versions first, then first versions
-    merge_load(spark, table, checkups.filter(F.col("version") > 1), buckets=8)
-    merge_load(spark, table, checkups.filter(F.col("version") == 1), buckets=8)
-    got = spark.read.parquet(table).select(*STORED_COLUMNS)
-    want = clean_table(checkups, keep=["version"]).select(*STORED_COLUMNS)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    table = str(tmp_path / "clean")
+    merge_load(spark, table, checkups.filter(F.col("version") > 1))
+    merge_load(spark, table, checkups.filter(F.col("version") == 1))
+    assert _same(current_rows(spark, table), _clean(checkups))
