@@ -39,8 +39,8 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mix the sources to their weights; a document stands in the result as
     often as the mix takes it."""
-    mixed = fair_mix.mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(mixed, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
+    mixed = fair_mix.mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_times"))
+    return docs.join(mixed, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))) \
         .select(docs.columns)
 
 
