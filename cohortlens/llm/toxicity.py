@@ -145,22 +145,44 @@ def fit(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE_DOC
     The sample is bounded: the ``sample`` (clean, toxic) labels whose ids have
     the smallest hashes, less those whose text is null or longer than
     :data:`SAMPLE_CHARS`.  Null labels are left out.  Without toxic examples the
-    model scores everything low.
+    model scores everything low.  One task trains on the sample; only the
+    weights reach the driver.
     """
     chosen = reduce(DataFrame.union, [
         labels.filter(F.col("toxic") == value).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         for value, most in enumerate(sample)])
     # Bounded by ``sample``, so the texts stay where they are.
     rows = docs.join(F.broadcast(chosen), "doc_id").filter(F.length("text") <= SAMPLE_CHARS) \
-        .select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
+        .select("doc_id", "text", "toxic")
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            tagger = _train(pa.Table.from_batches(held).sort_by("doc_id"), rounds)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([x.astype(np.float64).tobytes()], pa.binary())
+                for x in (tagger.weights, tagger.steps, tagger.document)], ["weights", "steps", "document"])
+
+    learnt = rows.repartition(1).mapInArrow(learn, "weights binary, steps binary, document binary").first()
+    if learnt is None:
+        return _untrained()
+    weights, steps, document = (np.frombuffer(x, dtype=np.float64) for x in learnt)
+    return Tagger(weights.astype(np.float32), steps.reshape(3, 2), document)
+
+
+def _untrained() -> Tagger:
+    # Row 2 of ``steps`` holds the bias of the toxic tag.
+    return Tagger(np.zeros(1 << BITS), np.zeros((3, 2)), np.array([-3.0, 0.0, 0.0]))
+
+
+def _train(rows: pa.Table, rounds: int) -> Tagger:
     toxic = rows.column("toxic").to_numpy().astype(bool)
     numbers, firsts = np.zeros((len(PREFIXES) + 1, 0), dtype=np.int64), np.zeros(1, dtype=np.int64)
     for slab in slabs(rows.column("text")):
         found, more = _features(slab)
         numbers = np.concatenate([numbers, more], axis=1)
         firsts = np.concatenate([firsts, firsts[-1] + found.firsts[1:]])
-    # Row 2 of ``steps`` holds the bias of the toxic tag.
-    tagger = Tagger(np.zeros(1 << BITS), np.zeros((3, 2)), np.array([-3.0, 0.0, 0.0]))
+    tagger = _untrained()
     if not toxic.any() or not len(numbers[0]):
         return tagger
 
@@ -173,17 +195,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE_DOC
     counted = np.array([[(((tags[:, :-1] == a) & (tags[:, 1:] == b)) & pair).sum() for b in (0, 1)] for a in (0, 1)])
     tagger.steps[2, 0] = np.log((truth.sum() + 1) / (len(truth) + 1))
     squares, step_squares = np.full(1 << BITS, 1e-6), np.full((3, 2), 1e-6)
-    flat = numbers.ravel()
     for _ in range(rounds):  # gradient ascent on the likelihood, with adaptive rates
         odds, steps = _grid(tagger, numbers, place, mask), np.exp(tagger.steps[:2])
         ahead, back = _messages(odds, mask, steps)
         both = (ahead * back).ravel()[place]
         miss = truth - both / (1 + both)
-        slope = np.bincount(flat, np.tile(miss, len(numbers)), 1 << BITS) - 1e-2 * tagger.weights
+        slope = sum(np.bincount(row, miss, 1 << BITS) for row in numbers) - 1e-2 * tagger.weights
         later = (odds * back)[:, 1:]
-        joint = np.stack([steps[0, 0] * np.ones_like(later), steps[0, 1] * later,
-                          steps[1, 0] * ahead[:, :-1], steps[1, 1] * ahead[:, :-1] * later])
-        expected = (joint / joint.sum(axis=0) * pair).sum(axis=(1, 2)).reshape(2, 2)
+        before = ahead[:, :-1]
+        each = pair / (steps[0, 0] + steps[0, 1] * later + steps[1, 0] * before + steps[1, 1] * before * later)
+        expected = steps * [[each.sum(), (each * later).sum()], [(each * before).sum(), (each * before * later).sum()]]
         step_slope = np.vstack([counted - expected, [miss.sum(), 0]]) - 1e-2 * tagger.steps
         squares += slope ** 2
         step_squares += step_slope ** 2
@@ -191,7 +212,6 @@ def fit(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE_DOC
         tagger.steps += 0.1 * step_slope / np.sqrt(step_squares)
 
     seen = _summary(marginals(tagger, numbers, firsts), firsts)
-    tagger.weights = tagger.weights.astype(np.float32)
     tagger.document = np.zeros(3)
     for _ in range(25):  # Newton steps of a ridge logistic regression
         p = _logistic(seen @ tagger.document)
