@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -27,17 +27,18 @@ def plain(text: Column) -> Column:
 def fit_dictionaries(labelled: DataFrame, excerpts: int = EXCERPTS, chars: int = EXCERPT_CHARS) -> dict[str, bytes]:
     """One dictionary per non-null ``lang`` of ``labelled`` (``text``, ``lang``).
 
-    The excerpts are the bounded training sample: those texts of each language
-    whose hash is smallest, each cut at a place that the hash picks.  Null and
-    blank texts are left out.  No labelled text gives no dictionary.
+    The excerpts are the bounded training sample: the hash of a text gives it
+    one of ``excerpts`` places, the text with the smallest hash takes the place,
+    and the hash picks where it is cut.  Copies share a hash, so they take one
+    place together.  Null and blank texts are left out.  No labelled text gives
+    no dictionary.
     """
     draw = F.xxhash64("text")
     drawn = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", draw.alias("draw"), F.substring("text", F.pmod(
+        "lang", F.pmod(draw, F.lit(excerpts)).alias("place"), draw.alias("draw"), F.substring("text", F.pmod(
             draw, F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1, chars).alias("excerpt"))
-    first = Window.partitionBy("lang").orderBy("draw", "excerpt")
-    rows = drawn.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= excerpts) \
-        .select("lang", "place", plain(F.col("excerpt")).alias("excerpt")).collect()
+    rows = drawn.groupBy("lang", "place").agg(F.min(F.struct("draw", "excerpt")).alias("first")) \
+        .select("lang", "place", plain(F.col("first.excerpt")).alias("excerpt")).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["place"])):
         texts.setdefault(row["lang"], []).append(row["excerpt"])
