@@ -9,6 +9,8 @@ vectors for fitting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -160,10 +162,11 @@ def mixture_encoder(rows: DataFrame, handle_invalid: str = "keep") -> PipelineMo
     return PipelineModel(stages=[indexer, assembler, scaler_model])
 
 
-def mixture_standardized_features(clean: DataFrame) -> DataFrame:
+def mixture_standardized_features(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``record_id``, the standardised features ``z`` and the columns in ``keep``."""
     rows = mixture_rows(clean)
     enc = mixture_encoder(rows)
-    return enc.transform(rows).select("record_id", vector_to_array("z").alias("z"))
+    return enc.transform(rows).select("record_id", vector_to_array("z").alias("z"), *keep)
 
 
 # -- split and completeness -----------------------------------------------------------

@@ -2,9 +2,9 @@
 
 Each function takes a session and the folder holding the Parquet tables
 (``checkups``, ``centers``, ``checkup_lines``, ``upload_files``) and returns
-a lazy DataFrame; nothing runs until the caller acts on it.  Reports that
-start from the current records reduce the loaded rows to one row per
-record first (highest version wins), then derive what they need.
+a DataFrame.  Reports and models over the current records (one row per
+record, highest version wins) read a stored clean table, which is built once
+and again when the check-ups have changed; so only that step shuffles them.
 """
 
 from __future__ import annotations
@@ -16,24 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import current as cur
 from cohortlens.operators import explore, quality, summaries
 from cohortlens.sources import tables
+from cohortlens.sources.catalog import stored_once
 
 # Load columns that reports grouping by center, person or time carry along.
 _KEEP = ["version", "person_id", "center_id", "exam_ts"]
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return cur.current_records(tables.checkups(spark, folder))
-
-
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cur.clean_table(tables.checkups(spark, folder), keep=_KEEP)
+    """The stored clean table of the present check-ups, with the load columns.
+    The first report after a change of the check-ups builds it."""
+    return stored_once(spark, _store(spark, "clean", folder),
+                       lambda: cur.clean_table(tables.checkups(spark, folder), keep=_KEEP))
 
 
 # -- current records and derived tables ---------------------------------------
 
 def current_checkups(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record: its highest version, all columns unchanged."""
-    return _current(spark, folder)
+    return cur.current_records(tables.checkups(spark, folder))
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,10 +48,11 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """Feature table plus the seven outlier flags, stored as catalog table
-    ``clean_table`` (replacing an earlier one); every model reads it."""
+    ``clean_table`` (replacing an earlier one)."""
+    from cohortlens.schema import CLEAN_TABLE_COLUMNS
     from cohortlens.sources.catalog import materialize_table
 
-    df = cur.clean_table(tables.checkups(spark, folder))
+    df = _clean(spark, folder).select(*CLEAN_TABLE_COLUMNS)
     path = os.path.join(_store(spark, "tables", folder), "clean_table")
     return materialize_table(df, "clean_table", path)
 
@@ -60,27 +61,27 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records, and per key column the records where it is null (or empty text)."""
-    return quality.missing_counts(_current(spark, folder))
+    return quality.missing_counts(_clean(spark, folder))
 
 
 def category_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Every smoking code and drinking flag value, null included, with its record count."""
-    return quality.category_domains(_current(spark, folder))
+    return quality.category_domains(_clean(spark, folder))
 
 
 def measurement_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest and largest value of nine key measurements, nulls ignored."""
-    return quality.value_ranges(_current(spark, folder))
+    return quality.value_ranges(_clean(spark, folder))
 
 
 def invalid_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose age, height, weight, pressures or glucose lie outside plausible ranges."""
-    return quality.invalid_counts(_current(spark, folder))
+    return quality.invalid_counts(_clean(spark, folder))
 
 
 def invalid_record_listing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record and measurement outside its plausible range, with the center."""
-    return quality.invalid_record_listing(_current(spark, folder))
+    return quality.invalid_record_listing(_clean(spark, folder))
 
 
 def outlier_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,12 +91,12 @@ def outlier_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_invalid_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """How outlier rules and plausible ranges agree for weight, pressures and glucose."""
-    return quality.outlier_invalid_crosstab(_current(spark, folder))
+    return quality.outlier_invalid_crosstab(_clean(spark, folder))
 
 
 def code_variant_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per center, the non-standard sex and drinking codes it sends and how often."""
-    return quality.code_variant_report(_current(spark, folder))
+    return quality.code_variant_report(_clean(spark, folder))
 
 
 def repeated_row_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,12 +117,12 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 def center_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per center, the shares of current records with missing, implausible
     or non-standard values."""
-    return quality.center_quality_scorecard(_current(spark, folder))
+    return quality.center_quality_scorecard(_clean(spark, folder))
 
 
 def smoking_by_drinking_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Records and share per stored smoking code and drinking flag pair."""
-    return summaries.smoking_by_drinking_codes(_current(spark, folder))
+    return summaries.smoking_by_drinking_codes(_clean(spark, folder))
 
 
 # -- population and group summaries ---------------------------------------------
@@ -196,7 +197,7 @@ def bmi_category_by_sex(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Count and share of each age, smoking code and drinking value."""
-    return explore.value_distribution(_current(spark, folder))
+    return explore.value_distribution(_clean(spark, folder))
 
 
 def pairwise_correlations(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,24 +490,20 @@ def baseline_report(spark: SparkSession, folder: str) -> DataFrame:
     (report, group_value, metric, value)."""
     from cohortlens.plans.baseline import baseline_report as run
 
-    return run(cur.clean_table(tables.checkups(spark, folder)))
+    return run(_clean(spark, folder))
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the baseline reports (one file each) and the row-level tables
     (many files: the records as the three models score them, the invalid value
     listing and the risk targets) as headed CSV folders under a fresh export
-    folder; returns what was written.
-
-    The clean table is built once and checkpointed; every report reads it.
-    """
+    folder; returns what was written."""
     from cohortlens.models import prepare
     from cohortlens.plans import jobs
     from cohortlens.plans.baseline import export_reports
-    from cohortlens.session import ensure_checkpoint_dir, work_dir
+    from cohortlens.session import work_dir
 
-    ensure_checkpoint_dir(spark)
-    clean = _clean(spark, folder).checkpoint(eager=True)
+    clean = _clean(spark, folder)
     small = {
         "missing_value_counts": quality.missing_counts(clean),
         "category_domains": quality.category_domains(clean),

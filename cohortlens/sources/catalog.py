@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,6 +47,19 @@ def materialize_table(df: DataFrame, name: str, path: str, database: str | None
     return spark.table(full)
 
 
+def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored under ``folder``; built and written first if there is none.
+
+    Each build writes a folder of its own, and only a finished one is read, so a
+    build that stops half-way or runs twice does no harm.
+    """
+    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS")
+    files = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.globStatus(finished):
+        build().write.parquet(os.path.join(folder, uuid.uuid4().hex))
+    return spark.read.parquet(files.globStatus(finished)[0].getPath().getParent().toString())
+
+
 def table_scan(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """All columns of a catalog table (pruned to what the query uses)."""
     return spark.table(qualified(name, database))
