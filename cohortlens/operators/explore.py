@@ -12,7 +12,7 @@ from cohortlens import presets as P
 from cohortlens.functions import features as fx
 from cohortlens.functions.labels import pct, value_text
 from cohortlens.operators.sequence import next_in_order
-from cohortlens.operators.summaries import share_of_total
+from cohortlens.operators.summaries import RISK_FLAGS, share_of_total
 
 
 def value_distribution(current: DataFrame, cols=("age", "smk_stat_type_cd", "drk_yn"),
@@ -155,3 +155,30 @@ def person_lifestyle_transitions(clean: DataFrame) -> DataFrame:
         F.col("lifestyle_group").alias("from_group"),
         F.col("next_lifestyle_group").alias("to_group"),
     ).agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def risk_onset_by_lifestyle(clean: DataFrame) -> DataFrame:
+    """How often people free of a risk have it at their next check-up, per
+    lifestyle group and 100 years of follow-up.
+
+    A pair of consecutive check-ups counts for each risk that the earlier one
+    does not show.  The rate is null when no time lies between the pairs.
+    """
+    flags = [flag for flag, _ in RISK_FLAGS]
+    rows = clean.filter(F.col("person_id").isNotNull() & F.col("exam_ts").isNotNull())
+    pairs = next_in_order(rows, "person_id", ["exam_ts", "record_id"], ["exam_ts", "lifestyle_group", *flags])
+    micros = F.unix_micros("next_exam_ts") - F.unix_micros("exam_ts")
+    risks = F.array(*[F.struct(F.lit(risk).alias("risk"), F.col(flag).alias("before"), F.col(f"next_{flag}").alias("after"))
+                      for flag, risk in RISK_FLAGS])
+    long = pairs.select("lifestyle_group", (micros / F.lit(365.25 * 86_400e6)).alias("gap"), F.inline(risks))
+    return long.filter("before = 0").groupBy("lifestyle_group", "risk").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("after") == 1).alias("onsets"), F.sum("gap").alias("years"),
+    ).withColumn("onsets_per_100_years", F.when(F.col("years") > 0, 100.0 * F.col("onsets") / F.col("years")))
+
+
+def exam_day_counts(checkups: DataFrame) -> DataFrame:
+    """Records per center and exam day (UTC).  A record counts once, by its
+    highest version that has an exam time."""
+    latest = checkups.filter(F.col("exam_ts").isNotNull()).groupBy("record_id").agg(
+        F.max(F.struct("version", "center_id", fx.utc_date("exam_ts").alias("exam_day"))).alias("latest"))
+    return latest.groupBy("latest.center_id", "latest.exam_day").agg(F.count(F.lit(1)).alias("records"))

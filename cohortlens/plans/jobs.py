@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens import evaluation as ev
 from cohortlens import presets as P
 from cohortlens.functions import features as fx
+from cohortlens.functions.labels import pct
 from cohortlens.models import fit, prepare
 from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources.export import csv_export, csv_export_if_any
@@ -242,20 +243,55 @@ def published_model(spark: SparkSession, path: str) -> PipelineModel:
 
 def publish_models(spark: SparkSession, clean: DataFrame, model_dir: str, published: str) -> None:
     """Store the forest and the mixture for ``clean`` under ``published``, where
-    batch scoring finds them until the next call."""
-    _save(stored_forest(spark, clean, model_dir), os.path.join(published, "cvd_forest"))
+    batch scoring finds them until the next call, and with the forest the share
+    of its training records that it scores as high risk."""
+    forest = stored_forest(spark, clean, model_dir)
+    _save(forest, os.path.join(published, "cvd_forest"))
+    trained_on = forest_training_rows(clean).filter(F.col("split") == "train")
+    fit.score(forest, trained_on).agg(
+        pct(F.count_if(F.col("prediction") == 1), F.count(F.lit(1))).alias("baseline_pct"),
+    ).write.mode("overwrite").parquet(os.path.join(published, "cvd_forest_baseline"))
     _save(stored_mixture(spark, clean, model_dir), os.path.join(published, "health_mixture"))
 
 
-def score_new_rows_forest(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Score ingested rows with a stored forest.  Rows need every slot's
+def published_baseline(spark: SparkSession, published: str) -> float | None:
+    """The share of its training records that the published forest scores as
+    high risk, in percent."""
+    path = os.path.join(published, "cvd_forest_baseline")
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"no baseline is published at {path}; publish_models stores it")
+    return spark.read.parquet(path).first().baseline_pct
+
+
+def _forest_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Ingested rows with the forest's prediction.  Rows need every slot's
     source value; the stored indexes drop rows with unknown sex or smoking
     values."""
     feats = rows.withColumn("bmi", fx.bmi())
     kept = prepare.text_categories(prepare.complete(feats, prepare.FOREST_SOURCES),
                                    ["sex", "smk_stat_type_cd"]).withColumn("drk_yn_num", fx.drk_yn_num())
-    scored = fit.score(model, kept)
-    return scored.select(
+    return fit.score(model, kept)
+
+
+def scoring_drift(model: PipelineModel, rows: DataFrame, baseline: float | None) -> DataFrame:
+    """Per center and month of loading, how many ingested rows the forest scores,
+    how many of them as high risk, and how far that share lies from ``baseline``
+    (in percent).  The shares are null where no row could be scored."""
+    month = F.trunc(fx.utc_date("loaded_at"), "month").alias("month")
+    scored = _forest_scores(model, rows).groupBy("center_id", month).agg(
+        F.count(F.lit(1)).alias("scored"), F.count_if(F.col("prediction") == 1).alias("high"))
+    counts = rows.groupBy("center_id", month).agg(F.count(F.lit(1)).alias("ingested_rows")) \
+        .join(scored, ["center_id", "month"], "left")
+    high_risk = F.when(F.col("scored") > 0, pct(F.col("high"), F.col("scored")))
+    return counts.select(
+        "center_id", "month", "ingested_rows", F.coalesce("scored", F.lit(0).cast("long")).alias("scored_rows"),
+        F.coalesce("high", F.lit(0).cast("long")).alias("high_risk_rows"), high_risk.alias("high_risk_pct"),
+        F.lit(baseline).cast("double").alias("baseline_pct"), (high_risk - F.lit(baseline)).alias("drift_points"))
+
+
+def score_new_rows_forest(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Score ingested rows with a stored forest."""
+    return _forest_scores(model, rows).select(
         "file_id", "line_no", "prediction",
         ev.positive_probability("p").alias("probability_high_risk"),
         F.when(F.col("prediction") == 0, P.PREDICTION_TEXT[0]).otherwise(P.PREDICTION_TEXT[1])

@@ -225,6 +225,16 @@ def person_lifestyle_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return explore.person_lifestyle_transitions(_clean(spark, folder))
 
 
+def risk_onset_by_lifestyle(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases of each risk at the next check-up, per lifestyle group and follow-up time."""
+    return explore.risk_onset_by_lifestyle(_clean(spark, folder))
+
+
+def exam_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per center and exam day, as the exam-day stream must end with."""
+    return explore.exam_day_counts(tables.checkups(spark, folder))
+
+
 # -- uploads and ingest -------------------------------------------------------------
 
 def _fingerprint(spark: SparkSession, folder: str) -> str:
@@ -467,6 +477,17 @@ def cvd_risk_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.score_new_rows_forest(model, incremental_file_ingest(spark, folder))
 
 
+def model_scoring_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per center and month, the share of newly ingested rows that the published
+    forest scores as high risk, against the share among its training records."""
+    from cohortlens.plans import jobs
+
+    published = _published(spark, folder)
+    baseline = jobs.published_baseline(spark, published)
+    model = jobs.published_model(spark, os.path.join(published, "cvd_forest"))
+    return jobs.scoring_drift(model, incremental_file_ingest(spark, folder), baseline)
+
+
 def cluster_assignment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Assign the rows added by the incremental ingest to the published mixture's clusters."""
     from cohortlens.plans import jobs

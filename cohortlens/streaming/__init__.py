@@ -63,14 +63,15 @@ def run_state(aggregate: DataFrame, checkpoint: str, available_now: bool = True,
 def read_latest(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
     """The committed per-record state of a :func:`latest_per_record`
     stream: the key and the latest values, one row per record."""
-    if not _exists(spark, os.path.join(checkpoint, "state")):
+    if not path_exists(spark, os.path.join(checkpoint, "state")):
         return spark.createDataFrame([], schema)
     state = spark.read.format("statestore").load(checkpoint)
     buffer = state.schema["value"].dataType.fieldNames()[0]
     return state.select(F.col("key.*"), F.col(f"value.{buffer}.*"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system it names."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
@@ -81,7 +82,7 @@ def _write_batch(agg: DataFrame, sink: str, batch_id: int) -> None:
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    if not _exists(spark, sink):
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink)
 

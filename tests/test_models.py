@@ -102,3 +102,14 @@ def test_forest_takes_many_codes(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/checkups.parquet").withColumn(
         "sex", F.concat(F.lit("code "), (F.col("record_id") % 40).cast("string")))
     assert jobs.train_forest(clean_table(rows)).stages[-1].getMaxBins() >= 40
+
+
+def test_drift_report_covers_every_scored_row(spark, sf001):
+    reports.publish_models(spark, sf001)
+    drift = reports.model_scoring_drift(spark, sf001).collect()
+    scored = reports.cvd_risk_batch_scoring(spark, sf001).collect()
+    assert sum(r.ingested_rows for r in drift) == reports.incremental_file_ingest(spark, sf001).count()
+    assert sum(r.scored_rows for r in drift) == len(scored)
+    assert sum(r.high_risk_rows for r in drift) == sum(r.prediction == 1 for r in scored)
+    assert len({r.baseline_pct for r in drift}) == 1 and 0 < drift[0].baseline_pct < 100
+    assert all((r.high_risk_pct is None) == (r.scored_rows == 0) for r in drift)
