@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortlens.schema import raw_struct
+
 
 def qualified(name: str, database: str | None = None) -> str:
     return f"{database}.{name}" if database else name
@@ -33,6 +35,14 @@ def external_table(
     return spark.table(full)
 
 
+def raw_file_table(spark: SparkSession, name: str, folder: str, database: str | None = None) -> DataFrame:
+    """Register the headed CSV uploads anywhere under ``folder`` as table ``name``
+    with the raw check-up columns, which apply by position.  The files stay where
+    they landed; text keeps its white space, and empty fields are null."""
+    return external_table(spark, name, folder, raw_struct(), "csv", database,
+                          header="true", escape='"', recursiveFileLookup="true")
+
+
 def materialize_table(df: DataFrame, name: str, path: str, database: str | None = None,
                       partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and register it as table ``name``,
