@@ -1,9 +1,10 @@
 """Find passages of benchmark items in training documents.
 
-Items are cut into short word passages, and those that are rare in the corpus
-serve as seeds: where a document has a seed of an item, the item is aligned with
-the words around it by the Smith-Waterman method.  Inserted, dropped and
-replaced words cost a little each, so edited copies still score high.
+Items are cut into short word passages, which all serve as seeds: where a
+document has a seed of an item, the item is aligned with the words around it by
+the Smith-Waterman method.  Inserted, dropped and replaced words cost a little
+each, so edited copies still score high.  Places that hold too few words of the
+item for the least score, as around a common phrase, are not aligned.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: So many bytes of item texts are compared in one pass over the documents.
 BLOCK_BYTES = 4 << 20
+#: Seeds found in a text that are held at a time.
+MOST_HITS = 1 << 20
+#: Words are looked up in a window by so many bits of their hash.
+MARK_BITS = 12
 
 
 class Seeds:
@@ -39,14 +44,12 @@ class Seeds:
         self.hash, self.place = grams[place][order], place[order]
         self.item = item[self.place]
 
-    def only(self, keep: np.ndarray) -> None:
-        self.hash, self.place, self.item = self.hash[keep], self.place[keep], self.item[keep]
-
-    def hits(self, text: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (word of the text, row of the seed table) with equal passages.
-        They may run over the end of a document: alignment does not."""
+    def hits(self, text: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (word of the text, row of the seed table) with equal passages,
+        in blocks of about :data:`MOST_HITS`.  They may run over the end of a
+        document: alignment does not."""
         if not len(self.hash):
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+            return
         top = np.uint64(44)
         near = np.zeros(1 << 20, dtype=bool)
         near[self.hash >> top] = True
@@ -54,8 +57,13 @@ class Seeds:
         at = np.flatnonzero(near[grams >> top])
         low = np.searchsorted(self.hash, grams[at])
         count = np.searchsorted(self.hash, grams[at], side="right") - low
-        rows = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
-        return np.repeat(at, count), rows
+        found = np.flatnonzero(count)
+        at, low, count = at[found], low[found], count[found]
+        block = np.cumsum(count) // MOST_HITS
+        for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(block)) + 1):
+            n = count[some]
+            rows = np.arange(n.sum()) + np.repeat(low[some] - np.cumsum(n) + n, n)
+            yield np.repeat(at[some], n), rows
 
 
 def align(item: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,33 +87,49 @@ def align(item: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> tuple[np.n
     return best, end
 
 
-def _compare(text: Words, seeds: Seeds, most_cells: int = 4_000_000) -> tuple[np.ndarray, ...]:
+def _may_match(item: np.ndarray, lengths: np.ndarray, text: np.ndarray, least: float) -> np.ndarray:
+    """Whether enough words of each row of ``item`` occur in the same row of
+    ``text`` for a score of ``least``.  Words that share their low hash bits are
+    taken for equal, so no row that reaches the score is ruled out."""
+    low = np.uint64((1 << MARK_BITS) - 1)
+    row = np.arange(len(item))[:, None]
+    marks = np.zeros((len(item), 1 << MARK_BITS), dtype=bool)
+    marks[row, (text & low).astype(np.int64)] = True
+    there = marks[row, (item & low).astype(np.int64)] & (np.arange(item.shape[1]) < lengths[:, None])
+    return MATCH * there.sum(axis=1) / (MATCH * lengths) >= least
+
+
+def _compare(text: Words, seeds: Seeds, least: float, most_cells: int = 4_000_000) -> tuple[np.ndarray, ...]:
     """Documents, items and similarity (best score over that of an exact copy),
-    once per document and item."""
-    at, rows = seeds.hits(text)
-    doc = np.searchsorted(text.firsts, at, side="right") - 1
-    item = seeds.item[rows]
-    length = np.diff(seeds.firsts)[item]
-    slack = length // 4 + 4
-    # Where the item would begin; seeds of one copy agree up to its edits.
-    begin = at - (seeds.place[rows] - seeds.firsts[item])
-    _, one = np.unique(np.stack([doc, item, begin // slack]), axis=1, return_index=True)
-    one = one[np.argsort(length[one], kind="stable")]
-    doc, item, length, begin, slack = doc[one], item[one], length[one], begin[one], slack[one]
-    scores = np.zeros(len(one))
-    done = 0
-    while done < len(one):  # items of similar length together
-        width = int((length + 4 * slack)[done:done + 1000].max())
-        batch = slice(done, done + max(1, min(1000, most_cells // width)))
-        n = length[batch]
-        i = np.arange(n.max())
-        words = np.where(i < n[:, None], seeds.words[np.minimum(
-            seeds.firsts[item[batch], None] + i, len(seeds.words) - 1)], np.uint64(0))
-        j = begin[batch, None] - 2 * slack[batch, None] + np.arange(width)
-        inside = (j >= text.firsts[doc[batch], None]) & (j < text.firsts[doc[batch] + 1, None])
-        window = np.where(inside, text.hash[np.clip(j, 0, len(text.hash) - 1)], np.uint64(1))
-        scores[batch] = align(words, n, window)[0] / (MATCH * n)
-        done = batch.stop
+    once per document and item with a similarity of at least ``least``."""
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+    for at, rows in seeds.hits(text):
+        doc = np.searchsorted(text.firsts, at, side="right") - 1
+        item = seeds.item[rows]
+        length = np.diff(seeds.firsts)[item]
+        slack = length // 4 + 4
+        # Where the item would begin; seeds of one copy agree up to its edits.
+        begin = at - (seeds.place[rows] - seeds.firsts[item])
+        _, one = np.unique(np.stack([doc, item, begin // slack]), axis=1, return_index=True)
+        one = one[np.argsort(length[one], kind="stable")]
+        doc, item, length, begin, slack = doc[one], item[one], length[one], begin[one], slack[one]
+        done = 0
+        while done < len(one):  # items of similar length together
+            width = int((length + 4 * slack)[done:done + 1000].max())
+            batch = slice(done, done + max(1, min(1000, most_cells // width)))
+            n = length[batch]
+            i = np.arange(n.max())
+            words = np.where(i < n[:, None], seeds.words[np.minimum(
+                seeds.firsts[item[batch], None] + i, len(seeds.words) - 1)], np.uint64(0))
+            j = begin[batch, None] - 2 * slack[batch, None] + np.arange(width)
+            inside = (j >= text.firsts[doc[batch], None]) & (j < text.firsts[doc[batch] + 1, None])
+            window = np.where(inside, text.hash[np.clip(j, 0, len(text.hash) - 1)], np.uint64(1))
+            some = np.flatnonzero(_may_match(words, n, window, least))
+            scores = align(words[some], n[some], window[some])[0] / (MATCH * n[some])
+            close = scores >= least
+            found.append((doc[batch][some][close], item[batch][some][close], scores[close]))
+            done = batch.stop
+    doc, item, scores = map(np.concatenate, zip(*found))
     pairs, back = np.unique(np.stack([doc, item]), axis=1, return_inverse=True)
     best = np.zeros(pairs.shape[1])
     np.maximum.at(best, back.ravel(), scores)
@@ -128,9 +152,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, seed_words
     Returns ``doc_id``, ``item_id`` and ``similarity`` (alignment score over that
     of an exact copy, at least ``least``).  Words are compared without case and
     punctuation.  Null and empty texts match nothing, nor do items of fewer than
-    ``seed_words`` words.  Repeated items count once; repeated
-    documents are reported each.  The documents are read twice per block of
-    items: to count how many hold each passage, then to align.
+    ``seed_words`` words or copies in which no ``seed_words`` words in a row are
+    left as they were.  Repeated items count once; repeated documents are
+    reported each.  The documents are read once per block of items.
     """
     key, item_key = (df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (items, "item_id")))
     texts = docs.select("doc_id", "text")
@@ -138,40 +162,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, seed_words
     def compare(block: pa.Table) -> DataFrame:
         whole = next(iter(slabs(block.column("text"), 1 << 62)))
         seeds = Seeds(plain_words(Slab(0, whole.data, whole.bounds)), seed_words)
-
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                total = np.zeros(len(seeds.hash), dtype=np.int64)
-                for slab in slabs(batch.column("text")):
-                    text = plain_words(slab)
-                    at, rows = seeds.hits(text)
-                    doc = np.searchsorted(text.firsts, at, side="right") - 1
-                    total += np.bincount(np.unique(doc * len(total) + rows) % max(len(total), 1), minlength=len(total))
-                rows = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(total[rows])], ["seed", "n"])
-
-        held = np.zeros(len(seeds.hash))
-        for row in texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(
-                F.sum("n").alias("n")).toLocalIterator():
-            held[row["seed"]] = row["n"]
-        # The rarer half of each item's passages; those in as many documents as the middle one count too.
-        order = np.lexsort([held, seeds.item])
-        first = np.searchsorted(seeds.item[order], np.arange(len(block)))
-        size = np.bincount(seeds.item, minlength=len(block))
-        middle = np.zeros(len(block))
-        some = size > 0
-        middle[some] = held[order][(first + (size - 1) // 2)[some]]
-        seeds.only(held <= middle[seeds.item])
         ids = block.column("item_id").combine_chunks()
 
         def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for slab in slabs(batch.column("text")):
-                    doc, item, similarity = _compare(plain_words(slab), seeds)
-                    close = similarity >= least
+                    doc, item, similarity = _compare(plain_words(slab), seeds, least)
                     yield pa.RecordBatch.from_arrays([
-                        batch.column("doc_id").slice(slab.first, len(slab)).take(pa.array(doc[close])),
-                        ids.take(pa.array(item[close])), pa.array(similarity[close])],
+                        batch.column("doc_id").slice(slab.first, len(slab)).take(pa.array(doc)),
+                        ids.take(pa.array(item)), pa.array(similarity)],
                         ["doc_id", "item_id", "similarity"])
 
         return texts.mapInArrow(look, f"doc_id {key}, item_id {item_key}, similarity double")

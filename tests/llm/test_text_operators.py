@@ -135,6 +135,21 @@ def test_edited_benchmark_items_are_found(corpus, nothing, spark):
     assert decontaminate.find_leaks(nothing, items).count() == decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_alone_and_beside_exact_ones(spark):
+    # Item and documents are made up for this test.
+    words = [f"w{chr(97 + i)}{chr(97 + i * 7 % 26)}" for i in range(26)] + ["one", "of", "the", "last"]
+    sixth = " ".join("changed" if i % 6 == 3 else w for i, w in enumerate(words))
+    fourth = " ".join("changed" if i % 4 == 3 else w for i, w in enumerate(words))
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    edited = [(1, f"before {sixth} after"), (2, fourth), (3, "this is one of the last days")]
+    exact = [(i, " ".join(words)) for i in range(10, 15)]
+    for docs in (edited[:1], edited, edited + exact):
+        found = {r.doc_id: r.similarity for r in decontaminate.find_leaks(
+            spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+        assert set(found) == {i for i, _ in docs} - {3}
+        assert found[1] == 0.75
+
+
 def test_toxic_words_are_learnt_and_placed(corpus, nothing, spark):
     # "grunk" stands for an insult; the texts are made up for this test.
     rows = [(i, f"{t} {'grunk' + 'abcde'[i % 5] if i % 4 == 0 else 'fine'} {t[:40]}")
