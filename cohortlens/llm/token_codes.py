@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +86,8 @@ class PieceEncoder:
     For a byte-level tokenizer that starts a new pre-token at a lone space or
     line end between visible characters, and at punctuation after a letter,
     the ids of a text are those of the pieces cut there.  Most pieces are words
-    seen before, which need no new encoding.
+    seen before, which need no new encoding.  Texts that hold an added token of
+    the tokenizer, such as an end mark, are encoded whole: cuts could split it.
     """
 
     GRAPH = np.array([0x21 <= b <= 0x7E for b in range(256)])
@@ -98,7 +100,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.letters = _byte_letters()
 
@@ -136,6 +138,17 @@ class PieceEncoder:
         for piece, coded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
             self.known[piece] = np.array(coded.ids, dtype=np.uint32).tobytes()
 
+    def with_added(self, slab: Slab) -> set[int]:
+        """The texts in ``slab`` that hold an added token."""
+        data, found = slab.data.tobytes(), set()
+        for token in self.added:
+            at = data.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(slab.bounds, at, side="right")) - 1
+                found.add(text)
+                at = data.find(token, int(slab.bounds[text + 1]))
+        return found
+
     def encode(self, slab: Slab) -> Iterator[np.ndarray]:
         """The ids of each text in ``slab``."""
         if not len(slab.data):
@@ -158,8 +171,20 @@ class PieceEncoder:
         shift = (np.cumsum(sizes) - sizes)[code] - (out_end - length)
         flat = ids[np.arange(out_end[-1]) + np.repeat(shift, length)]
         before = np.concatenate(([0], out_end))[np.searchsorted(start, slab.bounds)]
+        whole = self.with_added(slab)
         for i in range(len(slab)):
-            yield flat[before[i]:before[i + 1]]
+            if i in whole:
+                text = slab.data[slab.bounds[i]:slab.bounds[i + 1]].tobytes().decode()
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            else:
+                yield flat[before[i]:before[i + 1]]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, changed: int) -> PieceEncoder:
+    """The encoder of a tokenizer file as of its time of change.  The tasks that
+    a worker runs in turn share it, with the pieces it knows."""
+    return PieceEncoder(tokenizer_file)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
@@ -171,7 +196,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     files.  ``tokenizer_file`` must be readable on every executor.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for slab in slabs(batch.column("text"), 4 << 20):

@@ -82,7 +82,10 @@ def test_token_files_round_trip(corpus, nothing, spark, tmp_path):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
+    # Made-up texts that hold the tokenizer's end mark, whole, repeated and cut off.
+    marked = ["one<|endoftext|>two, three", "<|endoftext|>", "a <|endoftext|> b\n<|endoftext|><|endoftext|>", "no <|endof", "text|> here"]
+    corpus = corpus.select("doc_id", "text").union(
+        spark.createDataFrame([(900 + i, t) for i, t in enumerate(marked)], "doc_id long, text string"))
     token_codes.write_tokens(corpus, str(tmp_path / "t"), TOKENIZER, 2)
     stored = token_codes.read_tokens(spark, str(tmp_path / "t"))
     sums = {r.start: r for r in token_codes.checksums(stored).collect()}
@@ -91,6 +94,7 @@ def test_token_files_round_trip(corpus, nothing, spark, tmp_path):
         ids = plain.encode(texts[row.doc_id], add_special_tokens=False).ids + [2]
         assert row.start == at and row.n_tokens == len(ids)
         assert token_codes.unpack(row.levels).tolist() == ids
+        assert (50256 in ids) == (row.doc_id in (900, 901, 902))
         assert [token_codes.token_at(row.levels, i) for i in range(0, len(ids), 5)] == ids[::5]
         assert sums[at].ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         at += len(ids)
