@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
@@ -132,20 +132,42 @@ def _stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def row_key() -> Column:
+    """Tells documents apart by ``doc_id`` and text, as ids may be missing or
+    repeated.  Keys are in ``doc_id`` order, missing ones last."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id"), F.xxhash64("text").alias("text"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard
     similarity of at least ``similarity`` percent, directly or through others.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
-    (the smallest ``doc_id`` of the group) and ``kept`` (whether the row has that
-    id).  Words are runs of anything but ASCII white space, with A-Z in lower
+    (the smallest ``doc_id`` of the group) and ``kept`` (whether the row is the
+    document with that id).  Words are runs of anything but ASCII white space, with A-Z in lower
     case.  Null, empty and blank texts have no shingles and no links.  Copies
     are reduced to one before the search; rows that repeat a ``doc_id`` with
-    another text each get their own group's id.
+    another text, or have none, each get their own group's id.
     """
+    return _grouped(docs, shingle_words, similarity).select(
+        "doc.doc_id", "n_shingles", F.col("component.doc_id").alias("component_id"),
+        (F.col("doc") == F.col("component")).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of :func:`near_duplicates`.
+    Rows with the same ``doc_id`` and text count as one document."""
+    kept = _grouped(docs, shingle_words, similarity).filter("doc = component").select(F.col("doc").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """The key of each row (``doc``), its ``n_shingles``, and the smallest key
+    of its group (``component``)."""
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
-    key = docs.schema["doc_id"].dataType.simpleString()
+    keyed = docs.select(row_key().alias("doc"), "text")
+    key = keyed.schema["doc"].dataType.simpleString()
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,14 +179,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
                     prints.append(np.array([s.sum(), mix(s ^ STEP).sum()], dtype=np.uint64).tobytes())
                     kept.append(registers(s).tobytes() if len(s) else None)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(slab.first, len(slab)), pa.array(sizes, pa.int64()),
+                    batch.column("doc").slice(slab.first, len(slab)), pa.array(sizes, pa.int64()),
                     pa.array(prints, pa.binary()), pa.array(kept, pa.binary())],
-                    ["doc_id", "n_shingles", "print", "registers"])
+                    ["doc", "n_shingles", "print", "registers"])
 
-    sketched = _stored(docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {key}, n_shingles long, print binary, registers binary"), f"{folder}/sketches")
+    sketched = _stored(keyed.mapInArrow(
+        sketch, f"doc {key}, n_shingles long, print binary, registers binary"), f"{folder}/sketches")
     distinct = _stored(sketched.filter("n_shingles > 0").groupBy("n_shingles", "print").agg(
-        F.min("doc_id").alias("doc"), F.min_by("registers", "doc_id").alias("registers")), f"{folder}/distinct")
+        F.min("doc").alias("doc"), F.min_by("registers", "doc").alias("registers")), f"{folder}/distinct")
 
     bands = distinct.select("doc", F.explode(F.array(*[
         F.xxhash64(F.lit(band), F.substring("registers", 2 * ROWS * band + 1, 2 * ROWS)) for band in range(BANDS)
@@ -181,7 +203,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         ((F.col("chunks") > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("members")) < SHARED)).alias("shared"))
     members = _stored(
         placed.join(distinct.select("doc", "registers", "n_shingles", "print"), "doc")
-        .join(docs.filter("text is not null").select(F.col("doc_id").alias("doc"), "text"), "doc")
+        .join(keyed.filter("text is not null"), "doc")
         .dropDuplicates(["doc"]), f"{folder}/members")
 
     def search(table: pa.Table) -> pa.Table:
@@ -199,10 +221,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         links = links.union(_outside_links(members, links, large, search_outside(shingle_words, similarity), key))
     labels = connected_components(links)
     groups = distinct.join(labels, distinct["doc"] == labels["id"], "left").select(
-        "n_shingles", "print", F.coalesce("component", "doc").alias("component_id"))
-    return sketched.select("doc_id", "n_shingles", "print").join(groups, ["n_shingles", "print"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    ).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        "n_shingles", "print", F.coalesce("component", "doc").alias("component"))
+    return sketched.select("doc", "n_shingles", "print").join(groups, ["n_shingles", "print"], "left").select(
+        "doc", "n_shingles", F.coalesce("component", "doc").alias("component"))
 
 
 def search_outside(shingle_words: int, similarity: int):

@@ -3,7 +3,8 @@
 ``run(spark, folder)`` applies :data:`STAGES` to the ``documents`` of a folder.
 Each stage is written to the shared checkpoint folder and read back, so a lost
 executor never repeats earlier stages.  All stages but the last return the
-columns of ``documents``.
+columns of ``documents``.  They tell rows apart by ``doc_id`` and text, so
+documents whose id is missing or repeated pass through like any other.
 """
 
 from __future__ import annotations
@@ -26,21 +27,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its
     five-word passages."""
-    groups = near_dedup.near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(groups, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    return near_dedup.without_near_duplicates(docs)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(near_dedup.row_key().alias("doc_id"), "text")
+    leaks = decontaminate.find_leaks(rows, read_table(spark, folder, "benchmark"))
+    return docs.withColumn("_row", near_dedup.row_key()).join(
+        leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mix the sources to their weights; a document stands in the result as
     often as the mix takes it."""
-    mixed = fair_mix.mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_times"))
-    return docs.join(mixed, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))) \
+    rows = docs.select(near_dedup.row_key().alias("doc_id"), "text", "source")
+    mixed = fair_mix.mix(rows).filter("copies > 0").groupBy(F.col("doc_id").alias("_row")).agg(
+        F.max("copies").alias("_times"))
+    return docs.withColumn("_row", near_dedup.row_key()).join(mixed, "_row").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))) \
         .select(docs.columns)
 
 

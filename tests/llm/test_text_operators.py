@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from cohortlens.llm import decontaminate, language_id, near_dedup, passage_dedup, quality_rules, token_codes, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -68,6 +69,28 @@ def test_near_duplicates(corpus, nothing, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == {i: g for i, (_, g, _) in _exact_groups(_texts(corpus), 2).items()}
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    # Texts are made up for this test.
+    a, b, c, d = (" ".join(f"{x}{chr(97 + i)}" for i in range(26)) for x in "abcd")
+    rows = [(1, a), (1, b), (2, b + " more"), (None, c), (None, c + " more"), (None, d), (3, a), (1, a), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {(1, 1, True), (2, 1, False), (None, None, True), (None, None, False), (3, 1, False), (4, 4, True)}
+    left = near_dedup.without_near_duplicates(docs).collect()
+    assert sorted((r.text or "")[:2] for r in left) == ["", "aa", "ba", "ca", "da"]
+
+
+def test_pipeline_keeps_documents_with_missing_and_repeated_ids(spark, tmp_path):
+    # Texts are made up for this test.
+    a, b, c, item = (" ".join(f"{x}{chr(97 + i)}" for i in range(26)) for x in "abcd")
+    docs = spark.createDataFrame([(1, a, "s"), (1, b, "s"), (None, c, "s"), (None, item, "s"), (1, item + " more", "s")],
+                                 "doc_id long, text string, source string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_leaked, corpus_pipeline.mix_sources):
+        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, c), (1, a), (1, b)]
+
+
 def test_register_agreement_estimates_similarity():
     rng = np.random.default_rng(5)
     for size in (30, 400):
