@@ -6,8 +6,7 @@ therefore writes as much as the load holds, however large the table is, and
 applying a load again adds nothing.  :func:`compact` drops superseded
 versions now and then.
 
-A ledger names the folder of the table's present generation and the load time
-up to which loads are applied.
+A ledger names the folder of the table's present generation.
 """
 
 from __future__ import annotations
@@ -39,9 +38,11 @@ def merge_load(spark: SparkSession, table_path: str, incoming: DataFrame) -> Non
     derived = clean_from_raw(latest, keep=["version"]).select(*STORED_COLUMNS)
     stored = _read(spark, table_path)
     if stored is not None:
-        known = stored.groupBy("record_id").agg(F.max("version").alias("_stored"))
-        derived = derived.join(known, "record_id", "left").filter(
-            F.col("_stored").isNull() | (F.col("version") > F.col("_stored"))).drop("_stored")
+        known = stored.groupBy(F.col("record_id").alias("_id")).agg(
+            F.max("version").alias("_stored"), F.lit(True).alias("_known"))
+        higher = F.coalesce(F.col("version") > F.col("_stored"), F.col("_stored").isNull() & F.col("version").isNotNull())
+        derived = derived.join(known, F.col("record_id").eqNullSafe(F.col("_id")), "left").filter(
+            F.col("_known").isNull() | higher).select(*STORED_COLUMNS)
     derived.write.mode("append").parquet(table_path)
 
 
@@ -50,39 +51,28 @@ def current_rows(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_per_key(_read(spark, table_path), "record_id", [F.col("version").desc()]).select(*STORED_COLUMNS)
 
 
-def _state(spark: SparkSession, store: str) -> tuple[int, object]:
-    """Present generation of the table, and the latest applied load time."""
+def _generation(spark: SparkSession, store: str) -> int:
+    """Present generation of the table."""
     ledger = _read(spark, os.path.join(store, "ledger"))
-    row = ledger.agg(F.max("generation"), F.max("applied_to")).first() if ledger is not None else None
-    return (row[0] or 0, row[1]) if row else (0, None)
-
-
-def _record(spark: SparkSession, store: str, generation: int, applied_to) -> None:
-    spark.createDataFrame([(generation, applied_to)], "generation int, applied_to timestamp") \
-        .write.mode("append").parquet(os.path.join(store, "ledger"))
+    return (ledger.agg(F.max("generation")).first()[0] or 0) if ledger is not None else 0
 
 
 def apply_loads(spark: SparkSession, checkups: DataFrame, store: str) -> DataFrame:
-    """Merge the loads of ``checkups`` that are not applied yet into the table
-    in ``store`` and return its current rows.
+    """Merge what is new in ``checkups`` into the table in ``store`` and return
+    its current rows.
 
-    Loads are told apart by ``loaded_at``.  The latest applied one is merged
-    again, in case more of its rows have come in since.
+    New rows are told by record and version, not by load time: a load can come
+    in late, or without a time.
     """
-    generation, applied_to = _state(spark, store)
-    table_path = os.path.join(store, f"clean-{generation}")
-    new = checkups if applied_to is None else checkups.filter(F.col("loaded_at") >= F.lit(applied_to))
-    merge_load(spark, table_path, new)
-    reached = new.agg(F.max("loaded_at")).first()[0]
-    if reached != applied_to:
-        _record(spark, store, generation, reached)
+    table_path = os.path.join(store, f"clean-{_generation(spark, store)}")
+    merge_load(spark, table_path, checkups)
     return current_rows(spark, table_path)
 
 
 def compact(spark: SparkSession, store: str) -> None:
     """Write the current rows as the table's next generation.  Readers of the
     old one are not disturbed; its folder can be deleted once they are done."""
-    generation, applied_to = _state(spark, store)
+    generation = _generation(spark, store)
     current_rows(spark, os.path.join(store, f"clean-{generation}")).write.mode("overwrite").parquet(
         os.path.join(store, f"clean-{generation + 1}"))
-    _record(spark, store, generation + 1, applied_to)
+    spark.createDataFrame([(generation + 1,)], "generation int").write.mode("append").parquet(os.path.join(store, "ledger"))

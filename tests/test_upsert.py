@@ -45,6 +45,16 @@ def test_later_loads_reach_the_stored_table(spark, tiny, tmp_path):
     assert _same(apply_loads(spark, checkups, store), _clean(checkups))
 
 
+def test_late_and_undated_loads_are_merged(spark, tiny, tmp_path):
+    checkups = tables.checkups(spark, tiny)
+    middle = checkups.select(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    store = str(tmp_path / "store")
+    apply_loads(spark, checkups.filter(F.col("loaded_at") > F.lit(middle)), store)
+    assert _same(apply_loads(spark, checkups, store), _clean(checkups))
+    undated = checkups.limit(1).withColumns({"record_id": F.lit(-7).cast("long"), "loaded_at": F.lit(None).cast("timestamp")})
+    assert _same(apply_loads(spark, checkups.unionByName(undated), store), _clean(checkups.unionByName(undated)))
+
+
 def test_loads_out_of_version_order(spark, tiny, tmp_path):
     checkups = tables.checkups(spark, tiny)
     table = str(tmp_path / "clean")
