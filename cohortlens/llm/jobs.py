@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
-    decontaminate, fair_mix, hilbert_shards, language_id, near_dedup, passage_dedup, quality_rules, token_codes, toxicity,
-    web_archive)
+    decontaminate, fair_mix, filter_audit, hilbert_shards, inner_products, language_id, near_dedup, passage_dedup,
+    quality_rules, token_codes, toxicity, web_archive, whitening)
 from cohortlens.session import work_dir
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, table_path
 
 END_ID = 2
 
@@ -112,3 +112,34 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from all ``documents`` the passages that an earlier one has, and
     report how much went and a digest of what is left."""
     return passage_dedup.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth of all ``embeddings``, the 20 others with the highest
+    inner product."""
+    return inner_products.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``embeddings`` on their four strongest components, scaled to unit
+    variance: one row per vector and component."""
+    vectors = read_table(spark, folder, "embeddings")
+    fitted = whitening.fit_components(vectors, 4)
+    explained = [float(v / fitted.total_variance) for v in fitted.variances]
+    return whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def filter_interactions(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """How five text filters interact on all ``documents``, per source and order
+    of the filters.  The files are taken in as about ``batches`` micro-batches."""
+    path, store = table_path(folder, "documents"), work_dir(spark, "filter-audit")
+    table = spark.read.parquet(path)
+    # A pattern, since a stream takes a plain path for a folder, and the table may be one file.
+    stream = spark.readStream.schema(table.schema).option(
+        "maxFilesPerTrigger", -(-len(table.inputFiles()) // batches) or 1).parquet(path[:-1] + f"[{path[-1]}]")
+    filters = filter_audit.text_filters()
+    filter_audit.count_stream(stream, read_table(spark, folder, "labels"), filters, store)
+    return filter_audit.interactions(spark, store, filters)
