@@ -33,7 +33,6 @@ LEADING_SHARE = 0.75
 
 LOWEST = -(2**63) + 1
 FOUND = "query_id long, vec_id long, score long"
-STRIDE = 1 << 16
 
 
 def top_products(rows: DataFrame, is_query: Column, k: int, scale: int = 64, key: str = "vec_id",
@@ -51,9 +50,9 @@ def top_products(rows: DataFrame, is_query: Column, k: int, scale: int = 64, key
     vectors = rows.filter(usable(vector) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), whole(vector, scale, LIMIT).alias("x"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))
-    sums = summed(vectors, _moments, "double")
-    n, asking = int(sums.pop(-1, 0)), int(sums.pop(-2, 0))
-    rotation, leading = _principal_directions(sums)
+    products = summed(vectors, _products_of_columns)
+    n, asking = (int(products[0, i]) if products.size else 0 for i in (0, 1))
+    rotation, leading = _principal_directions(products[2:, 2:])
     groups = max(1, -(-asking // GROUP_QUERIES))
     parallel = 2 * rows.sparkSession.sparkContext.defaultParallelism
     stripes = max(1, -(-n // STRIPE_ROWS), min(-(-parallel // groups), n // LEAST_ROWS))
@@ -73,32 +72,26 @@ def top_products(rows: DataFrame, is_query: Column, k: int, scale: int = 64, key
         "query_id", "rank", "vec_id", "score")
 
 
-def _moments(batches: Iterator[pa.RecordBatch]) -> dict[int, float]:
-    """Sums of products of every two components, and under -1 and -2 how many
-    rows and queries there are."""
-    total, n, asking = np.zeros((0, 0)), 0, 0
+def _products_of_columns(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """Sums of products of every two columns: a constant 1, the query mark, and
+    the vectors' components.  The first row so counts rows and queries."""
+    total = np.zeros((2, 2))
     for batch in batches:
         x = as_matrix(batch.column("x")).astype(np.float64)
-        if x.shape[1] > len(total):
-            total = np.pad(total, (0, x.shape[1] - len(total)))
+        x = np.column_stack([np.ones(len(x)), batch.column("asks").to_numpy(zero_copy_only=False), x]).astype(np.float64)
+        total = np.pad(total, (0, max(0, x.shape[1] - len(total))))
         total[:x.shape[1], :x.shape[1]] += x.T @ x
-        n, asking = n + len(x), asking + (batch.column("asks").true_count)
-    cells = {i * STRIDE + j: v for i, row in enumerate(total.tolist()) for j, v in enumerate(row)}
-    return cells | {-1: n, -2: asking}
-
-
-def _principal_directions(sums: dict[int, float]) -> tuple[np.ndarray, int]:
-    """The right singular vectors of all rows as columns, strongest first, and
-    how many of them lead."""
-    width = 1 + max((cell // STRIDE for cell in sums), default=-1)
-    square = np.zeros((width, width))
-    for cell, value in sums.items():
-        square[cell // STRIDE, cell % STRIDE] = value
+    return total
+
+
+def _principal_directions(square: np.ndarray) -> tuple[np.ndarray, int]:
+    """The right singular vectors of the rows whose ``XᵀX`` is given, as columns,
+    strongest first, and how many of them lead."""
     if not square.any():
-        return np.eye(width), width
+        return np.eye(len(square)), len(square)
     strength, directions = np.linalg.eigh(square)
     covered = np.cumsum(strength[::-1]) / strength.sum()
-    return directions[:, ::-1], min(width, 1 + int(np.searchsorted(covered, LEADING_SHARE)))
+    return directions[:, ::-1], min(len(square), 1 + int(np.searchsorted(covered, LEADING_SHARE)))
 
 
 def _one_per_id(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,13 +6,17 @@ how Spark splits the rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FEW = 64
+
 
 def usable(vector: str) -> Column:
     """True for vectors that are not null and hold only finite numbers."""
@@ -42,16 +46,38 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) ->
     return out
 
 
-def summed(rows: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], dict[int, float]], kind: str) -> dict[int, float]:
-    """Add up what ``part`` returns for every partition: values by cell number.
+def summed(rows: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray], dtype: type = np.float64) -> np.ndarray:
+    """Add up the matrices that ``part`` returns for every partition; smaller
+    ones are filled up with zeros.
 
-    ``kind`` is ``long`` or ``double``.  Spark adds the cells on the executors;
-    the driver gets one value a cell, however many partitions there are.
+    The driver adds up to ``FEW`` matrices.  Of more partitions, tasks add up
+    groups first, so that with ``p`` partitions neither a task nor the driver gets
+    more than about the square root of ``p`` matrices.
     """
-    dtype = pa.int64() if kind == "long" else pa.float64()
+    partitions = rows.rdd.getNumPartitions()
+    groups = math.isqrt(partitions) + 1
+
+    def packed(group: int, total: np.ndarray, kind: type) -> kind:
+        return kind.from_pydict({"group": pa.array([group], pa.int32()), "width": pa.array([total.shape[1]], pa.int32()),
+                                 "cells": [total.astype(dtype).tobytes()]})
+
+    def total(table: pa.Table) -> np.ndarray:
+        out = np.zeros((0, 0), dtype=dtype)
+        for width, cells in zip(table.column("width").to_pylist(), table.column("cells").to_pylist()):
+            one = np.frombuffer(cells, dtype=dtype).reshape(-1, width) if width else np.zeros((0, 0), dtype=dtype)
+            shape = np.maximum(out.shape, one.shape)
+            out, one = (np.pad(m, [(0, size - had) for size, had in zip(shape, m.shape)]) for m in (out, one))
+            out += one
+        return out
+
+    def first(batches):
+        yield packed(TaskContext.get().partitionId() % groups, part(batches), pa.RecordBatch)
 
-    def cells(batches):
-        got = part(batches)
-        yield pa.record_batch([pa.array(got.keys(), pa.int64()), pa.array(got.values(), dtype)], ["cell", "value"])
+    def second(table):
+        return packed(0, total(table), pa.Table)
 
-    return dict(rows.mapInArrow(cells, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value")).collect())
+    schema = "group int, width int, cells binary"
+    parts = rows.mapInArrow(first, schema)
+    if partitions > FEW:
+        parts = parts.groupBy("group").applyInArrow(second, schema)
+    return total(parts.toArrow())

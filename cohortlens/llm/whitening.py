@@ -10,7 +10,6 @@ until their residual certifies them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -31,6 +30,7 @@ MOST_CYCLES = 100
 # Variances below this share of the largest are rounding errors of zero.
 NO_VARIANCE = 1e-12
 BLOCK_ROWS = 4096
+TASK_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -62,23 +62,24 @@ def fit_components(rows: DataFrame, count: int = 4, scale: int = 256, vector: st
     # Equal vectors collapse before the shuffle; every later pass reads packed blocks.
     fit = rows.filter(usable(vector)).select(whole(vector, scale).alias("x")).distinct().mapInArrow(
         _pack, "width int, cells binary").checkpoint()
-    sums = summed(fit, _totals, "long")
-    n = sums.pop(-1, 0)
-    width = len(sums)
-    total = np.array([sums[i] for i in range(width)], dtype=np.int64)
+    sums = summed(fit, _totals, np.int64)
+    n, total = (int(sums[0, 0]), sums[0, 1:]) if sums.size else (0, np.zeros(0, dtype=np.int64))
+    width = len(total)
+    # Every pass starts all tasks anew, so they should have enough to do.
+    fit = fit.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, n * width * 4 // TASK_BYTES))
     if not n or not width:
         return Components(n, total, np.zeros((width, 0)), np.zeros(0), 0.0, 0.0)
     mean = total / n
 
     def covariance_times(q: np.ndarray) -> np.ndarray:
-        return _matrix(summed(fit, _centred_products(mean, q), "double"), q.shape) / n
+        return summed(fit, _centred_products(mean, q)) / n
 
     directions, variances = _strongest(covariance_times, width, min(count, width))
-    spread = sum(summed(fit, _squares(mean), "double").values()) / n
+    spread = float(summed(fit, _squares(mean))[0, 0]) / n
     known = variances > NO_VARIANCE * max(spread, np.finfo(float).tiny)
     directions, variances = directions[:, known], variances[known]
-    back = summed(fit, _whitened_products(mean, directions / np.sqrt(variances)), "double")
-    error = np.abs(_matrix(back, (len(variances),) * 2) / n - np.eye(len(variances))).max(initial=0.0)
+    back = summed(fit, _whitened_products(mean, directions / np.sqrt(variances))) / n
+    error = np.abs(back - np.eye(len(back))).max(initial=0.0)
     return Components(n, total, directions, variances, spread, float(error))
 
 
@@ -174,22 +175,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], width: int | None = None) -> Iter
             yield x if width is None else np.pad(x, ((0, 0), (0, width - columns)))
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> dict[int, int]:
-    """Sums per dimension, and under -1 the number of vectors."""
-    out = {-1: 0}
+def _totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """One row: the number of vectors, then the sum per dimension."""
+    total = np.zeros((1, 1), dtype=np.int64)
     for x in _blocks(batches):
-        out[-1] += len(x)
-        for i, v in enumerate(x.sum(0, dtype=np.int64).tolist()):
-            out[i] = out.get(i, 0) + v
-    return out
-
-
-def _cells(total: np.ndarray) -> dict[int, float]:
-    return dict(enumerate(total.ravel().tolist()))
-
-
-def _matrix(cells: dict[int, float], shape: tuple[int, int]) -> np.ndarray:
-    return np.array([cells[i] for i in range(shape[0] * shape[1])]).reshape(shape)
+        total = np.pad(total, ((0, 0), (0, max(0, x.shape[1] + 1 - total.shape[1]))))
+        total[0, 0] += len(x)
+        total[0, 1:x.shape[1] + 1] += x.sum(0, dtype=np.int64)
+    return total
 
 
 def _centred_products(mean: np.ndarray, q: np.ndarray):
@@ -198,7 +191,7 @@ def _centred_products(mean: np.ndarray, q: np.ndarray):
         for x in _blocks(batches, len(mean)):
             centred = x - mean
             total += centred.T @ (centred @ q)
-        return _cells(total)
+        return total
 
     return part
 
@@ -209,13 +202,13 @@ def _whitened_products(mean: np.ndarray, turn: np.ndarray):
         for x in _blocks(batches, len(mean)):
             white = (x - mean) @ turn
             total += white.T @ white
-        return _cells(total)
+        return total
 
     return part
 
 
 def _squares(mean: np.ndarray):
     def part(batches):
-        return {0: math.fsum(float(((x - mean) ** 2).sum()) for x in _blocks(batches, len(mean)))}
+        return np.array([[sum(((x - mean) ** 2).sum() for x in _blocks(batches, len(mean)))]], dtype=np.float64)
 
     return part

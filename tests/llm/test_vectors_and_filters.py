@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import filter_audit, inner_products, whitening
+from cohortlens.llm import vectors as sums
 
 # Columns beside key and vector carry names that the operators also use.
 VECTORS = "vec_id long, embedding array<float>, id int, score string, x int"
@@ -65,7 +66,9 @@ def test_very_long_vectors_are_exact(spark):
     assert [(r.vec_id, r.score) for r in got] == [(39, 2**24 * (2**24 + 39)), (38, 2**24 * (2**24 + 38))]
 
 
-def test_whitened_vectors(spark, vectors):
+@pytest.mark.parametrize("few", [64, 1])
+def test_whitened_vectors(spark, vectors, monkeypatch, few):
+    monkeypatch.setattr(sums, "FEW", few)
     fitted = whitening.fit_components(vectors, 3)
     x = _whole(vectors, 256)
     fit = np.array(sorted({tuple(v) for vs in x.values() for v in vs}), dtype=float)
