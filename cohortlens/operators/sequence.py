@@ -19,6 +19,8 @@ would then be processed by a single core.  This operator instead
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,18 +34,19 @@ def next_in_order(
     carry: list[str],
     partitions: int | None = None,
     checkpoint: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Rows of ``df`` that have a successor in their ``group``, with it.
 
     The order within a group is given by ``order``, which together with
     ``group`` must be unique.  Returns ``group``, ``carry`` columns of the
-    row and ``next_<c>`` for each carry column of its successor.  Rows with a
-    null group are ignored.
+    row and ``next_<c>`` for each carry column of its successor, and the ``keep``
+    columns of the row alone.  Rows with a null group are ignored.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
-    cols = list(dict.fromkeys([group, *order, *carry]))
+    cols = list(dict.fromkeys([group, *order, *carry, *keep]))
     seqd = (
         df.filter(F.col(group).isNotNull())
         .select(*cols)

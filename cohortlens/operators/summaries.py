@@ -199,8 +199,11 @@ def bmi_category_risk_prevalence(clean: DataFrame) -> DataFrame:
     return group_prevalence(clean, "bmi_category", count_name="records", zero_when_none=True)
 
 
-def sort_report(df: DataFrame, by: str, descending: bool = False, name: str | None = None) -> DataFrame:
+def sort_report(df: DataFrame, by: str, descending: bool = False, name: str | None = None,
+                one_task: bool = False) -> DataFrame:
     """Order a (small) report by ``by``, ascending or descending, with
-    ``name`` as the tie-break so the order is repeatable."""
+    ``name`` as the tie-break so the order is repeatable.  With ``one_task`` the
+    rows end up in one partition, which keeps their order in an exported file."""
     key = F.col(by).desc() if descending else F.col(by).asc()
-    return df.orderBy(key, *([F.col(name).asc()] if name else []))
+    keys = [key, *([F.col(name).asc()] if name else [])]
+    return df.coalesce(1).sortWithinPartitions(*keys) if one_task else df.orderBy(*keys)

@@ -1,10 +1,9 @@
 """End-to-end model jobs: heart-risk forest, diabetes logistic regression,
 health segmentation mixture, and batch scoring with their stored models.
 
-Each job trains once, keeps the narrow scored table in memory for its
-several reports, and writes every report as a headed CSV folder.  Fitted
-models are saved under a model folder so that scoring jobs load them
-instead of refitting.
+Each job trains once, stores the narrow scored table for its several
+reports, and writes every report as a headed CSV folder.  Fitted models go to
+a registry, so scoring jobs load them instead of refitting.
 """
 
 from __future__ import annotations
@@ -20,21 +19,11 @@ from cohortlens import evaluation as ev
 from cohortlens import presets as P
 from cohortlens.functions import features as fx
 from cohortlens.functions.labels import pct
-from cohortlens.models import fit, prepare
+from cohortlens.models import fit, prepare, registry
 from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources.export import csv_export, csv_export_if_any
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def _save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
-
-
 def _labelled(rows: DataFrame, target: str) -> DataFrame:
     return rows.withColumn("label", F.col(target).cast("double"))
 
@@ -54,6 +43,12 @@ def _staged(rows: DataFrame, cols: list[str]) -> DataFrame:
     return rows.select(*dict.fromkeys(cols)).checkpoint(eager=True)
 
 
+def _written(scored: DataFrame) -> DataFrame:
+    """``scored``, computed once: its reports and the caller read the stored rows."""
+    ensure_checkpoint_dir(scored.sparkSession)
+    return scored.checkpoint(eager=True)
+
+
 def train_forest(clean: DataFrame) -> PipelineModel:
     """Fit the heart-risk forest on the 'train' records; category indexes
     come from all complete records."""
@@ -66,10 +61,7 @@ def train_forest(clean: DataFrame) -> PipelineModel:
 
 def stored_forest(spark: SparkSession, clean: DataFrame, model_dir: str) -> PipelineModel:
     """The forest stored in ``model_dir``; trained and stored first if absent."""
-    path = os.path.join(model_dir, "cvd_forest")
-    if not _exists(spark, path):
-        _save(train_forest(clean), path)
-    return PipelineModel.load(path)
+    return registry.stored(spark, model_dir, "cvd_forest", lambda: train_forest(clean))
 
 
 def cvd_risk_forest(spark: SparkSession, clean: DataFrame, model_dir: str,
@@ -85,9 +77,8 @@ def cvd_risk_forest(spark: SparkSession, clean: DataFrame, model_dir: str,
             "prediction_text", *[c for c in P.FOREST_SLOTS]]
     narrow = scored.select(*keep)
     if out_dir:
-        narrow.persist(StorageLevel.MEMORY_AND_DISK)
+        narrow = _written(narrow)
         export_forest_reports(spark, narrow, model, out_dir)
-        narrow.unpersist()
     return narrow.select("record_id", "label", "prediction", "probability_high_risk",
                          "label_text", "prediction_text")
 
@@ -124,10 +115,7 @@ def train_logistic(clean: DataFrame) -> PipelineModel:
 
 
 def stored_logistic(spark: SparkSession, clean: DataFrame, model_dir: str) -> PipelineModel:
-    path = os.path.join(model_dir, "diabetes_logistic")
-    if not _exists(spark, path):
-        _save(train_logistic(clean), path)
-    return PipelineModel.load(path)
+    return registry.stored(spark, model_dir, "diabetes_logistic", lambda: train_logistic(clean))
 
 
 def logistic_slots(model: PipelineModel) -> list[str]:
@@ -146,7 +134,7 @@ def diabetes_risk_logistic(spark: SparkSession, clean: DataFrame, model_dir: str
             "prediction_text", *feats]
     narrow = scored.select(*keep)
     if out_dir:
-        narrow.persist(StorageLevel.MEMORY_AND_DISK)
+        narrow = _written(narrow)
         cols = ["record_id", "label_text", "prediction_text", "probability_high_risk", *feats]
         csv_export(ev.prediction_table(narrow, cols), os.path.join(out_dir, "predictions_full"))
         csv_export(ev.risk_summary(narrow), os.path.join(out_dir, "risk_summary"), single_file=True)
@@ -155,7 +143,6 @@ def diabetes_risk_logistic(spark: SparkSession, clean: DataFrame, model_dir: str
         csv_export_if_any(ev.misclassified(narrow, cols), os.path.join(out_dir, "misclassified_cases"))
         csv_export(logistic_coefficients_df(spark, model), os.path.join(out_dir, "feature_importance"),
                    single_file=True)
-        narrow.unpersist()
     return narrow.select("record_id", "label", "prediction", "probability_high_risk",
                          "label_text", "prediction_text")
 
@@ -189,10 +176,7 @@ def train_mixture(clean: DataFrame, attempts: int = 3) -> PipelineModel:
 
 
 def stored_mixture(spark: SparkSession, clean: DataFrame, model_dir: str) -> PipelineModel:
-    path = os.path.join(model_dir, "health_mixture")
-    if not _exists(spark, path):
-        _save(train_mixture(clean), path)
-    return PipelineModel.load(path)
+    return registry.stored(spark, model_dir, "health_mixture", lambda: train_mixture(clean))
 
 
 def health_segmentation_mixture(spark: SparkSession, clean: DataFrame, model_dir: str,
@@ -209,7 +193,7 @@ def health_segmentation_mixture(spark: SparkSession, clean: DataFrame, model_dir
         "record_id", "cluster", "cluster_label", "max_probability",
         vector_to_array_col("z"), *raw)
     if out_dir:
-        narrow.persist(StorageLevel.MEMORY_AND_DISK)
+        narrow = _written(narrow)
         csv_export(narrow.select("record_id", *raw, "cluster", "cluster_label"),
                    os.path.join(out_dir, "gmm_predictions_full"))
         csv_export(ev.cluster_summary(narrow), os.path.join(out_dir, "gmm_cluster_summary"),
@@ -217,7 +201,6 @@ def health_segmentation_mixture(spark: SparkSession, clean: DataFrame, model_dir
         csv_export(mixture_centroids_df(spark, model), os.path.join(out_dir, "gmm_centroids"),
                    single_file=True)
         csv_export(ev.silhouette(narrow), os.path.join(out_dir, "gmm_silhouette"), single_file=True)
-        narrow.unpersist()
     return narrow
 
 
@@ -234,33 +217,18 @@ def mixture_centroids_df(spark: SparkSession, model: PipelineModel) -> DataFrame
 
 # -- batch scoring with stored models -------------------------------------------------
 
-def published_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The model stored at ``path``; never trains one."""
-    if not _exists(spark, path):
-        raise FileNotFoundError(f"no model is published at {path}; publish_models stores them")
-    return PipelineModel.load(path)
-
-
 def publish_models(spark: SparkSession, clean: DataFrame, model_dir: str, published: str) -> None:
-    """Store the forest and the mixture for ``clean`` under ``published``, where
-    batch scoring finds them until the next call, and with the forest the share
-    of its training records that it scores as high risk."""
+    """Train the three models on ``clean`` unless ``model_dir`` has them.  Publish
+    the forest and the mixture under ``published``, where batch scoring finds them
+    until the next call, and with the forest the share of its training records
+    that it scores as high risk."""
+    stored_logistic(spark, clean, model_dir)
     forest = stored_forest(spark, clean, model_dir)
-    _save(forest, os.path.join(published, "cvd_forest"))
     trained_on = forest_training_rows(clean).filter(F.col("split") == "train")
-    fit.score(forest, trained_on).agg(
-        pct(F.count_if(F.col("prediction") == 1), F.count(F.lit(1))).alias("baseline_pct"),
-    ).write.mode("overwrite").parquet(os.path.join(published, "cvd_forest_baseline"))
-    _save(stored_mixture(spark, clean, model_dir), os.path.join(published, "health_mixture"))
-
-
-def published_baseline(spark: SparkSession, published: str) -> float | None:
-    """The share of its training records that the published forest scores as
-    high risk, in percent."""
-    path = os.path.join(published, "cvd_forest_baseline")
-    if not _exists(spark, path):
-        raise FileNotFoundError(f"no baseline is published at {path}; publish_models stores it")
-    return spark.read.parquet(path).first().baseline_pct
+    high = fit.score(forest, trained_on).agg(
+        pct(F.count_if(F.col("prediction") == 1), F.count(F.lit(1))).alias("pct")).first().pct
+    registry.publish(spark, published, "cvd_forest", forest, baseline_pct=high)
+    registry.publish(spark, published, "health_mixture", stored_mixture(spark, clean, model_dir))
 
 
 def _forest_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -16,17 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import current as cur
 from cohortlens.operators import explore, quality, summaries
 from cohortlens.sources import tables
-from cohortlens.sources.catalog import stored_once
+from cohortlens.sources.catalog import stored_folder
 
 # Load columns that reports grouping by center, person or time carry along.
 _KEEP = ["version", "person_id", "center_id", "exam_ts"]
 
 
+def _clean_folder(spark: SparkSession, folder: str) -> str:
+    """Where the clean table of the present check-ups is stored, with the load
+    columns.  The first report after a change of the check-ups builds it."""
+    return stored_folder(spark, _store(spark, "clean", folder),
+                         lambda: cur.clean_table(tables.checkups(spark, folder), keep=_KEEP))
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored clean table of the present check-ups, with the load columns.
-    The first report after a change of the check-ups builds it."""
-    return stored_once(spark, _store(spark, "clean", folder),
-                       lambda: cur.clean_table(tables.checkups(spark, folder), keep=_KEEP))
+    """The stored clean table of the present check-ups."""
+    return spark.read.parquet(_clean_folder(spark, folder))
 
 
 # -- current records and derived tables ---------------------------------------
@@ -238,24 +243,24 @@ def exam_day_counts(spark: SparkSession, folder: str) -> DataFrame:
 # -- uploads and ingest -------------------------------------------------------------
 
 def _fingerprint(spark: SparkSession, folder: str) -> str:
-    """Path, size, file count and modification time of the check-up table:
-    stored models and ledgers are reused only for unchanged input."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(tables.table_path(folder, "checkups"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(path)
-    stamp = fs.getFileStatus(path).getModificationTime()
-    return f"{os.path.abspath(folder)}|{summary.getLength()}|{summary.getFileCount()}|{stamp}"
+    """Digest of path, size and time of every file of the check-up table: stored
+    tables and models are reused only for unchanged input.  Spark lists the files
+    and does not open them."""
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables.table_path(folder, "checkups"))
+    found = files.select(F.xxhash64("path", "length", "modificationTime").alias("file")).agg(
+        F.count(F.lit(1)), F.bit_xor("file"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{os.path.abspath(folder)}|{'|'.join(map(str, found))}".encode()).hexdigest()
 
 
 def _store(spark: SparkSession, job: str, folder: str) -> str:
     """Fixed folder for a resumable job over the tables in ``folder``."""
-    import hashlib
-
     from cohortlens.session import stable_dir
 
-    tag = hashlib.sha1(_fingerprint(spark, folder).encode()).hexdigest()[:12]
-    return stable_dir(spark, f"{job}-{tag}")
+    return stable_dir(spark, f"{job}-{_fingerprint(spark, folder)[:12]}")
 
 
 def _named_store(spark: SparkSession, job: str, folder: str) -> str:
@@ -383,19 +388,18 @@ def _models(spark: SparkSession, folder: str) -> str:
     return _store(spark, "models", folder)
 
 
-def _exports(spark: SparkSession, job: str) -> str:
-    from cohortlens.session import work_dir
-
-    return work_dir(spark, job)
+def _exports(spark: SparkSession, job: str, folder: str) -> str:
+    """Where the exports of ``job`` over ``folder`` lie; a new run replaces them."""
+    return os.path.join(_named_store(spark, "exports", folder), job)
 
 
 def cvd_risk_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions of the heart-risk forest; its reports are
-    exported to a fresh folder under the checkpoint folder."""
+    exported to a fixed folder under the checkpoint folder."""
     from cohortlens.plans import jobs
 
     return jobs.cvd_risk_forest(spark, _clean(spark, folder), _models(spark, folder),
-                                _exports(spark, "cvd-risk-forest"))
+                                _exports(spark, "cvd-risk-forest", folder))
 
 
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,7 +415,7 @@ def diabetes_risk_logistic(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlens.plans import jobs
 
     return jobs.diabetes_risk_logistic(spark, _clean(spark, folder), _models(spark, folder),
-                                       _exports(spark, "diabetes-risk-logistic"))
+                                       _exports(spark, "diabetes-risk-logistic", folder))
 
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,7 +431,7 @@ def health_segmentation_mixture(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlens.plans import jobs
 
     out = jobs.health_segmentation_mixture(spark, _clean(spark, folder), _models(spark, folder),
-                                           _exports(spark, "health-segmentation"))
+                                           _exports(spark, "health-segmentation", folder))
     return out.select("record_id", "cluster", "cluster_label")
 
 
@@ -471,31 +475,60 @@ def _published(spark: SparkSession, folder: str) -> str:
 
 def cvd_risk_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score the rows added by the incremental ingest with the published forest."""
+    from cohortlens.models import registry
     from cohortlens.plans import jobs
 
-    model = jobs.published_model(spark, os.path.join(_published(spark, folder), "cvd_forest"))
+    model, _ = registry.load(spark, _published(spark, folder), "cvd_forest")
     return jobs.score_new_rows_forest(model, incremental_file_ingest(spark, folder))
 
 
 def model_scoring_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per center and month, the share of newly ingested rows that the published
     forest scores as high risk, against the share among its training records."""
+    from cohortlens.models import registry
     from cohortlens.plans import jobs
 
-    published = _published(spark, folder)
-    baseline = jobs.published_baseline(spark, published)
-    model = jobs.published_model(spark, os.path.join(published, "cvd_forest"))
-    return jobs.scoring_drift(model, incremental_file_ingest(spark, folder), baseline)
+    model, facts = registry.load(spark, _published(spark, folder), "cvd_forest")
+    return jobs.scoring_drift(model, incremental_file_ingest(spark, folder), facts["baseline_pct"])
 
 
 def cluster_assignment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Assign the rows added by the incremental ingest to the published mixture's clusters."""
+    from cohortlens.models import registry
     from cohortlens.plans import jobs
 
-    model = jobs.published_model(spark, os.path.join(_published(spark, folder), "health_mixture"))
+    model, _ = registry.load(spark, _published(spark, folder), "health_mixture")
     return jobs.assign_new_rows(model, incremental_file_ingest(spark, folder))
 
 
+def population_risk_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current record with its heart-risk and diabetes-risk probability and
+    class and its health cluster, from the stored models of the present check-ups;
+    exported with its summaries.  Never trains: ``publish_models`` does."""
+    from cohortlens.models import registry
+    from cohortlens.plans import register
+
+    models = [registry.load(spark, _models(spark, folder), name)[0]
+              for name in ("cvd_forest", "diabetes_logistic", "health_mixture")]
+    return register.publish_register(spark, _clean(spark, folder), *models, _exports(spark, "risk-register", folder))
+
+
+def next_checkup_risk_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts, for persons the model has not seen, of heart risk at the next
+    check-up.  The model is stored, and table ``next_checkup_forecasts`` gets a
+    forecast from every person's latest complete check-up."""
+    from cohortlens.models import registry
+    from cohortlens.plans import forecast
+    from cohortlens.sources.catalog import materialize_table
+
+    clean = _clean(spark, folder)
+    pairs = forecast.checkup_pairs(clean)
+    model = registry.stored(spark, _models(spark, folder), "next_checkup_forest", lambda: forecast.train(pairs))
+    materialize_table(forecast.latest_forecasts(model, clean), "next_checkup_forecasts",
+                      os.path.join(_store(spark, "tables", folder), "next_checkup_forecasts"))
+    return forecast.held_out_forecasts(model, pairs)
+
+
 # -- whole jobs -----------------------------------------------------------------------
 
 def clean_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,6 +539,18 @@ def clean_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return apply_loads(spark, tables.checkups(spark, folder), _named_store(spark, "clean-upsert", folder))
 
 
+def cohort_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all new uploads, bring the stored cohort up to date with them and
+    report risk and size per lifestyle group, new people included."""
+    from cohortlens.plans import ingest, refresh
+
+    incremental_file_ingest(spark, folder)
+    return refresh.refresh_cohort(
+        spark, _clean_folder(spark, folder), tables.checkups(spark, folder),
+        ingest.ingested_rows(spark, _named_store(spark, "incremental-ingest", folder)),
+        _named_store(spark, "cohort", folder), _exports(spark, "cohort-refresh", folder))
+
+
 def baseline_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole baseline analysis as one long table
     (report, group_value, metric, value)."""
@@ -517,24 +562,27 @@ def baseline_report(spark: SparkSession, folder: str) -> DataFrame:
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the baseline reports (one file each) and the row-level tables
     (many files: the records as the three models score them, the invalid value
-    listing and the risk targets) as headed CSV folders under a fresh export
-    folder; returns what was written."""
+    listing and the risk targets) as headed CSV folders at a fixed place, replacing
+    those of an earlier run; returns what was written.  Domains and lifestyle
+    groups are sorted."""
     from cohortlens.models import prepare
     from cohortlens.plans import jobs
     from cohortlens.plans.baseline import export_reports
-    from cohortlens.session import work_dir
+
+    def by_group(report: DataFrame) -> DataFrame:
+        return summaries.sort_report(report, "lifestyle_group", one_task=True)
 
     clean = _clean(spark, folder)
     small = {
         "missing_value_counts": quality.missing_counts(clean),
-        "category_domains": quality.category_domains(clean),
+        "category_domains": summaries.sort_report(quality.category_domains(clean), "column_name", name="value", one_task=True),
         "measurement_ranges": quality.value_ranges(clean),
         "invalid_value_counts": quality.invalid_counts(clean),
         "population_means": summaries.population_means(clean),
         "risk_prevalence": summaries.risk_prevalence(clean),
-        "lifestyle_group_counts": summaries.group_counts(clean),
-        "lifestyle_group_prevalence": summaries.group_prevalence(clean),
-        "lifestyle_group_bmi": summaries.group_means(clean),
+        "lifestyle_group_counts": by_group(summaries.group_counts(clean)),
+        "lifestyle_group_prevalence": by_group(summaries.group_prevalence(clean)),
+        "lifestyle_group_bmi": by_group(summaries.group_means(clean)),
     }
     models = _models(spark, folder)
     large = {
@@ -545,4 +593,4 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
         "invalid_record_listing": quality.invalid_record_listing(clean),
         "risk_targets": prepare.risk_targets(clean),
     }
-    return export_reports(spark, {**small, **large}, work_dir(spark, "report-export"), set(small))
+    return export_reports(spark, {**small, **large}, _exports(spark, "reports", folder), set(small))

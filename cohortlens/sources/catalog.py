@@ -57,8 +57,9 @@ def materialize_table(df: DataFrame, name: str, path: str, database: str | None
     return spark.table(full)
 
 
-def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table stored under ``folder``; built and written first if there is none.
+def stored_folder(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> str:
+    """The folder under ``folder`` that holds the stored table; built and written
+    first if there is none.
 
     Each build writes a folder of its own, and only a finished one is read, so a
     build that stops half-way or runs twice does no harm.
@@ -67,7 +68,7 @@ def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]
     files = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.globStatus(finished):
         build().write.parquet(os.path.join(folder, uuid.uuid4().hex))
-    return spark.read.parquet(files.globStatus(finished)[0].getPath().getParent().toString())
+    return files.globStatus(finished)[0].getPath().getParent().toString()
 
 
 def table_scan(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
