@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.current import clean_from_raw, latest_per_key
 from cohortlens.schema import CLEAN_TABLE_COLUMNS
+from cohortlens.sources import snapshots
+from cohortlens.sources.changes import unread
 
 STORED_COLUMNS = ["record_id", "version", *CLEAN_TABLE_COLUMNS[1:]]
 
@@ -69,6 +71,22 @@ def apply_loads(spark: SparkSession, checkups: DataFrame, store: str) -> DataFra
     return current_rows(spark, table_path)
 
 
+def apply_new_files(spark: SparkSession, table: str, store: str) -> DataFrame:
+    """Merge the files that the check-up table at ``table`` has gained since the last
+    call, and return the current rows.
+
+    Only new files and the keys of the stored table are read.  Files count as
+    merged once their rows are stored; merging one again changes nothing.
+    """
+    known = snapshots.latest(spark, store) or {"files": []}
+    new = unread(spark, table, known["files"], store)
+    if new is None:
+        return current_rows(spark, os.path.join(store, f"clean-{_generation(spark, store)}"))
+    out = apply_loads(spark, new.rows, store)
+    snapshots.commit(spark, store, {"files": new.files})
+    return out
+
+
 def compact(spark: SparkSession, store: str) -> None:
     """Write the current rows as the table's next generation.  Readers of the
     old one are not disturbed; its folder can be deleted once they are done."""

@@ -532,11 +532,19 @@ def next_checkup_risk_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # -- whole jobs -----------------------------------------------------------------------
 
 def clean_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the loads of the check-up table, in load order, into a stored
-    clean table that is updated in place; returns the stored table."""
-    from cohortlens.plans.upsert import apply_loads
+    """Merge the files that the check-up table has gained since the last call
+    into a stored clean table; returns the stored table's current rows."""
+    from cohortlens.plans.upsert import apply_new_files
 
-    return apply_loads(spark, tables.checkups(spark, folder), _named_store(spark, "clean-upsert", folder))
+    return apply_new_files(spark, tables.table_path(folder, "checkups"), _named_store(spark, "clean-upsert", folder))
+
+
+def monthly_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The lifestyle report as it stood at each month's end, before later
+    corrections and late records.  The stored history grows with each new load."""
+    from cohortlens.plans.history import extend_history
+
+    return extend_history(spark, tables.table_path(folder, "checkups"), _named_store(spark, "report-history", folder))
 
 
 def cohort_refresh(spark: SparkSession, folder: str) -> DataFrame:
