@@ -13,21 +13,24 @@ source, so it reflects every row up to the last completed micro-batch; a
 restart continues from the checkpoint, neither losing nor double-counting
 rows.
 
-Landed-upload quality needs no per-record state: each upload arrives whole
-in one micro-batch, so each batch's per-file counts are written to a folder
-named after the batch id (overwritten if the batch is re-run).
+Landed-upload quality adds up line counts per upload, which may land in
+parts.  Only an upload's first line tells how to read the others, so lines that
+come without it are counted both ways, and the report picks one once the first
+line is there.  Each batch's counts are written to a folder named after the
+batch id (overwritten if the batch is re-run).
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import features as fx
 from cohortlens.functions.labels import pct
-from cohortlens.sources.csv_lines import classify_lines, file_quality
+from cohortlens.sources.csv_lines import classify_lines, file_quality, first_field_name
 
 
 def latest_per_record(stream: DataFrame, values: dict, key: str = "record_id",
@@ -146,17 +149,28 @@ def exam_day_report(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 # -- landed upload quality ------------------------------------------------------------
 
+# ``row_ids``: what the upload's first line says about leading row ids, where the
+# batch has it.  ``read_as``: how lines without their first line were read.
 _QUALITY_SCHEMA = ("file_id long, header_lines long, accepted_lines long, rejected_lines long, "
-                   "rejected_pct double")
+                   "row_ids boolean, read_as boolean")
 
 
 def run_upload_quality(stream: DataFrame, checkpoint: str, sink: str, available_now: bool = True,
                        timeout_s: float | None = None):
-    """Stream of landed lines, whole uploads per micro-batch: classify each
-    line and count header, accepted and rejected lines per file."""
+    """Stream of landed lines, in any order and split over micro-batches at will:
+    classify each line and count header, accepted and rejected lines per file."""
+    counts = ["file_id", "header_lines", "accepted_lines", "rejected_lines"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(file_quality(classify_lines(batch)), sink, batch_id)
+        first = batch.filter("line_no = 1").groupBy("file_id").agg(
+            F.bool_or(first_field_name(F.col("line")) == "id").alias("row_ids"))
+        whole = file_quality(classify_lines(batch.join(first, "file_id", "left_semi"))).join(first, "file_id")
+        parts = [whole.select(*counts, "row_ids", F.lit(None).cast("boolean").alias("read_as"))]
+        later = batch.join(first, "file_id", "left_anti")
+        if not later.isEmpty():
+            parts += [file_quality(classify_lines(later, row_ids=way)).select(
+                *counts, F.lit(None).cast("boolean").alias("row_ids"), F.lit(way).alias("read_as")) for way in (True, False)]
+        _write_batch(reduce(DataFrame.unionByName, parts), sink, batch_id)
 
     writer = (stream.select("file_id", "line_no", "line").writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -165,8 +179,11 @@ def run_upload_quality(stream: DataFrame, checkpoint: str, sink: str, available_
 
 
 def upload_quality_report(spark: SparkSession, sink: str) -> DataFrame:
+    """Line counts per upload over all batches.  Until its first line lands, an
+    upload is read as one without row ids."""
     parts = _read_sink(spark, sink, _QUALITY_SCHEMA)
-    g = parts.groupBy("file_id").agg(
+    has_ids = parts.groupBy("file_id").agg(F.coalesce(F.bool_or("row_ids"), F.lit(False)).alias("has_ids"))
+    g = parts.join(has_ids, "file_id").filter("read_as is null or read_as = has_ids").groupBy("file_id").agg(
         F.sum("header_lines").alias("header_lines"),
         F.sum("accepted_lines").alias("accepted_lines"),
         F.sum("rejected_lines").alias("rejected_lines"),

@@ -60,3 +60,18 @@ def test_latest_version_streams(spark, tmp_path):
     days = {(r.center_id, r.exam_day): r.records for r in streaming.exam_day_report(spark, ck2).collect()}
     assert days == {(10, dt.date(2023, 5, 1)): 1, (10, dt.date(2023, 5, 2)): 1,
                     (10, dt.date(2021, 1, 3)): 1}
+
+
+def test_uploads_that_land_in_parts_are_counted_in_full(spark, tmp_path):
+    """Made-up uploads with and without row ids; the last lines land first."""
+    good = "Male,40,170,70.0,80.5,1.0,1.0,1,1,120,80,100,200,50,120,150,14.5,1,0.9,20,20,30,1,N"
+    names = ",".join(n for n, _ in RAW_COLUMNS)
+    files = {1: ["id," + names, "7," + good, "8," + good, good, ""], 2: [names, good, good, "9," + good], 3: [good, good, "junk"]}
+    lines = [(f, n, line) for f, text in files.items() for n, line in enumerate(text, 1)]
+    landing, run = str(tmp_path / "landing"), [str(tmp_path / "progress"), str(tmp_path / "sink")]
+    for some in ([x for x in lines if x[1] > 2], [x for x in lines if x[1] == 2], [x for x in lines if x[1] == 1]):
+        spark.createDataFrame(some, "file_id long, line_no int, line string").coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema("file_id long, line_no int, line string").parquet(landing)
+        streaming.run_upload_quality(stream, *run)
+    got = {tuple(r)[:4] for r in streaming.upload_quality_report(spark, run[1]).collect()}
+    assert got == {(1, 1, 2, 2), (2, 1, 2, 1), (3, 0, 2, 1)}
