@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.textblocks import Slab, Words, passages, plain_words, slabs
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: So many bytes of item texts are compared in one pass over the documents.
 BLOCK_BYTES = 4 << 20

@@ -16,12 +16,22 @@ from pyspark.sql import types as T
 from cohortlens.llm.ordering import running_totals
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """An order-preserving number: strings by their first six bytes."""
-    if isinstance(df.schema[name].dataType, (T.StringType, T.BinaryType)):
-        head = F.substring(F.hex(F.encode(F.col(name), "UTF-8")), 1, 12)
-        return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _cuts(df: DataFrame, column: str, bits: int) -> list:
+    """Up to ``2**bits - 1`` values that part the column into cells with similar
+    shares of the rows; a value belongs to the cell of the last cut it reaches.
+
+    Text is cut by the rank of whole values.  A value with a large share gets a
+    cell to itself, however much it looks like its neighbours.
+    """
+    cells = 1 << bits
+    if not isinstance(df.schema[column].dataType, (T.StringType, T.BinaryType)):
+        steps = [i / cells for i in range(1, cells)]
+        return df.agg(F.percentile_approx(F.col(column).cast("double"), steps, 10_000)).first()[0] or []
+    counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, ["value"], {"below": "n"})
+    total = ranked.agg(F.sum("n")).first()[0] or 1
+    middle = F.floor((2 * F.col("below") + F.col("n")) * cells / (2 * total))
+    return [r.cut for r in ranked.groupBy(middle.alias("cell")).agg(F.min("value").alias("cut")).sort("cell").collect()[1:]]
 
 
 def curve_position(df: DataFrame, cells: list[str], bits: int, out: str = "curve") -> DataFrame:
@@ -57,14 +67,10 @@ def curve_position(df: DataFrame, cells: list[str], bits: int, out: str = "curve
 
 
 def quantise(df: DataFrame, columns: list[str], bits: int) -> DataFrame:
-    """``df`` with ``_cell_<column>`` from 0 to ``2**bits - 1``: how many of the
-    column's approximate quantiles lie below the value (null: 0)."""
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.select([_as_number(df, c).alias(c) for c in columns]).agg(*[
-        F.percentile_approx(c, steps, 10_000).alias(c) for c in columns]).first()
+    """``df`` with ``_cell_<column>`` from 0 to ``2**bits - 1``, so that similar
+    shares of the rows lie in every cell (null: 0)."""
     return df.withColumns({
-        f"_cell_{c}": sum((F.when(_as_number(df, c) > F.lit(cut), 1).otherwise(0) for cut in sorted(set(cuts[c] or []))),
-                          F.lit(0))
+        f"_cell_{c}": sum((F.when(F.col(c) >= F.lit(cut), 1).otherwise(0) for cut in sorted(set(_cuts(df, c, bits)))), F.lit(0))
         for c in columns})
 
 

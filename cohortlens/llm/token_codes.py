@@ -14,8 +14,9 @@ A token file set is a folder with ``documents`` (Parquet, in ascending
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -180,11 +181,17 @@ class PieceEncoder:
                 yield flat[before[i]:before[i + 1]]
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str, changed: int) -> PieceEncoder:
     """The encoder of a tokenizer file as of its time of change.  The tasks that
-    a worker runs in turn share it, with the pieces it knows."""
-    return PieceEncoder(tokenizer_file)
+    a worker runs in turn share it, with the pieces it knows.
+
+    Each task brings its own copy of this code, so the encoder is kept in a module
+    that exists in the worker only, not in a variable here.
+    """
+    kept = sys.modules.setdefault("_kept_encoder", ModuleType("_kept_encoder"))
+    if getattr(kept, "source", None) != (tokenizer_file, changed):
+        kept.encoder, kept.source = PieceEncoder(tokenizer_file), (tokenizer_file, changed)
+    return kept.encoder
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.textblocks import Slab, Words, passages, plain_words, slabs
 
-#: A chain is a run of at most so many words of one document.
-CHAIN = 64
+#: Runs of so many words advance together; a document's runs form one chain.
+RUN = 64
 PREFIXES = (4, 5, 6)
 BITS = 20
 #: The bounded training sample: so many clean and toxic documents, none longer than so many characters.
@@ -46,46 +46,76 @@ def _features(slab: Slab):
     return found, (np.vstack([found.hash[None], found.heads]) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def _chains(firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word goes in a (chain, place) grid, and the grid's mask."""
+def _runs(odds: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words' odds in a (run, place) grid, where each word is in it, which
+    places hold words, and each run's number within its document."""
     counts = np.diff(firsts)
-    chains = -(-counts // CHAIN)
-    head = np.concatenate(([0], np.cumsum(chains)))
-    place = np.arange(firsts[-1]) + np.repeat(head[:-1] * CHAIN - firsts[:-1], counts)
-    mask = np.zeros(head[-1] * CHAIN, dtype=bool)
-    mask[place] = True
-    return place, mask.reshape(-1, CHAIN)
+    runs = -(-counts // RUN)
+    head = np.concatenate(([0], np.cumsum(runs)))
+    place = np.arange(firsts[-1]) + np.repeat(head[:-1] * RUN - firsts[:-1], counts)
+    grid, mask = np.ones(head[-1] * RUN), np.zeros(head[-1] * RUN, dtype=bool)
+    grid[place], mask[place] = odds, True
+    return grid.reshape(-1, RUN), place, mask.reshape(-1, RUN), np.arange(head[-1]) - np.repeat(head[:-1], runs)
 
 
-def _messages(odds: np.ndarray, mask: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward and backward messages as ratios toxic : other, for every place.
+def _between_runs(grid: np.ndarray, mask: np.ndarray, number: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What reaches each run from the document's earlier words and from its later
+    ones, as ratios toxic : other.
+
+    A run changes a message by a 2 x 2 matrix, the product of its words' steps.
+    These products carry messages over whole runs, so long documents cost one
+    short step a run.
+    """
+    into, back = np.ones((len(grid), 2)), np.ones((len(grid), 2))
+    if number.max(initial=0):
+        product = np.tile(np.eye(2), (len(grid), 1, 1))
+        for t in range(RUN):
+            step = np.where((number == 0)[:, None, None] & (t == 0), np.eye(2), steps) * np.stack(
+                [np.ones(len(grid)), grid[:, t]], axis=1)[:, None, :]
+            product = np.where(mask[:, t, None, None], product @ step, product)
+            product /= product.max(axis=(1, 2), keepdims=True)
+        order = np.argsort(number, kind="stable")
+        levels = np.split(order, np.flatnonzero(np.diff(number[order])) + 1)[1:]
+        for run in levels:
+            message = np.einsum("ni,nij->nj", into[run - 1], product[run - 1])
+            into[run] = message / message.max(axis=1, keepdims=True)
+        for run in reversed(levels):
+            message = np.einsum("nij,nj->ni", product[run], back[run])
+            back[run - 1] = message / message.max(axis=1, keepdims=True)
+    return into[:, 1] / into[:, 0], back[:, 1] / back[:, 0]
+
+
+def _messages(odds: np.ndarray, firsts: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward and backward messages as ratios toxic : other, for every word;
+    each document is one chain.
 
     ``odds`` are the words' own odds; ``steps[a, b]`` weighs tag b after tag a.
     """
-    ahead, back = np.empty_like(odds), np.ones_like(odds)
-    ahead[:, 0] = odds[:, 0]
-    for t in range(1, odds.shape[1]):
-        r = ahead[:, t - 1]
-        ahead[:, t] = odds[:, t] * (steps[0, 1] + r * steps[1, 1]) / (steps[0, 0] + r * steps[1, 0])
-    for t in range(odds.shape[1] - 2, -1, -1):
-        r = odds[:, t + 1] * back[:, t + 1]
+    grid, place, mask, number = _runs(odds, firsts)
+    into, later = _between_runs(grid, mask, number, steps)
+
+    def onward(r: np.ndarray) -> np.ndarray:
+        return (steps[0, 1] + r * steps[1, 1]) / (steps[0, 0] + r * steps[1, 0])
+
+    ahead, back = np.empty_like(grid), np.empty_like(grid)
+    ahead[:, 0] = grid[:, 0] * np.where(number == 0, 1.0, onward(into))
+    for t in range(1, RUN):
+        ahead[:, t] = grid[:, t] * onward(ahead[:, t - 1])
+    back[:, -1] = later
+    for t in range(RUN - 2, -1, -1):
+        r = grid[:, t + 1] * back[:, t + 1]
         back[:, t] = np.where(mask[:, t + 1], (steps[1, 0] + r * steps[1, 1]) / (steps[0, 0] + r * steps[0, 1]), 1.0)
-    return ahead, back
+    return ahead.ravel()[place], back.ravel()[place]
 
 
-def _grid(tagger: Tagger, numbers: np.ndarray, place: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    odds = np.ones(mask.size)
-    odds[place] = np.exp(np.clip(tagger.weights[numbers].sum(axis=0) + tagger.steps[2, 0], -30, 30))
-    return odds.reshape(mask.shape)
+def _odds(tagger: Tagger, numbers: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(tagger.weights[numbers].sum(axis=0) + tagger.steps[2, 0], -30, 30)).astype(np.float64)
 
 
 def marginals(tagger: Tagger, numbers: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The probability that each word is toxic."""
-    place, mask = _chains(firsts)
-    if not len(place):
-        return np.zeros(0)
-    ahead, back = _messages(_grid(tagger, numbers, place, mask), mask, np.exp(tagger.steps[:2]))
-    both = (ahead * back).ravel()[place]
+    ahead, back = _messages(_odds(tagger, numbers), firsts, np.exp(tagger.steps[:2]))
+    both = ahead * back
     return both / (1 + both)
 
 
@@ -187,23 +217,20 @@ def _train(rows: pa.Table, rounds: int) -> Tagger:
         return tagger
 
     truth = _word_labels(numbers, firsts, toxic)
-    place, mask = _chains(firsts)
-    tags = np.zeros(mask.size)
-    tags[place] = truth
-    tags = tags.reshape(mask.shape)
-    pair = mask[:, 1:]
-    counted = np.array([[(((tags[:, :-1] == a) & (tags[:, 1:] == b)) & pair).sum() for b in (0, 1)] for a in (0, 1)])
+    # Neighbouring words of one document.
+    doc = np.repeat(np.arange(len(toxic)), np.diff(firsts))
+    left = np.flatnonzero(doc[1:] == doc[:-1])
+    counted = np.bincount(2 * truth[left] + truth[left + 1], minlength=4).reshape(2, 2)
     tagger.steps[2, 0] = np.log((truth.sum() + 1) / (len(truth) + 1))
     squares, step_squares = np.full(1 << BITS, 1e-6), np.full((3, 2), 1e-6)
     for _ in range(rounds):  # gradient ascent on the likelihood, with adaptive rates
-        odds, steps = _grid(tagger, numbers, place, mask), np.exp(tagger.steps[:2])
-        ahead, back = _messages(odds, mask, steps)
-        both = (ahead * back).ravel()[place]
+        odds, steps = _odds(tagger, numbers), np.exp(tagger.steps[:2])
+        ahead, back = _messages(odds, firsts, steps)
+        both = ahead * back
         miss = truth - both / (1 + both)
         slope = sum(np.bincount(row, miss, 1 << BITS) for row in numbers) - 1e-2 * tagger.weights
-        later = (odds * back)[:, 1:]
-        before = ahead[:, :-1]
-        each = pair / (steps[0, 0] + steps[0, 1] * later + steps[1, 0] * before + steps[1, 1] * before * later)
+        later, before = (odds * back)[left + 1], ahead[left]
+        each = 1 / (steps[0, 0] + steps[0, 1] * later + steps[1, 0] * before + steps[1, 1] * before * later)
         expected = steps * [[each.sum(), (each * later).sum()], [(each * before).sum(), (each * before * later).sum()]]
         step_slope = np.vstack([counted - expected, [miss.sum(), 0]]) - 1e-2 * tagger.steps
         squares += slope ** 2

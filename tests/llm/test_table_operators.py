@@ -48,6 +48,15 @@ def test_shards_are_even_runs(corpus, nothing):
     assert hilbert_shards.hilbert_shards(nothing.select("doc_id", "lang"), ["lang"], "doc_id", 7).count() == 0
 
 
+def test_filters_on_look_alike_names_skip_shards(spark):
+    """Four sources whose names share a long beginning, and twenty sizes."""
+    rows = spark.range(4000).selectExpr("id as doc_id", "concat('common_name_', id % 4) as source", "id % 20 as size")
+    placed = hilbert_shards.hilbert_shards(rows, ["size", "source"], "doc_id", 40)
+    shards = [r.n for r in placed.groupBy("source").agg(F.countDistinct("shard").alias("n")).collect()]
+    sizes = [r.n for r in placed.groupBy("size").agg(F.countDistinct("shard").alias("n")).collect()]
+    assert max(shards) <= 14 and max(sizes) <= 14
+
+
 def test_mix_meets_targets(spark, nothing):
     # Sources of 40, 400, 400 and (null) 10 documents of 10 words.
     rows = [(i, "w " * 10, s) for i, s in enumerate(["a"] * 40 + ["b"] * 400 + ["c"] * 400 + [None] * 10)]

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from cohortlens.llm import decontaminate, language_id, near_dedup, passage_dedup, quality_rules, token_codes, toxicity
@@ -87,7 +91,7 @@ def test_pipeline_keeps_documents_with_missing_and_repeated_ids(spark, tmp_path)
                                  "doc_id long, text string, source string")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_leaked, corpus_pipeline.mix_sources):
-        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, c), (1, a), (1, b)]
 
 
@@ -202,3 +206,77 @@ def test_languages_on_held_out_texts(spark, sf001, corpus, nothing):
     unknown = {r.doc_id for r in language_id.identify(corpus, dictionaries).filter("lang_pred = 'und'").collect()}
     assert unknown == {i for i, t in _texts(corpus).items() if not any(c.isalpha() for c in t)}
     assert language_id.identify(nothing, {}).count() == 0
+
+
+def test_tag_probabilities_sum_over_all_tag_sequences(monkeypatch):
+    """Documents of none to twelve words, with runs of four words."""
+    rng, lengths = np.random.default_rng(1), [0, 12, 4, 1, 9, 0]
+    tagger = toxicity.Tagger(rng.normal(size=40), rng.normal(size=(3, 2)), np.zeros(3))
+    firsts, numbers = np.concatenate(([0], np.cumsum(lengths))), rng.integers(0, 40, (2, sum(lengths)))
+    monkeypatch.setattr(toxicity, "RUN", 4)
+    got = toxicity.marginals(tagger, numbers, firsts)
+    for first, last in zip(firsts, firsts[1:]):
+        own, total, toxic = tagger.weights[numbers[:, first:last]].sum(0) + tagger.steps[2, 0], 0.0, np.zeros(last - first)
+        for tags in itertools.product((0, 1), repeat=int(last - first)):
+            weight = np.exp(own @ np.array(tags, dtype=float) + sum(tagger.steps[a, b] for a, b in zip(tags, tags[1:])))
+            total, toxic = total + weight, toxic + weight * np.array(tags)
+        assert np.allclose(got[first:last], toxic / total)
+
+
+def test_toxic_words_reach_over_runs():
+    """The word after two toxic ones gets the same probability wherever they stand."""
+    tagger = toxicity.Tagger(np.array([-4.0, 6.0, 0.0]), np.array([[1.0, -1.0], [-1.0, 3.0], [0.0, 0.0]]), np.zeros(3))
+    chances = []
+    for at in (10, 62, 126):
+        words = np.zeros(300, dtype=np.int64)
+        words[at:at + 3] = 1, 1, 2
+        chances.append(toxicity.marginals(tagger, words[None], np.array([0, 300]))[at + 2])
+    assert np.allclose(chances, chances[0], rtol=1e-9) and chances[0] > 0.8
+
+
+def test_edited_copies_at_every_rate_that_reaches_the_score(spark):
+    """Every eighth to every third word of made-up items is replaced, dropped or
+    followed by another one; the documents hold other words around the copy."""
+    rng = np.random.default_rng(4)
+    pool = ["".join(rng.choice(list("abcdefghij"), 7)) for _ in range(4000)]
+    items = [list(rng.choice(pool, 30)) for _ in range(40)]
+    docs, expected = [], set()
+    for i, item in enumerate(items):
+        for every in (8, 6, 5, 4, 3):
+            for edit in ("replace", "drop", "insert"):
+                copy = []
+                for at, word in enumerate(item, int(rng.integers(every))):
+                    hit = at % every == 0
+                    copy += [] if hit and edit == "drop" else ["other"] if hit and edit == "replace" else [word]
+                    copy += ["other"] if hit and edit == "insert" else []
+                around = list(rng.choice(pool, 20))
+                score = _alignment(item, copy) / 60
+                if score >= 0.5:
+                    expected.add((len(docs), i))
+                docs.append((len(docs), " ".join(around[:10] + copy + around[10:])))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, table).collect()}
+    assert len(expected) > 550 and len(found & expected) >= 0.99 * len(expected)
+    assert all(doc_id // 15 == item_id for doc_id, item_id in found)
+
+
+def _alignment(item, text):
+    """Smith-Waterman score with 2 for a match and -1 for all else."""
+    row, best = [0] * (len(text) + 1), 0
+    for word in item:
+        now = [0]
+        for j, other in enumerate(text):
+            now.append(max(0, row[j] + (2 if word == other else -1), row[j + 1] - 1, now[-1] - 1))
+        row, best = now, max(best, *now)
+    return best
+
+
+def test_encoder_travels_to_workers_without_the_package(tmp_path):
+    """Two tasks of one worker bring the code twice and share one encoder."""
+    (tmp_path / "task").write_bytes(cloudpickle.dumps(token_codes._encoder))
+    work = ("import pickle, sys; sys.path = [p for p in sys.path if p]; load = lambda: pickle.load(open('task', 'rb'))\n"
+            f"first, second = (load()({TOKENIZER!r}, 1) for _ in range(2))\n"
+            "assert first is second and 'cohortlens' not in sys.modules")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", work], cwd=tmp_path, env=env, check=True)
