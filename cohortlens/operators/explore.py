@@ -3,9 +3,11 @@ distinct persons and lifestyle transitions."""
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
@@ -13,6 +15,7 @@ from cohortlens.functions import features as fx
 from cohortlens.functions.labels import pct, value_text
 from cohortlens.operators.sequence import next_in_order
 from cohortlens.operators.summaries import RISK_FLAGS, share_of_total
+from cohortlens.session import ensure_checkpoint_dir
 
 
 def value_distribution(current: DataFrame, cols=("age", "smk_stat_type_cd", "drk_yn"),
@@ -37,59 +40,67 @@ def value_distribution(current: DataFrame, cols=("age", "smk_stat_type_cd", "drk
 
 
 def pairwise_correlations(clean: DataFrame, cols=None) -> DataFrame:
-    """Pearson correlation of every column pair, overall and per heart-risk group.
-
-    Each row is unpivoted into the pairs whose two values are present, and
-    one aggregate per (risk group, pair) keeps the count, means and
-    population (co)variances - Spark's streaming moment updates, numerically
-    stable, with partial aggregation.  The overall figures merge the two
-    groups' moments exactly (within-group plus between-group terms) over
-    the tiny aggregated table.  ``r`` is null when fewer than two rows
-    qualify or a column is constant.
+    """Pearson correlation of every column pair, overall and per heart-risk group,
+    over the rows that have both values (NaN counts as missing).
+
+    Each batch of rows gives one small matrix of counts, means and centred sums of
+    products, from which missing values are masked out.  The matrices merge exactly
+    (within-batch plus between-batch terms), so a row is never copied into its
+    pairs.  ``r`` is null when fewer than two rows qualify or a column is constant.
     """
     cols = P.CORRELATION_COLUMNS if cols is None else list(cols)
-    pairs = list(combinations(cols, 2))
-    items = [F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                      F.col(x).cast("double").alias("vx"), F.col(y).cast("double").alias("vy"))
-             for x, y in pairs]
-    long = clean.select(fx.heart_disease_risk().alias("_risk"), F.inline(F.array(*items)))
-    # Pairs without common values stay, with n = 0.
-    both = F.col("vx").isNotNull() & F.col("vy").isNotNull()
-    long = long.withColumns({"vx": F.when(both, F.col("vx")), "vy": F.when(both, F.col("vy"))})
-    g = long.groupBy("_risk", "x", "y").agg(
-        F.count("vx").alias("n"),
-        F.avg("vx").alias("mx"), F.avg("vy").alias("my"),
-        F.var_pop("vx").alias("vx"), F.var_pop("vy").alias("vy"),
-        F.covar_pop("vx", "vy").alias("cxy"),
-    )
-
-    def r_of(n, m2x, m2y, cxy, constant):
-        ok = (n >= 2) & ~constant & (m2x > 0) & (m2y > 0)
-        return F.when(ok, F.try_divide(cxy, F.sqrt(m2x * m2y)))
-
-    per_group = g.select(
-        F.when(F.col("_risk") == 1, "high").otherwise("low").alias("group_name"), "x", "y", "n",
-        r_of(F.col("n"), F.col("vx"), F.col("vy"), F.col("cxy"),
-             (F.col("vx") == 0) | (F.col("vy") == 0)).alias("r"))
-    w = Window.partitionBy("x", "y")
-    merged = g.withColumns({
-        "_n": F.sum("n").over(w),
-        "_mx": F.try_divide(F.sum(F.col("n") * F.col("mx")).over(w), F.sum("n").over(w)),
-        "_my": F.try_divide(F.sum(F.col("n") * F.col("my")).over(w), F.sum("n").over(w)),
-    })
-    overall = merged.groupBy("x", "y").agg(
-        F.first("_n").alias("n"),
-        F.sum(F.col("n") * F.col("vx") + F.col("n") * (F.col("mx") - F.col("_mx")) ** 2).alias("m2x"),
-        F.sum(F.col("n") * F.col("vy") + F.col("n") * (F.col("my") - F.col("_my")) ** 2).alias("m2y"),
-        F.sum(F.col("n") * F.col("cxy")
-              + F.col("n") * (F.col("mx") - F.col("_mx")) * (F.col("my") - F.col("_my"))).alias("c"),
-        ((F.max("vx") == 0) & (F.max("mx") == F.min("mx"))).alias("_cx"),
-        ((F.max("vy") == 0) & (F.max("my") == F.min("my"))).alias("_cy"),
-    )
-    overall = overall.select(
-        F.lit("all").alias("group_name"), "x", "y", F.col("n").cast("long").alias("n"),
-        r_of(F.col("n"), F.col("m2x"), F.col("m2y"), F.col("c"), F.col("_cx") | F.col("_cy")).alias("r"))
-    return per_group.unionByName(overall)
+    ensure_checkpoint_dir(clean.sparkSession)
+    high = F.when(fx.heart_disease_risk() == 1, "high").otherwise("low")
+    parts = clean.select(high.alias("group_name"), *[F.col(c).cast("double") for c in cols]).mapInArrow(
+        _pair_moments(cols), f"group_name string, x string, y string, n long, {', '.join(f'{m} double' for m in _MOMENTS)}")
+    # A few hundred rows per batch of input, read by both aggregates below.
+    parts = parts.checkpoint().withColumn("group_name", F.explode(F.array("group_name", F.lit("all"))))
+    keys = ["group_name", "x", "y"]
+    means = parts.groupBy(keys).agg(F.sum("n").alias("total"), *[
+        F.coalesce(F.try_divide(F.sum(F.col("n") * F.col(m)), F.sum("n")), F.lit(0.0)).alias(f"all_{m}") for m in ("mx", "my")])
+    dx, dy = F.col("mx") - F.col("all_mx"), F.col("my") - F.col("all_my")
+    # One row per group and pair of columns.
+    merged = parts.join(F.broadcast(means), keys).groupBy(*keys, F.col("total").alias("n")).agg(
+        F.sum(F.col("xx") + F.col("n") * dx * dx).alias("xx"), F.sum(F.col("yy") + F.col("n") * dy * dy).alias("yy"),
+        F.sum(F.col("xy") + F.col("n") * dx * dy).alias("xy"),
+        ((F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))).alias("varied"))
+    return merged.select(*keys, "n", F.when(
+        (F.col("n") >= 2) & F.col("varied"), F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy"))).alias("r"))
+
+
+# Means, centred sums of squares and products, and ranges of a pair of columns.
+_MOMENTS = ("mx", "my", "xx", "yy", "xy", "low_x", "high_x", "low_y", "high_y")
+
+
+def _pair_moments(cols: list[str]):
+    """Per batch and risk group, the moments of all column pairs."""
+    left, right = np.triu_indices(len(cols), 1)
+    names = np.array(cols, dtype=object)
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = np.array(batch.column(0).to_pylist())
+            values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns[1:]])
+            for group in np.unique(groups):
+                v = values[groups == group]
+                there = ~np.isnan(v)
+                known = there.astype(float)
+                # Sums are taken around the batch's means, which keeps them exact.
+                centre = np.where(there, v, 0).sum(0) / np.maximum(known.sum(0), 1)
+                c = np.where(there, v - centre, 0)
+                n, total, square = known.T @ known, c.T @ known, (c * c).T @ known
+                mean = total / np.maximum(n, 1)
+                spread, product = square - total * mean, c.T @ c - total * mean.T
+                low, high = (np.array([pick(np.where(there & there[:, [j]], v, worst), axis=0) for j in range(len(cols))]).T
+                             for pick, worst in ((np.min, np.inf), (np.max, -np.inf)))
+                mean = mean + centre[:, None]
+                out = [m[i, j] for m in (mean, spread) for i, j in ((left, right), (right, left))]
+                out += [product[left, right], low[left, right], high[left, right], low[right, left], high[right, left]]
+                yield pa.record_batch([pa.array([group] * len(left)), pa.array(names[left]), pa.array(names[right]),
+                                       pa.array(n[left, right].astype(np.int64)), *map(pa.array, out)],
+                                      ["group_name", "x", "y", "n", *_MOMENTS])
+
+    return moments
 
 
 def high_risk_profile(clean: DataFrame) -> DataFrame:

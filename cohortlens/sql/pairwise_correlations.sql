@@ -1,561 +1,19 @@
 WITH
 /*clean_records*/,
-risk AS (
-  SELECT *, CASE WHEN bp_high_flag = 1 OR blds_high_flag = 1 OR liver_risk_flag = 1 THEN 1 ELSE 0 END AS heart_risk
+measured AS (
+  SELECT record_id, CASE WHEN 1 IN (bp_high_flag, blds_high_flag, liver_risk_flag) THEN 'high' ELSE 'low' END AS risk,
+         unnest(['age', 'bmi', 'waistline', 'sbp', 'dbp', 'blds', 'tot_chole', 'hdl_chole', 'ldl_chole', 'triglyceride',
+                 'sgot_ast', 'sgot_alt', 'gamma_gtp']) AS name,
+         unnest([age::DOUBLE, bmi, waistline, sbp, dbp, blds, tot_chole, hdl_chole, ldl_chole, triglyceride,
+                 sgot_ast, sgot_alt, gamma_gtp]) AS v,
+         unnest(range(13)) AS place
   FROM clean
 ),
-grouped AS (
-  SELECT 'all' AS group_name, age::DOUBLE AS age, bmi, waistline, sbp::DOUBLE AS sbp, dbp::DOUBLE AS dbp, blds::DOUBLE AS blds,
-         tot_chole::DOUBLE AS tot_chole, hdl_chole::DOUBLE AS hdl_chole, ldl_chole::DOUBLE AS ldl_chole,
-         triglyceride::DOUBLE AS triglyceride, sgot_ast::DOUBLE AS sgot_ast, sgot_alt::DOUBLE AS sgot_alt, gamma_gtp::DOUBLE AS gamma_gtp
-  FROM risk
-  UNION ALL
-  SELECT CASE WHEN heart_risk = 1 THEN 'high' ELSE 'low' END, age::DOUBLE, bmi, waistline, sbp::DOUBLE, dbp::DOUBLE, blds::DOUBLE,
-         tot_chole::DOUBLE, hdl_chole::DOUBLE, ldl_chole::DOUBLE, triglyceride::DOUBLE, sgot_ast::DOUBLE, sgot_alt::DOUBLE, gamma_gtp::DOUBLE
-  FROM risk
+paired AS (
+  SELECT unnest(['all', a.risk]) AS group_name, a.name AS x, b.name AS y,
+         CASE WHEN b.v IS NOT NULL THEN a.v END AS vx, CASE WHEN a.v IS NOT NULL THEN b.v END AS vy
+  FROM measured a JOIN measured b ON a.record_id = b.record_id AND a.place < b.place
 )
-  SELECT g.group_name, 'age' AS x, 'bmi' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND bmi IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE bmi IS NOT NULL) > 0
-               AND stddev_samp(bmi) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, bmi) / (stddev_samp(age) FILTER (WHERE bmi IS NOT NULL) * stddev_samp(bmi) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'waistline' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND waistline IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE waistline IS NOT NULL) > 0
-               AND stddev_samp(waistline) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, waistline) / (stddev_samp(age) FILTER (WHERE waistline IS NOT NULL) * stddev_samp(waistline) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'sbp' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND sbp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE sbp IS NOT NULL) > 0
-               AND stddev_samp(sbp) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, sbp) / (stddev_samp(age) FILTER (WHERE sbp IS NOT NULL) * stddev_samp(sbp) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'dbp' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND dbp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE dbp IS NOT NULL) > 0
-               AND stddev_samp(dbp) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, dbp) / (stddev_samp(age) FILTER (WHERE dbp IS NOT NULL) * stddev_samp(dbp) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'blds' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND blds IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE blds IS NOT NULL) > 0
-               AND stddev_samp(blds) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, blds) / (stddev_samp(age) FILTER (WHERE blds IS NOT NULL) * stddev_samp(blds) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'tot_chole' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND tot_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE tot_chole IS NOT NULL) > 0
-               AND stddev_samp(tot_chole) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, tot_chole) / (stddev_samp(age) FILTER (WHERE tot_chole IS NOT NULL) * stddev_samp(tot_chole) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'hdl_chole' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND hdl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-               AND stddev_samp(hdl_chole) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, hdl_chole) / (stddev_samp(age) FILTER (WHERE hdl_chole IS NOT NULL) * stddev_samp(hdl_chole) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'ldl_chole' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND ldl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-               AND stddev_samp(ldl_chole) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, ldl_chole) / (stddev_samp(age) FILTER (WHERE ldl_chole IS NOT NULL) * stddev_samp(ldl_chole) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'triglyceride' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND triglyceride IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE triglyceride IS NOT NULL) > 0
-               AND stddev_samp(triglyceride) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, triglyceride) / (stddev_samp(age) FILTER (WHERE triglyceride IS NOT NULL) * stddev_samp(triglyceride) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, sgot_ast) / (stddev_samp(age) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, sgot_alt) / (stddev_samp(age) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'age' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE age IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(age) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE age IS NOT NULL) > 0
-              THEN covar_samp(age, gamma_gtp) / (stddev_samp(age) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE age IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'waistline' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND waistline IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE waistline IS NOT NULL) > 0
-               AND stddev_samp(waistline) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, waistline) / (stddev_samp(bmi) FILTER (WHERE waistline IS NOT NULL) * stddev_samp(waistline) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'sbp' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND sbp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE sbp IS NOT NULL) > 0
-               AND stddev_samp(sbp) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, sbp) / (stddev_samp(bmi) FILTER (WHERE sbp IS NOT NULL) * stddev_samp(sbp) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'dbp' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND dbp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE dbp IS NOT NULL) > 0
-               AND stddev_samp(dbp) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, dbp) / (stddev_samp(bmi) FILTER (WHERE dbp IS NOT NULL) * stddev_samp(dbp) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'blds' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND blds IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE blds IS NOT NULL) > 0
-               AND stddev_samp(blds) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, blds) / (stddev_samp(bmi) FILTER (WHERE blds IS NOT NULL) * stddev_samp(blds) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'tot_chole' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND tot_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE tot_chole IS NOT NULL) > 0
-               AND stddev_samp(tot_chole) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, tot_chole) / (stddev_samp(bmi) FILTER (WHERE tot_chole IS NOT NULL) * stddev_samp(tot_chole) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'hdl_chole' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND hdl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-               AND stddev_samp(hdl_chole) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, hdl_chole) / (stddev_samp(bmi) FILTER (WHERE hdl_chole IS NOT NULL) * stddev_samp(hdl_chole) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'ldl_chole' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND ldl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-               AND stddev_samp(ldl_chole) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, ldl_chole) / (stddev_samp(bmi) FILTER (WHERE ldl_chole IS NOT NULL) * stddev_samp(ldl_chole) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'triglyceride' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND triglyceride IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE triglyceride IS NOT NULL) > 0
-               AND stddev_samp(triglyceride) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, triglyceride) / (stddev_samp(bmi) FILTER (WHERE triglyceride IS NOT NULL) * stddev_samp(triglyceride) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, sgot_ast) / (stddev_samp(bmi) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, sgot_alt) / (stddev_samp(bmi) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'bmi' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(bmi) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE bmi IS NOT NULL) > 0
-              THEN covar_samp(bmi, gamma_gtp) / (stddev_samp(bmi) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE bmi IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'sbp' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND sbp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE sbp IS NOT NULL) > 0
-               AND stddev_samp(sbp) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, sbp) / (stddev_samp(waistline) FILTER (WHERE sbp IS NOT NULL) * stddev_samp(sbp) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'dbp' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND dbp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE dbp IS NOT NULL) > 0
-               AND stddev_samp(dbp) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, dbp) / (stddev_samp(waistline) FILTER (WHERE dbp IS NOT NULL) * stddev_samp(dbp) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'blds' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND blds IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE blds IS NOT NULL) > 0
-               AND stddev_samp(blds) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, blds) / (stddev_samp(waistline) FILTER (WHERE blds IS NOT NULL) * stddev_samp(blds) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'tot_chole' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND tot_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE tot_chole IS NOT NULL) > 0
-               AND stddev_samp(tot_chole) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, tot_chole) / (stddev_samp(waistline) FILTER (WHERE tot_chole IS NOT NULL) * stddev_samp(tot_chole) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'hdl_chole' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND hdl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-               AND stddev_samp(hdl_chole) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, hdl_chole) / (stddev_samp(waistline) FILTER (WHERE hdl_chole IS NOT NULL) * stddev_samp(hdl_chole) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'ldl_chole' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND ldl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-               AND stddev_samp(ldl_chole) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, ldl_chole) / (stddev_samp(waistline) FILTER (WHERE ldl_chole IS NOT NULL) * stddev_samp(ldl_chole) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'triglyceride' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND triglyceride IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE triglyceride IS NOT NULL) > 0
-               AND stddev_samp(triglyceride) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, triglyceride) / (stddev_samp(waistline) FILTER (WHERE triglyceride IS NOT NULL) * stddev_samp(triglyceride) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, sgot_ast) / (stddev_samp(waistline) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, sgot_alt) / (stddev_samp(waistline) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'waistline' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE waistline IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(waistline) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE waistline IS NOT NULL) > 0
-              THEN covar_samp(waistline, gamma_gtp) / (stddev_samp(waistline) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE waistline IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sbp' AS x, 'dbp' AS y,
-         count(*) FILTER (WHERE sbp IS NOT NULL AND dbp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sbp) FILTER (WHERE dbp IS NOT NULL) > 0
-               AND stddev_samp(dbp) FILTER (WHERE sbp IS NOT NULL) > 0
-              THEN covar_samp(sbp, dbp) / (stddev_samp(sbp) FILTER (WHERE dbp IS NOT NULL) * stddev_samp(dbp) FILTER (WHERE sbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sbp' AS x, 'blds' AS y,
-         count(*) FILTER (WHERE sbp IS NOT NULL AND blds IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sbp) FILTER (WHERE blds IS NOT NULL) > 0
-               AND stddev_samp(blds) FILTER (WHERE sbp IS NOT NULL) > 0
-              THEN covar_samp(sbp, blds) / (stddev_samp(sbp) FILTER (WHERE blds IS NOT NULL) * stddev_samp(blds) FILTER (WHERE sbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sbp' AS x, 'tot_chole' AS y,
-         count(*) FILTER (WHERE sbp IS NOT NULL AND tot_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sbp) FILTER (WHERE tot_chole IS NOT NULL) > 0
-               AND stddev_samp(tot_chole) FILTER (WHERE sbp IS NOT NULL) > 0
-              THEN covar_samp(sbp, tot_chole) / (stddev_samp(sbp) FILTER (WHERE tot_chole IS NOT NULL) * stddev_samp(tot_chole) FILTER (WHERE sbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sbp' AS x, 'hdl_chole' AS y,
-         count(*) FILTER (WHERE sbp IS NOT NULL AND hdl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sbp) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-               AND stddev_samp(hdl_chole) FILTER (WHERE sbp IS NOT NULL) > 0
-              THEN covar_samp(sbp, hdl_chole) / (stddev_samp(sbp) FILTER (WHERE hdl_chole IS NOT NULL) * stddev_samp(hdl_chole) FILTER (WHERE sbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sbp' AS x, 'ldl_chole' AS y,
-         count(*) FILTER (WHERE sbp IS NOT NULL AND ldl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sbp) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-               AND stddev_samp(ldl_chole) FILTER (WHERE sbp IS NOT NULL) > 0
-              THEN covar_samp(sbp, ldl_chole) / (stddev_samp(sbp) FILTER (WHERE ldl_chole IS NOT NULL) * stddev_samp(ldl_chole) FILTER (WHERE sbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sbp' AS x, 'triglyceride' AS y,
-         count(*) FILTER (WHERE sbp IS NOT NULL AND triglyceride IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sbp) FILTER (WHERE triglyceride IS NOT NULL) > 0
-               AND stddev_samp(triglyceride) FILTER (WHERE sbp IS NOT NULL) > 0
-              THEN covar_samp(sbp, triglyceride) / (stddev_samp(sbp) FILTER (WHERE triglyceride IS NOT NULL) * stddev_samp(triglyceride) FILTER (WHERE sbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sbp' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE sbp IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sbp) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE sbp IS NOT NULL) > 0
-              THEN covar_samp(sbp, sgot_ast) / (stddev_samp(sbp) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE sbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sbp' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE sbp IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sbp) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE sbp IS NOT NULL) > 0
-              THEN covar_samp(sbp, sgot_alt) / (stddev_samp(sbp) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE sbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sbp' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE sbp IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sbp) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE sbp IS NOT NULL) > 0
-              THEN covar_samp(sbp, gamma_gtp) / (stddev_samp(sbp) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE sbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'dbp' AS x, 'blds' AS y,
-         count(*) FILTER (WHERE dbp IS NOT NULL AND blds IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(dbp) FILTER (WHERE blds IS NOT NULL) > 0
-               AND stddev_samp(blds) FILTER (WHERE dbp IS NOT NULL) > 0
-              THEN covar_samp(dbp, blds) / (stddev_samp(dbp) FILTER (WHERE blds IS NOT NULL) * stddev_samp(blds) FILTER (WHERE dbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'dbp' AS x, 'tot_chole' AS y,
-         count(*) FILTER (WHERE dbp IS NOT NULL AND tot_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(dbp) FILTER (WHERE tot_chole IS NOT NULL) > 0
-               AND stddev_samp(tot_chole) FILTER (WHERE dbp IS NOT NULL) > 0
-              THEN covar_samp(dbp, tot_chole) / (stddev_samp(dbp) FILTER (WHERE tot_chole IS NOT NULL) * stddev_samp(tot_chole) FILTER (WHERE dbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'dbp' AS x, 'hdl_chole' AS y,
-         count(*) FILTER (WHERE dbp IS NOT NULL AND hdl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(dbp) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-               AND stddev_samp(hdl_chole) FILTER (WHERE dbp IS NOT NULL) > 0
-              THEN covar_samp(dbp, hdl_chole) / (stddev_samp(dbp) FILTER (WHERE hdl_chole IS NOT NULL) * stddev_samp(hdl_chole) FILTER (WHERE dbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'dbp' AS x, 'ldl_chole' AS y,
-         count(*) FILTER (WHERE dbp IS NOT NULL AND ldl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(dbp) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-               AND stddev_samp(ldl_chole) FILTER (WHERE dbp IS NOT NULL) > 0
-              THEN covar_samp(dbp, ldl_chole) / (stddev_samp(dbp) FILTER (WHERE ldl_chole IS NOT NULL) * stddev_samp(ldl_chole) FILTER (WHERE dbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'dbp' AS x, 'triglyceride' AS y,
-         count(*) FILTER (WHERE dbp IS NOT NULL AND triglyceride IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(dbp) FILTER (WHERE triglyceride IS NOT NULL) > 0
-               AND stddev_samp(triglyceride) FILTER (WHERE dbp IS NOT NULL) > 0
-              THEN covar_samp(dbp, triglyceride) / (stddev_samp(dbp) FILTER (WHERE triglyceride IS NOT NULL) * stddev_samp(triglyceride) FILTER (WHERE dbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'dbp' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE dbp IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(dbp) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE dbp IS NOT NULL) > 0
-              THEN covar_samp(dbp, sgot_ast) / (stddev_samp(dbp) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE dbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'dbp' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE dbp IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(dbp) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE dbp IS NOT NULL) > 0
-              THEN covar_samp(dbp, sgot_alt) / (stddev_samp(dbp) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE dbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'dbp' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE dbp IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(dbp) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE dbp IS NOT NULL) > 0
-              THEN covar_samp(dbp, gamma_gtp) / (stddev_samp(dbp) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE dbp IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'blds' AS x, 'tot_chole' AS y,
-         count(*) FILTER (WHERE blds IS NOT NULL AND tot_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(blds) FILTER (WHERE tot_chole IS NOT NULL) > 0
-               AND stddev_samp(tot_chole) FILTER (WHERE blds IS NOT NULL) > 0
-              THEN covar_samp(blds, tot_chole) / (stddev_samp(blds) FILTER (WHERE tot_chole IS NOT NULL) * stddev_samp(tot_chole) FILTER (WHERE blds IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'blds' AS x, 'hdl_chole' AS y,
-         count(*) FILTER (WHERE blds IS NOT NULL AND hdl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(blds) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-               AND stddev_samp(hdl_chole) FILTER (WHERE blds IS NOT NULL) > 0
-              THEN covar_samp(blds, hdl_chole) / (stddev_samp(blds) FILTER (WHERE hdl_chole IS NOT NULL) * stddev_samp(hdl_chole) FILTER (WHERE blds IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'blds' AS x, 'ldl_chole' AS y,
-         count(*) FILTER (WHERE blds IS NOT NULL AND ldl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(blds) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-               AND stddev_samp(ldl_chole) FILTER (WHERE blds IS NOT NULL) > 0
-              THEN covar_samp(blds, ldl_chole) / (stddev_samp(blds) FILTER (WHERE ldl_chole IS NOT NULL) * stddev_samp(ldl_chole) FILTER (WHERE blds IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'blds' AS x, 'triglyceride' AS y,
-         count(*) FILTER (WHERE blds IS NOT NULL AND triglyceride IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(blds) FILTER (WHERE triglyceride IS NOT NULL) > 0
-               AND stddev_samp(triglyceride) FILTER (WHERE blds IS NOT NULL) > 0
-              THEN covar_samp(blds, triglyceride) / (stddev_samp(blds) FILTER (WHERE triglyceride IS NOT NULL) * stddev_samp(triglyceride) FILTER (WHERE blds IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'blds' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE blds IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(blds) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE blds IS NOT NULL) > 0
-              THEN covar_samp(blds, sgot_ast) / (stddev_samp(blds) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE blds IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'blds' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE blds IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(blds) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE blds IS NOT NULL) > 0
-              THEN covar_samp(blds, sgot_alt) / (stddev_samp(blds) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE blds IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'blds' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE blds IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(blds) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE blds IS NOT NULL) > 0
-              THEN covar_samp(blds, gamma_gtp) / (stddev_samp(blds) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE blds IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'tot_chole' AS x, 'hdl_chole' AS y,
-         count(*) FILTER (WHERE tot_chole IS NOT NULL AND hdl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(tot_chole) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-               AND stddev_samp(hdl_chole) FILTER (WHERE tot_chole IS NOT NULL) > 0
-              THEN covar_samp(tot_chole, hdl_chole) / (stddev_samp(tot_chole) FILTER (WHERE hdl_chole IS NOT NULL) * stddev_samp(hdl_chole) FILTER (WHERE tot_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'tot_chole' AS x, 'ldl_chole' AS y,
-         count(*) FILTER (WHERE tot_chole IS NOT NULL AND ldl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(tot_chole) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-               AND stddev_samp(ldl_chole) FILTER (WHERE tot_chole IS NOT NULL) > 0
-              THEN covar_samp(tot_chole, ldl_chole) / (stddev_samp(tot_chole) FILTER (WHERE ldl_chole IS NOT NULL) * stddev_samp(ldl_chole) FILTER (WHERE tot_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'tot_chole' AS x, 'triglyceride' AS y,
-         count(*) FILTER (WHERE tot_chole IS NOT NULL AND triglyceride IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(tot_chole) FILTER (WHERE triglyceride IS NOT NULL) > 0
-               AND stddev_samp(triglyceride) FILTER (WHERE tot_chole IS NOT NULL) > 0
-              THEN covar_samp(tot_chole, triglyceride) / (stddev_samp(tot_chole) FILTER (WHERE triglyceride IS NOT NULL) * stddev_samp(triglyceride) FILTER (WHERE tot_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'tot_chole' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE tot_chole IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(tot_chole) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE tot_chole IS NOT NULL) > 0
-              THEN covar_samp(tot_chole, sgot_ast) / (stddev_samp(tot_chole) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE tot_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'tot_chole' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE tot_chole IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(tot_chole) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE tot_chole IS NOT NULL) > 0
-              THEN covar_samp(tot_chole, sgot_alt) / (stddev_samp(tot_chole) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE tot_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'tot_chole' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE tot_chole IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(tot_chole) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE tot_chole IS NOT NULL) > 0
-              THEN covar_samp(tot_chole, gamma_gtp) / (stddev_samp(tot_chole) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE tot_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'hdl_chole' AS x, 'ldl_chole' AS y,
-         count(*) FILTER (WHERE hdl_chole IS NOT NULL AND ldl_chole IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(hdl_chole) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-               AND stddev_samp(ldl_chole) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-              THEN covar_samp(hdl_chole, ldl_chole) / (stddev_samp(hdl_chole) FILTER (WHERE ldl_chole IS NOT NULL) * stddev_samp(ldl_chole) FILTER (WHERE hdl_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'hdl_chole' AS x, 'triglyceride' AS y,
-         count(*) FILTER (WHERE hdl_chole IS NOT NULL AND triglyceride IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(hdl_chole) FILTER (WHERE triglyceride IS NOT NULL) > 0
-               AND stddev_samp(triglyceride) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-              THEN covar_samp(hdl_chole, triglyceride) / (stddev_samp(hdl_chole) FILTER (WHERE triglyceride IS NOT NULL) * stddev_samp(triglyceride) FILTER (WHERE hdl_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'hdl_chole' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE hdl_chole IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(hdl_chole) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-              THEN covar_samp(hdl_chole, sgot_ast) / (stddev_samp(hdl_chole) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE hdl_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'hdl_chole' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE hdl_chole IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(hdl_chole) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-              THEN covar_samp(hdl_chole, sgot_alt) / (stddev_samp(hdl_chole) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE hdl_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'hdl_chole' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE hdl_chole IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(hdl_chole) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE hdl_chole IS NOT NULL) > 0
-              THEN covar_samp(hdl_chole, gamma_gtp) / (stddev_samp(hdl_chole) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE hdl_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'ldl_chole' AS x, 'triglyceride' AS y,
-         count(*) FILTER (WHERE ldl_chole IS NOT NULL AND triglyceride IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(ldl_chole) FILTER (WHERE triglyceride IS NOT NULL) > 0
-               AND stddev_samp(triglyceride) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-              THEN covar_samp(ldl_chole, triglyceride) / (stddev_samp(ldl_chole) FILTER (WHERE triglyceride IS NOT NULL) * stddev_samp(triglyceride) FILTER (WHERE ldl_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'ldl_chole' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE ldl_chole IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(ldl_chole) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-              THEN covar_samp(ldl_chole, sgot_ast) / (stddev_samp(ldl_chole) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE ldl_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'ldl_chole' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE ldl_chole IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(ldl_chole) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-              THEN covar_samp(ldl_chole, sgot_alt) / (stddev_samp(ldl_chole) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE ldl_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'ldl_chole' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE ldl_chole IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(ldl_chole) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE ldl_chole IS NOT NULL) > 0
-              THEN covar_samp(ldl_chole, gamma_gtp) / (stddev_samp(ldl_chole) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE ldl_chole IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'triglyceride' AS x, 'sgot_ast' AS y,
-         count(*) FILTER (WHERE triglyceride IS NOT NULL AND sgot_ast IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(triglyceride) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-               AND stddev_samp(sgot_ast) FILTER (WHERE triglyceride IS NOT NULL) > 0
-              THEN covar_samp(triglyceride, sgot_ast) / (stddev_samp(triglyceride) FILTER (WHERE sgot_ast IS NOT NULL) * stddev_samp(sgot_ast) FILTER (WHERE triglyceride IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'triglyceride' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE triglyceride IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(triglyceride) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE triglyceride IS NOT NULL) > 0
-              THEN covar_samp(triglyceride, sgot_alt) / (stddev_samp(triglyceride) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE triglyceride IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'triglyceride' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE triglyceride IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(triglyceride) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE triglyceride IS NOT NULL) > 0
-              THEN covar_samp(triglyceride, gamma_gtp) / (stddev_samp(triglyceride) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE triglyceride IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sgot_ast' AS x, 'sgot_alt' AS y,
-         count(*) FILTER (WHERE sgot_ast IS NOT NULL AND sgot_alt IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sgot_ast) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-               AND stddev_samp(sgot_alt) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-              THEN covar_samp(sgot_ast, sgot_alt) / (stddev_samp(sgot_ast) FILTER (WHERE sgot_alt IS NOT NULL) * stddev_samp(sgot_alt) FILTER (WHERE sgot_ast IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sgot_ast' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE sgot_ast IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sgot_ast) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE sgot_ast IS NOT NULL) > 0
-              THEN covar_samp(sgot_ast, gamma_gtp) / (stddev_samp(sgot_ast) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE sgot_ast IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
-UNION ALL
-  SELECT g.group_name, 'sgot_alt' AS x, 'gamma_gtp' AS y,
-         count(*) FILTER (WHERE sgot_alt IS NOT NULL AND gamma_gtp IS NOT NULL)::BIGINT AS n,
-         CASE WHEN stddev_samp(sgot_alt) FILTER (WHERE gamma_gtp IS NOT NULL) > 0
-               AND stddev_samp(gamma_gtp) FILTER (WHERE sgot_alt IS NOT NULL) > 0
-              THEN covar_samp(sgot_alt, gamma_gtp) / (stddev_samp(sgot_alt) FILTER (WHERE gamma_gtp IS NOT NULL) * stddev_samp(gamma_gtp) FILTER (WHERE sgot_alt IS NOT NULL)) END AS r
-  FROM grouped g GROUP BY g.group_name
+SELECT group_name, x, y, count(vx) AS n,
+       CASE WHEN count(vx) > 1 AND min(vx) < max(vx) AND min(vy) < max(vy) THEN corr(vx, vy) END AS r
+FROM paired GROUP BY group_name, x, y

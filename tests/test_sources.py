@@ -33,6 +33,23 @@ def test_read_text_files_numbers_lines(spark, tmp_path):
     assert kinds == ["accepted", "accepted", "accepted", "blank", "field_count", "header"]
 
 
+def test_large_files_are_numbered_by_many_tasks(spark, tmp_path):
+    """Made-up lines of all lengths, some empty, some ending in a carriage return."""
+    texts = {f"{name}.txt": [f"{i} " + "é" * (i * 7 % 50) + "\r" * (i % 3 == 0) if i % 5 else "" for i in range(n)]
+             for name, n in (("long", 5000), ("short", 3), ("none", 0))}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("".join(line + "\n" for line in lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9999")
+    try:
+        read = read_text_files(spark, str(tmp_path))
+        assert read.select(F.spark_partition_id()).distinct().count() > 10
+        got = {(os.path.basename(r.file_name), r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, n): line for name, lines in texts.items() for n, line in enumerate(lines, 1)}
+
+
 def test_external_table_and_materialize(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     path = str(tmp_path / "t")
