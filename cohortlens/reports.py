@@ -539,6 +539,18 @@ def clean_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return apply_new_files(spark, tables.table_path(folder, "checkups"), _named_store(spark, "clean-upsert", folder))
 
 
+def center_year_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every center's current records, one extract per exam year, at a fixed
+    place, and describe the extracts as read back from there."""
+    from cohortlens.plans import extracts
+
+    path = _exports(spark, "center-extracts", folder)
+    clean = _clean(spark, folder)
+    extracts.store_extracts(clean, path)
+    spark.catalog.refreshByPath(path)
+    return extracts.describe_extracts(extracts.read_extracts(spark, path, clean))
+
+
 def monthly_report_history(spark: SparkSession, folder: str) -> DataFrame:
     """The lifestyle report as it stood at each month's end, before later
     corrections and late records.  The stored history grows with each new load."""
