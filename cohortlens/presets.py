@@ -83,6 +83,10 @@ RANGE_COLUMNS = [
 # Standard text codes; anything else (not null) is a variant.
 STANDARD_CODES = {"sex": ("Male", "Female"), "drk_yn": ("Y", "N")}
 
+# Spellings of each standard code, in lower case.
+SEX_SPELLINGS = {"Male": ("m", "male"), "Female": ("f", "female")}
+DRINKING_SPELLINGS = {"Y": ("y", "yes"), "N": ("n", "no")}
+
 # Fixed binary encodings: sex 'Female' -> 0 else 1; drinking 'Y' -> 1 else 0.
 FEMALE_CODE = "Female"
 

@@ -240,6 +240,38 @@ def exam_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     return explore.exam_day_counts(tables.checkups(spark, folder))
 
 
+def _harmonized_folder(spark: SparkSession, folder: str) -> str:
+    """Where the harmonised records of the present check-ups are stored."""
+    from cohortlens.operators.harmonize import harmonize
+
+    return stored_folder(spark, _store(spark, "harmonized", folder),
+                         lambda: harmonize(_clean(spark, folder), keep=_KEEP))
+
+
+def harmonized_cohort_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current record with unified codes, no impossible values and filled gaps,
+    and the names of the columns that changed.  Table ``harmonized_cohort`` then
+    names the stored records, with their load columns."""
+    from cohortlens.sources.catalog import external_table
+
+    stored = external_table(spark, "harmonized_cohort", _harmonized_folder(spark, folder))
+    return stored.drop(*_KEEP)
+
+
+def smoker_matched_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each smoker's record with the like non-smoker's record nearest in time, and the
+    heart risk of both.  The shares at risk are exported as report ``matched_smoking_risk``."""
+    from cohortlens.plans import smoking
+    from cohortlens.plans.baseline import export_reports
+
+    pairs = spark.read.parquet(stored_folder(
+        spark, _store(spark, "smoker-controls", folder),
+        lambda: smoking.match_smokers(spark.read.parquet(_harmonized_folder(spark, folder)))))
+    export_reports(spark, {"matched_smoking_risk": smoking.risk_shares(pairs)},
+                   _exports(spark, "smoker-controls", folder), {"matched_smoking_risk"})
+    return pairs
+
+
 # -- uploads and ingest -------------------------------------------------------------
 
 def _fingerprint(spark: SparkSession, folder: str) -> str:

@@ -1,10 +1,11 @@
 """Reference SQL (DuckDB dialect) for the reports whose result SQL can state.
 
 Each ``<report>.sql`` file computes one report from the raw tables,
-registered as views under their own names.  The marker
-``/*clean_records*/`` stands for the shared CTEs in ``clean_records.sql``:
-``cur`` (one current row per record) and ``clean`` (``cur`` with the
-derived features and outlier flags).  The tests run these statements in
+registered as views under their own names.  Two markers stand for the shared
+CTEs in the file of that name.  ``/*clean_records*/`` gives ``cur`` (one current
+row per record) and ``clean`` (``cur`` with the derived features and outlier
+flags); ``/*harmonized_records*/`` gives ``cur`` and ``filled`` (``cur`` with
+unified codes and no gaps).  The tests run these statements in
 DuckDB and compare their rows with the Spark reports.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-MARKER = "/*clean_records*/"
+SHARED = ("clean_records", "harmonized_records")
 
 
 def names() -> list[str]:
@@ -20,7 +21,7 @@ def names() -> list[str]:
     out = []
     for entry in resources.files(__name__).iterdir():
         n = entry.name
-        if n.endswith(".sql") and n != "clean_records.sql":
+        if n.endswith(".sql") and n[:-4] not in SHARED:
             out.append(n[:-4])
     return sorted(out)
 
@@ -28,7 +29,8 @@ def names() -> list[str]:
 def load(name: str) -> str:
     """The full SQL statement for report ``name``."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
-    if MARKER in text:
-        prelude = resources.files(__name__).joinpath("clean_records.sql").read_text().strip()
-        text = text.replace(MARKER, prelude)
+    for shared in SHARED:
+        if f"/*{shared}*/" in text:
+            prelude = resources.files(__name__).joinpath(f"{shared}.sql").read_text().strip()
+            text = text.replace(f"/*{shared}*/", prelude)
     return text
