@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.session import ensure_checkpoint_dir
@@ -80,3 +80,28 @@ def next_in_order(
         out.append(F.when(last, F.col(f"_first.next_{c}")).otherwise(F.col(f"next_{c}")).alias(f"next_{c}"))
     paired = joined.select(*out)
     return paired.filter(F.col(f"next_{group}") == F.col(group)).drop(f"next_{group}")
+
+
+def running_totals(df: DataFrame, group: str, order: list[str], totals: dict[str, Column]) -> DataFrame:
+    """Rows of ``df`` with a non-null ``group``, with the sum of each of ``totals`` over the
+    row and those before it in its group.  ``order`` and ``group`` together must be unique.
+
+    Rows are cut into ranges as in :func:`next_in_order`.  Only the last group of a range
+    can go on in the next, so one row per range carries the sums over.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.filter(F.col(group).isNotNull()).withColumns(totals).repartitionByRange(n, group, *order).withColumn(
+        "_range", F.spark_partition_id()).checkpoint()
+    ends = ranged.groupBy("_range").agg(F.min(group).alias("first"), F.max(group).alias("last"))
+    carried = ranged.join(F.broadcast(ends.select("_range", F.col("last").alias(group))), ["_range", group]).groupBy(
+        "_range", group).agg(*[F.sum(c).alias(c) for c in totals])
+    asking = ends.select("_range", F.col("first").alias(group), *[F.lit(None).alias(c) for c in totals], F.lit(True).alias("asks"))
+    earlier = Window.partitionBy(group).orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
+    before = carried.withColumn("asks", F.lit(False)).union(asking).select(
+        "_range", group, "asks", *[F.sum(c).over(earlier).alias(f"_before_{c}") for c in totals]).filter("asks").drop("asks")
+    within = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.select("*", *[F.sum(c).over(within).alias(f"_within_{c}") for c in totals]).join(
+        F.broadcast(before), ["_range", group], "left").select(
+        *df.columns, *[(F.col(f"_within_{c}") + F.coalesce(f"_before_{c}", F.lit(0))).alias(c) for c in totals])

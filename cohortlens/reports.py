@@ -561,6 +561,22 @@ def next_checkup_risk_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.held_out_forecasts(model, pairs)
 
 
+def lifestyle_change_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts, for persons the model has not seen, of the smoking and drinking group
+    at the next check-up.  The model is stored, and table ``lifestyle_forecasts`` gets a
+    forecast from every person's latest check-up."""
+    from cohortlens.models import registry
+    from cohortlens.plans import lifestyle
+    from cohortlens.sources.catalog import materialize_table
+
+    rows = lifestyle.histories(_clean(spark, folder)).checkpoint()
+    pairs = lifestyle.lifestyle_pairs(rows)
+    model = registry.stored(spark, _models(spark, folder), "lifestyle_forest", lambda: lifestyle.train(pairs))
+    materialize_table(lifestyle.latest_forecasts(model, rows), "lifestyle_forecasts",
+                      os.path.join(_store(spark, "tables", folder), "lifestyle_forecasts"))
+    return lifestyle.held_out_forecasts(model, pairs)
+
+
 # -- whole jobs -----------------------------------------------------------------------
 
 def clean_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
