@@ -8,35 +8,38 @@ from pyspark.sql import functions as F
 from cohortlens.session import ensure_checkpoint_dir
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour and no larger one, or only larger ones."""
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("high").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("low").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    nodes = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.agg(F.count_if(F.expr("up > 1 or up = 1 and down = 1"))).first()[0] == 0
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every node in
     ``edges``.  Repeated edges and loops are harmless; a node whose only edge is
     a loop is its own component.
 
-    Alternates two steps until nothing changes: every node passes its smallest
-    neighbour to its larger ones, then to its smaller ones (Kiveris et al.,
-    2014).  Both are a minimum per node and a join, so a node with very many
-    neighbours needs no task of its own, and the edges never grow in number.
+    Alternates two steps until each component is a star around its smallest
+    node: every node passes its smallest neighbour to its larger ones, then to its
+    smaller ones (Kiveris et al., 2014).  Both are a minimum per node and a join,
+    so a node with very many neighbours needs no task of its own, and the edges
+    never grow in number.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     nodes = edges.select(F.explode(F.array(a, b)).alias("id")).distinct()
     links = edges.filter(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
-
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
-
-    before = None
-    now = state(links)
-    while now[0] and now != before:
+    while not _all_stars(links):
         both = links.union(links.select("low", "high")).toDF("id", "next")
         least = both.groupBy("id").agg(F.min("next").alias("least")).select("id", F.least("id", "least").alias("least"))
         large = both.filter(F.col("next") > F.col("id")).join(least, "id").select(
-            F.col("next").alias("high"), F.col("least").alias("low")).distinct()
+            F.col("next").alias("high"), F.col("least").alias("low"))
         smallest = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(smallest, "high").select(F.col("low").alias("high"), F.col("least").alias("low")) \
             .filter(F.col("high") != F.col("low")).union(smallest)
         links = small.distinct().checkpoint()
-        before, now = now, state(links)
     return nodes.join(links.toDF("id", "component"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component"))

@@ -216,10 +216,12 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
         F.col("shared"), F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).otherwise(F.array("home"))))
     links = _stored(chunks.groupBy("group", "chunk").applyInArrow(search, f"a {key}, b {key}"), f"{folder}/links")
 
+    labels = connected_components(links)
     large = members.filter("chunks > 1").select("doc", "group")
     if not large.isEmpty():
-        links = links.union(_outside_links(members, links, large, search_outside(shingle_words, similarity), key))
-    labels = connected_components(links)
+        # Each document's link to its component stands for all links found so far.
+        more = _outside_links(members, labels, large, search_outside(shingle_words, similarity), key)
+        labels = connected_components(labels.toDF("a", "b").union(more))
     groups = distinct.join(labels, distinct["doc"] == labels["id"], "left").select(
         "n_shingles", "print", F.coalesce("component", "doc").alias("component"))
     return sketched.select("doc", "n_shingles", "print").join(groups, ["n_shingles", "print"], "left").select(
@@ -240,10 +242,9 @@ def search_outside(shingle_words: int, similarity: int):
     return search
 
 
-def _outside_links(members: DataFrame, links: DataFrame, large: DataFrame, search, key: str) -> DataFrame:
-    """Links of the documents outside the largest component of each large
-    group with all documents of the group, chunk by chunk."""
-    labels = connected_components(links.join(large, links["a"] == large["doc"], "left_semi"))
+def _outside_links(members: DataFrame, labels: DataFrame, large: DataFrame, search, key: str) -> DataFrame:
+    """Links of the documents outside the largest component (by ``labels``) of each
+    large group with all documents of the group, chunk by chunk."""
     labelled = large.join(labels, large["doc"] == labels["id"], "left").select(
         "doc", "group", F.coalesce("component", "doc").alias("component"))
     main = labelled.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
