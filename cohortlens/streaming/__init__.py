@@ -30,8 +30,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import features as fx
 from cohortlens.functions.labels import pct
+from cohortlens.session import DEFAULT_CONF
 from cohortlens.sources.csv_lines import classify_lines, file_quality, first_field_name
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 
 def latest_per_record(stream: DataFrame, values: dict, key: str = "record_id",
                       version: str = "version") -> DataFrame:
@@ -56,11 +59,22 @@ def _finish(q, available_now: bool, timeout_s: float | None):
 
 def run_state(aggregate: DataFrame, checkpoint: str, available_now: bool = True,
               timeout_s: float | None = None):
-    """Run a state-keeping streaming aggregate; the state is the product."""
+    """Run a state-keeping streaming aggregate; the state is the product.
+
+    A new stream keeps its state in RocksDB, whatever the session's setting, as the
+    state of every record does not fit in memory; a restarted one stays with its store.
+    """
     writer = (aggregate.writeStream.outputMode("update").format("noop")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _finish(writer.start(), available_now, timeout_s)
+    conf = aggregate.sparkSession.conf
+    before = conf.get(_PROVIDER)
+    conf.set(_PROVIDER, DEFAULT_CONF[_PROVIDER])
+    try:
+        query = writer.start()
+    finally:
+        conf.set(_PROVIDER, before)
+    return _finish(query, available_now, timeout_s)
 
 
 def read_latest(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
