@@ -35,12 +35,13 @@ def _last_before(cases: DataFrame, controls: DataFrame, group: list[str], sign:
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     control = F.struct("person_id", "time", "record_id")
     # At equal times cases come last, and the control with the smallest id just before them.
-    place = [(sign * F.col("time")).alias("at"), (-F.col("record_id")).alias("rank")]
+    at, rank = sign * F.col("time"), -F.col("record_id")
     columns = [*group, "record_id", "person_id", "time"]
-    rows = controls.select(*columns, *place, F.lit(False).alias("case"), control.alias("control")).union(
-        cases.select(*columns, *place, F.lit(True), F.lit(None).cast(controls.select(control).schema[0].dataType)))
+    rows = controls.select(*columns, F.lit(False).alias("case")).union(cases.select(*columns, F.lit(True)))
     order = ["at", "case", "rank"]
-    ranged = rows.repartitionByRange(ranges, *group, *order).withColumn("range", F.spark_partition_id()).checkpoint()
+    # Only the plain columns are moved and stored; the others follow from them.
+    ranged = rows.repartitionByRange(ranges, *group, at, "case", rank).withColumn("range", F.spark_partition_id()) \
+        .checkpoint().withColumns({"at": at, "rank": rank, "control": F.when(~F.col("case"), control)})
     found = _with_last_controls(ranged, ["range", *group], order)
 
     # What each range ends with, and a row that asks what came before it.

@@ -51,3 +51,15 @@ def test_shares_at_risk(spark):
                                   "record_id long, control_record_id long, risk int, control_risk int")
     assert tuple(smoking.risk_shares(pairs).first()) == (5, 4, 75.0, 50.0)
     assert tuple(smoking.risk_shares(pairs.limit(0)).first()) == (0, 0, None, None)
+
+
+def test_matching_stores_each_value_once(spark, monkeypatch):
+    from cohortlens.operators.matching import nearest_controls
+
+    stored, frame = [], type(spark.range(1))
+    keep = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: stored.append(set(self.columns)) or keep(self, *a, **k))
+    rows = spark.createDataFrame([(1, 1, 5, "a"), (2, 2, 6, "a")], "record_id long, person_id long, time long, kind string")
+    found = nearest_controls(rows.filter("record_id = 1"), rows.filter("record_id = 2"), ["kind"])
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    assert stored == [{"record_id", "person_id", "time", "kind", "case", "range"}] * 2
