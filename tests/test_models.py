@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
@@ -113,3 +115,15 @@ def test_drift_report_covers_every_scored_row(spark, sf001):
     assert sum(r.high_risk_rows for r in drift) == sum(r.prediction == 1 for r in scored)
     assert len({r.baseline_pct for r in drift}) == 1 and 0 < drift[0].baseline_pct < 100
     assert all((r.high_risk_pct is None) == (r.scored_rows == 0) for r in drift)
+
+
+def test_forest_training_rows_spread_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(fit, "FOREST_PARTITION_ROWS", 100)
+    seen = []
+    learn = fit.RandomForestClassifier.fit
+    monkeypatch.setattr(fit.RandomForestClassifier, "fit", lambda self, rows: seen.append(rows) or learn(self, rows))
+    rows = spark.range(1000).selectExpr("double(id) as size", "double(id % 2) as label").coalesce(1)
+    encoder = PipelineModel(stages=[VectorAssembler(inputCols=["size"], outputCol="features")])
+    fit.fit_forest(rows, encoder, num_trees=2)
+    fit.fit_forest(rows.limit(90), encoder, num_trees=2)
+    assert [r.rdd.getNumPartitions() for r in seen] == [10, 1] and seen[0].count() == 1000
