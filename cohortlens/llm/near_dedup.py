@@ -11,7 +11,8 @@ Links are found without comparing all pairs.  Candidates form groups (connected
 by bands).  In a group, a search from document to document compares each one
 only with those not reached yet.  Large groups are searched in chunks that share
 some documents, which joins the chunks' components; documents left outside the
-group's main component are then compared with all other chunks.
+group's main component are then compared with those they have a band in common
+with, as a group grows with the corpus and most of it is far from any one document.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ MANTISSA_BITS = 10
 #: Documents of a group that are searched together, and how many of a large
 #: group (on average) take part in the search of every chunk.
 CHUNK, SHARED = 256, 16
+#: Sketches (about) that one task compares at a time, and pairs of them.
+TASK_SKETCHES, PAIRS = 1 << 14, 1 << 14
+#: Registers (of 8 bits) of the finer sketch that documents of large groups get.
+FINE = 640
 
 
 def shingle_sets(slab: Slab, length: int) -> Iterator[np.ndarray]:
@@ -51,7 +56,7 @@ def shingle_sets(slab: Slab, length: int) -> Iterator[np.ndarray]:
             yield grams[:0]
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
+def registers(shingles: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
     """The HyperMinHash registers of a non-empty set.
 
     A bucket that no shingle falls into takes the smallest of fresh hashes of
@@ -59,11 +64,11 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     two sets agree on each with the probability of their similarity.
     """
     spread = mix(shingles)
-    bucket = ((spread >> np.uint64(32)) * np.uint64(BUCKETS) >> np.uint64(32)).astype(np.int64)
+    bucket = ((spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     value = mix(spread + STEP)
     order = np.argsort(value)[::-1]
-    least = np.zeros(BUCKETS, dtype=np.uint64)
-    filled = np.zeros(BUCKETS, dtype=bool)
+    least = np.zeros(buckets, dtype=np.uint64)
+    filled = np.zeros(buckets, dtype=bool)
     least[bucket[order]] = value[order]  # the last one written is the smallest
     filled[bucket] = True
     empty = np.flatnonzero(~filled)
@@ -76,6 +81,11 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return ((~filled).astype(np.int64) << 15 | zeros << MANTISSA_BITS | head).astype(np.uint16)
 
 
+def fine_sketch(shingles: np.ndarray) -> bytes:
+    """The last bits of more registers, with other hashes: they tell more exactly how near two sets are."""
+    return registers(mix(shingles + STEP), FINE).astype(np.uint8).tobytes()
+
+
 def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Probability that registers of unrelated sets of ``n`` and ``m`` shingles
     agree: both minima have the same leading zeros and the same next bits."""
@@ -84,6 +94,13 @@ def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     return ((a + b > 0) * a * b * width ** 2 * np.exp(-(a + b) * 1.5 * width)).sum(axis=-1) / (1 << MANTISSA_BITS)
 
 
+def least_estimate(similarity: int, registers: int = BUCKETS) -> float:
+    """The estimate from which pairs are confirmed: six standard errors below
+    the threshold."""
+    share = similarity / 100
+    return share - 6 * (share * (1 - share) / registers) ** 0.5
+
+
 class Group:
     """Documents held together for comparison."""
 
@@ -95,9 +112,7 @@ class Group:
         self.code, self.mark = code, np.zeros(len(names), dtype=bool)
         self.sketch = np.frombuffer(b"".join(sketches.to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
         self.percent = similarity
-        # Six standard errors below the threshold.
-        share = similarity / 100
-        self.floor = share - 6 * (share * (1 - share) / BUCKETS) ** 0.5
+        self.floor = least_estimate(similarity)
 
     def linked(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` that are similar enough to document ``one``."""
@@ -138,6 +153,12 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id"), F.xxhash64("text").alias("text"))
 
 
+def _bands() -> Column:
+    """A hash of each band of ``registers``."""
+    return F.array(*[F.xxhash64(F.lit(band), F.substring("registers", 2 * ROWS * band + 1, 2 * ROWS))
+                     for band in range(BANDS)])
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard
     similarity of at least ``similarity`` percent, directly or through others.
@@ -188,9 +209,7 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     distinct = _stored(sketched.filter("n_shingles > 0").groupBy("n_shingles", "print").agg(
         F.min("doc").alias("doc"), F.min_by("registers", "doc").alias("registers")), f"{folder}/distinct")
 
-    bands = distinct.select("doc", F.explode(F.array(*[
-        F.xxhash64(F.lit(band), F.substring("registers", 2 * ROWS * band + 1, 2 * ROWS)) for band in range(BANDS)
-    ])).alias("band"))
+    bands = distinct.select("doc", F.explode(_bands()).alias("band"))
     firsts = bands.groupBy("band").agg(F.min("doc").alias("first"), F.count("*").alias("n")).filter("n > 1")
     candidates = connected_components(bands.join(firsts, "band").select("doc", "first").distinct(), "doc", "first")
 
@@ -217,10 +236,10 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     links = _stored(chunks.groupBy("group", "chunk").applyInArrow(search, f"a {key}, b {key}"), f"{folder}/links")
 
     labels = connected_components(links)
-    large = members.filter("chunks > 1").select("doc", "group")
+    large = members.filter("chunks > 1")
     if not large.isEmpty():
         # Each document's link to its component stands for all links found so far.
-        more = _outside_links(members, labels, large, search_outside(shingle_words, similarity), key)
+        more = _outside_links(large, labels, shingle_words, similarity)
         labels = connected_components(labels.toDF("a", "b").union(more))
     groups = distinct.join(labels, distinct["doc"] == labels["id"], "left").select(
         "n_shingles", "print", F.coalesce("component", "doc").alias("component"))
@@ -228,37 +247,102 @@ def _grouped(docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
         "doc", "n_shingles", F.coalesce("component", "doc").alias("component"))
 
 
-def search_outside(shingle_words: int, similarity: int):
-    """Links between the marked rows of a table and its other rows."""
+def _outside_links(large: DataFrame, labels: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """Links of the documents outside the largest component (by ``labels``) of each
+    large group with the documents of other components."""
+    key = large.schema["doc"].dataType.simpleString()
+
+    def refine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fine = [fine_sketch(s) for slab in slabs(batch.column("text")) for s in shingle_sets(slab, shingle_words)]
+            yield batch.drop_columns(["text"]).append_column("fine", pa.array(fine, pa.binary()))
+
+    sketched = large.select("doc", "group", F.xxhash64("group", "home").alias("home"), "n_shingles", "registers", "text").mapInArrow(
+        refine, f"doc {key}, group {key}, home long, n_shingles long, registers binary, fine binary")
+    labelled = sketched.join(
+        labels, F.col("doc") == F.col("id"), "left").withColumn("component", F.coalesce("component", "doc"))
+    main = labelled.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"))
+    banded = labelled.join(main, "group").select(
+        "home", "n_shingles", "registers", "fine", (F.col("component") != F.col("main")).alias("outside"),
+        F.xxhash64("component").alias("part"), F.xxhash64("doc").alias("draw"), F.posexplode(_bands()).alias("at", "band"))
+    # Documents with equal bands meet; many of them meet block by block.
+    met = banded.groupBy("band").agg(
+        F.ceil(F.count_if("outside") / CHUNK).alias("blocks"), F.ceil(F.count("*") / CHUNK).alias("chunks"),
+        (F.min("part") != F.max("part")).alias("apart")).filter("apart and blocks > 0").drop("apart")
+    rows = banded.join(met, "band")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    own = ["band", "at", "home", "n_shingles", "registers", "fine", "outside", "part", "draw"]
+    asking = rows.filter("outside").select(
+        *own, F.lit(True).alias("asks"), F.pmod("draw", "blocks").alias("block"), every("chunks").alias("chunk"))
+    asked = rows.select(
+        *own, F.lit(False).alias("asks"), every("blocks").alias("block"), F.pmod("draw", "chunks").alias("chunk"))
+    tasks = 1 + large.count() * BANDS // TASK_SKETCHES
+    place = F.xxhash64("band", "block", "chunk")
+    near = asking.union(asked).withColumn("place", place).groupBy(F.pmod("place", F.lit(tasks))).applyInArrow(
+        near_sketches(similarity), "a long, b long, home_a long, home_b long").select(
+        "a", "b", F.xxhash64("home_a", "home_b").alias("tile")).checkpoint()
+    # Pairs between the same two chunks are confirmed together, so each text is read once for them.
+    texts = near.select(F.col("tile").alias("place"), F.explode(F.array("a", "b")).alias("draw")).distinct().join(
+        large.select(F.xxhash64("doc").alias("draw"), "doc", "registers", "text"), "draw")
+    return near.groupBy("tile").cogroup(texts.groupBy("place")).applyInArrow(
+        confirm(shingle_words, similarity), f"a {key}, b {key}")
+
+
+def near_sketches(similarity: int):
+    """Pairs of an asking and an asked row at the same place whose sketches are
+    near enough to compare the texts, each pair of documents once."""
+    floor, fine_floor = least_estimate(similarity), least_estimate(similarity, FINE)
+
     def search(table: pa.Table) -> pa.Table:
-        ids = table.column("doc").combine_chunks()
-        group = Group(table.column("text"), table.column("registers"), shingle_words, similarity)
-        outside = table.column("outside").to_numpy()
-        others = np.flatnonzero(~outside)
-        found = [(one, i) for one in np.flatnonzero(outside) for i in group.linked(one, others)]
-        a, b = (pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1))
-        return pa.table([ids.take(a), ids.take(b)], names=["a", "b"])
+        table = table.sort_by([("place", "ascending"), ("asks", "ascending")]).combine_chunks()
+        place, asks, outside, part, draw, at, size = (
+            table.column(c).to_numpy() for c in ("place", "asks", "outside", "part", "draw", "at", "n_shingles"))
+        sketch = np.frombuffer(b"".join(table.column("registers").to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
+        fine = np.frombuffer(b"".join(table.column("fine").to_pylist()), dtype=np.uint8).reshape(-1, FINE)
+        one = np.flatnonzero(asks)
+        first = np.searchsorted(place, place[one])
+        count = np.searchsorted(place[~asks], place[one], "right") - np.searchsorted(place[~asks], place[one])
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        ends = np.cumsum(count)
+        for some in np.split(np.arange(len(one)), np.flatnonzero(np.diff(ends // PAIRS)) + 1):
+            a = np.repeat(one[some], count[some])
+            b = np.arange(len(a)) + np.repeat(first[some] - (np.cumsum(count[some]) - count[some]), count[some])
+            # Of two outside documents, both ask.
+            use = (part[a] != part[b]) & (~outside[b] | (draw[a] <= draw[b])) & (
+                100 * np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]))
+            a, b = a[use], b[use]
+            equal = sketch[a] == sketch[b]
+            # A pair with several bands in common counts in the first.
+            use = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == at[a]
+            a, b, equal = a[use], b[use], equal[use].mean(axis=1)
+            chance = chance_agreement(size[a], size[b])
+            use = (equal - chance) / (1 - chance) >= floor
+            a, b = a[use], b[use]
+            # Unequal registers agree by chance at least once in 256 times.
+            use = (fine[a] == fine[b]).mean(axis=1) >= fine_floor
+            found.append(np.stack([a[use], b[use]]))
+        a, b = np.concatenate(found, axis=1)
+        home = table.column("home").to_numpy()
+        return pa.table([draw[a], draw[b], home[a], home[b]], names=["a", "b", "home_a", "home_b"])
 
     return search
 
 
-def _outside_links(members: DataFrame, labels: DataFrame, large: DataFrame, search, key: str) -> DataFrame:
-    """Links of the documents outside the largest component (by ``labels``) of each
-    large group with all documents of the group, chunk by chunk."""
-    labelled = large.join(labels, large["doc"] == labels["id"], "left").select(
-        "doc", "group", F.coalesce("component", "doc").alias("component"))
-    main = labelled.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"))
-    outside = labelled.join(main, "group").filter(F.col("component") != F.col("main")).select("doc")
-    rows = members.filter("chunks > 1").select("doc", "group", "chunks", "home", "text", "registers")
-    asked = rows.join(outside, "doc")
-    # The outside documents come in blocks, and every chunk meets every block.
-    blocks = asked.groupBy("group").agg(F.ceil(F.count("*") / CHUNK).alias("blocks"))
-    asked = asked.join(blocks, "group").select(
-        "doc", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"),
-        F.pmod(F.xxhash64("doc"), F.col("blocks")).alias("block"), "text", "registers", F.lit(True).alias("outside"))
-    met = rows.join(blocks, "group").select(
-        "doc", "group", F.col("home").alias("chunk"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "text", "registers",
-        F.lit(False).alias("outside"))
-    return asked.union(met).groupBy("group", "chunk", "block").applyInArrow(search, f"a {key}, b {key}")
+def confirm(shingle_words: int, similarity: int):
+    """Those pairs whose full sets are similar enough."""
+    def check(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        group = Group(texts.column("text"), texts.column("registers"), shingle_words, similarity)
+        draw = texts.column("draw").to_numpy()
+        order = np.argsort(draw)
+        a, b = (order[np.searchsorted(draw[order], pairs.column(c).to_numpy())] for c in ("a", "b"))
+        by = np.argsort(a, kind="stable")
+        ones, first = np.unique(a[by], return_index=True)
+        found = [(one, i) for one, others in zip(ones, np.split(b[by], first[1:])) for i in group.linked(one, others)]
+        docs = texts.column("doc").combine_chunks()
+        return pa.table([docs.take(pa.array([pair[k] for pair in found], pa.int64())) for k in (0, 1)], names=["a", "b"])
+
+    return check

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 import corpus_pipeline
@@ -73,6 +74,21 @@ def test_near_duplicates(corpus, nothing, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == {i: g for i, (_, g, _) in _exact_groups(_texts(corpus), 2).items()}
 
 
+def test_documents_left_apart_meet_only_where_a_band_is_equal():
+    rng = np.random.default_rng(7)
+    one, far = (rng.integers(1, 1 << 63, size=300, dtype=np.uint64) for _ in range(2))
+    near = np.concatenate([one[:285], far[:15]])
+    rows = []
+    for doc, (part, shingles) in enumerate([(1, one), (2, near), (3, far), (1, one[:290])]):
+        prints = near_dedup.registers(shingles).reshape(near_dedup.BANDS, -1)
+        rows += [{"place": hash((at, band.tobytes())), "at": at, "home": 0, "asks": asks, "outside": doc != 1, "part": part,
+                  "draw": doc, "n_shingles": len(shingles), "registers": prints.tobytes(), "fine": near_dedup.fine_sketch(shingles)}
+                 for at, band in enumerate(prints) for asks in ([False, True] if doc != 1 else [False])]
+    found = near_dedup.near_sketches(80)(pa.Table.from_pylist(rows))
+    # Documents 0 and 3 are linked already; each pair comes once, from however many bands.
+    assert sorted(zip(found["a"].to_pylist(), found["b"].to_pylist())) == [(0, 1), (3, 1)]
+
+
 def test_near_duplicates_with_missing_and_repeated_ids(spark):
     # Texts are made up for this test.
     a, b, c, d = (" ".join(f"{x}{chr(97 + i)}" for i in range(26)) for x in "abcd")
