@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -127,3 +128,28 @@ def test_forest_training_rows_spread_as_they_grow(spark, monkeypatch):
     fit.fit_forest(rows, encoder, num_trees=2)
     fit.fit_forest(rows.limit(90), encoder, num_trees=2)
     assert [r.rdd.getNumPartitions() for r in seen] == [10, 1] and seen[0].count() == 1000
+
+
+def test_mixture_rows_are_spread_evenly(spark, monkeypatch):
+    monkeypatch.setattr(fit, "EVEN_ROWS", 100)
+    seen = []
+    learn = fit.GaussianMixture.fit
+    monkeypatch.setattr(fit.GaussianMixture, "fit", lambda self, rows: seen.append(rows) or learn(self, rows))
+    rows = spark.range(1000).selectExpr("double(id % 7) as a", "double(id % 2 + id / 1000) as b").coalesce(1)
+    encoder = PipelineModel(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="z")])
+    fit.fit_mixture(rows, encoder, k=2, max_iter=2)
+    fit.fit_mixture(rows.limit(90), encoder, k=2, max_iter=2)
+    sizes = seen[0].groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0 and sizes.max() <= 110
+    assert seen[1].rdd.getNumPartitions() == 1
+
+
+def test_single_gaussian_likelihood(spark):
+    rows = [[1.0, 2.0], [2.0, 1.5], [4.0, 7.0], [0.5, 3.0]]
+    x = np.array(rows)
+    cov = np.cov(x.T, bias=True)
+    expected = -0.5 * len(x) * (2 * np.log(2 * np.pi) + np.linalg.slogdet(cov)[1] + 2)
+    df = spark.createDataFrame([(r,) for r in rows], "z array<double>")
+    assert math.isclose(fit.gaussian_log_likelihood(df), expected, rel_tol=1e-9)
+    assert fit.gaussian_log_likelihood(df.select(F.array(F.col("z")[0], F.lit(1.0)).alias("z"))) == math.inf
+    assert math.isnan(fit.gaussian_log_likelihood(df.limit(0)))
