@@ -61,7 +61,10 @@ def test_register_agrees_with_each_model(spark, clean):
     logistic = fit.fit_logistic(other, prepare.logistic_encoder(other), max_iter=5)
     third = prepare.mixture_rows(clean)
     mixture = fit.fit_mixture(third, prepare.mixture_encoder(third), max_iter=3)
-    got = {r.record_id: r for r in register.score_records(clean, forest, logistic, mixture).collect()}
+    table = register.score_records(clean, forest, logistic, mixture)
+    # The test for missing values stands in the plan once per model, not once per input.
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("isnotnull(") < 100
+    got = {r.record_id: r for r in table.collect()}
     assert len(got) == clean.count()
     for scored, column, value in ((fit.score(forest, rows), "heart_probability", F.col("p").cast("float")),
                                   (fit.score(logistic, other), "diabetes_probability", F.col("p").cast("float")),
