@@ -29,9 +29,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     never grow in number.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    nodes = edges.select(F.explode(F.array(a, b)).alias("id")).distinct()
-    links = edges.filter(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
+    # Kept, as the edges may be costly and both the nodes and the links come from them.
+    edges = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
+    nodes = edges.select(F.explode(F.array("high", "low")).alias("id")).distinct()
+    links = edges.filter("high != low")
     while not _all_stars(links):
         both = links.union(links.select("low", "high")).toDF("id", "next")
         least = both.groupBy("id").agg(F.min("next").alias("least")).select("id", F.least("id", "least").alias("least"))

@@ -257,15 +257,16 @@ def _outside_links(large: DataFrame, labels: DataFrame, shingle_words: int, simi
             fine = [fine_sketch(s) for slab in slabs(batch.column("text")) for s in shingle_sets(slab, shingle_words)]
             yield batch.drop_columns(["text"]).append_column("fine", pa.array(fine, pa.binary()))
 
-    sketched = large.select("doc", "group", F.xxhash64("group", "home").alias("home"), "n_shingles", "registers", "text").mapInArrow(
-        refine, f"doc {key}, group {key}, home long, n_shingles long, registers binary, fine binary")
-    labelled = sketched.join(
+    sketches = large.select(
+        F.xxhash64("doc").alias("draw"), F.xxhash64("group", "home").alias("home"), "n_shingles", "registers", "text").mapInArrow(
+        refine, "draw long, home long, n_shingles long, registers binary, fine binary")
+    labelled = large.select("doc", "group", "registers").join(
         labels, F.col("doc") == F.col("id"), "left").withColumn("component", F.coalesce("component", "doc"))
     main = labelled.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"))
     banded = labelled.join(main, "group").select(
-        "home", "n_shingles", "registers", "fine", (F.col("component") != F.col("main")).alias("outside"),
-        F.xxhash64("component").alias("part"), F.xxhash64("doc").alias("draw"), F.posexplode(_bands()).alias("at", "band"))
+        (F.col("component") != F.col("main")).alias("outside"), F.xxhash64("component").alias("part"),
+        F.xxhash64("doc").alias("draw"), F.posexplode(_bands()).alias("at", "band"))
     # Documents with equal bands meet; many of them meet block by block.
     met = banded.groupBy("band").agg(
         F.ceil(F.count_if("outside") / CHUNK).alias("blocks"), F.ceil(F.count("*") / CHUNK).alias("chunks"),
@@ -275,14 +276,16 @@ def _outside_links(large: DataFrame, labels: DataFrame, shingle_words: int, simi
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
-    own = ["band", "at", "home", "n_shingles", "registers", "fine", "outside", "part", "draw"]
+    own = ["band", "at", "outside", "part", "draw"]
     asking = rows.filter("outside").select(
         *own, F.lit(True).alias("asks"), F.pmod("draw", "blocks").alias("block"), every("chunks").alias("chunk"))
     asked = rows.select(
         *own, F.lit(False).alias("asks"), every("blocks").alias("block"), F.pmod("draw", "chunks").alias("chunk"))
     tasks = 1 + large.count() * BANDS // TASK_SKETCHES
     place = F.xxhash64("band", "block", "chunk")
-    near = asking.union(asked).withColumn("place", place).groupBy(F.pmod("place", F.lit(tasks))).applyInArrow(
+    # The sketches are far larger than these rows, so they join only those that meet.
+    meeting = asking.union(asked).withColumn("place", place).drop("band", "block", "chunk").join(sketches, "draw")
+    near = meeting.groupBy(F.pmod("place", F.lit(tasks))).applyInArrow(
         near_sketches(similarity), "a long, b long, home_a long, home_b long").select(
         "a", "b", F.xxhash64("home_a", "home_b").alias("tile")).checkpoint()
     # Pairs between the same two chunks are confirmed together, so each text is read once for them.

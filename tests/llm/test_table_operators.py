@@ -78,3 +78,16 @@ def test_components(spark):
     got = {r.id: r.component for r in connected_components(edges).collect()}
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in (7, *range(200, 260))}, 1: 1}
     assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_components_read_costly_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    edges = spark.range(100, 160).selectExpr("id as a", "id + 1 as b").mapInArrow(count, "a long, b long")
+    assert connected_components(edges).filter("component = 100").count() == 61
+    assert seen.value == 60
