@@ -91,3 +91,12 @@ def test_components_read_costly_edges_once(spark):
     edges = spark.range(100, 160).selectExpr("id as a", "id + 1 as b").mapInArrow(count, "a long, b long")
     assert connected_components(edges).filter("component = 100").count() == 61
     assert seen.value == 60
+
+
+def test_components_of_few_links_take_few_jobs(spark):
+    edges = spark.range(100, 160).selectExpr("id as a", "id + 1 as b")
+    spark.sparkContext.setJobGroup("few-links", "components of a chain")
+    got = connected_components(edges).filter("component = 100").count()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-links"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == 61 and jobs <= 15
